@@ -79,7 +79,7 @@ def extract_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.date | No
     rows = (tagged_usage(usage)
             .filter(F.col("project_id").isNotNull())
             .drop("last_activity_time")
-            .dropDuplicates(["record_id"]))
+            .dropDuplicates(["record_id", "usage_date"]))
     return rows.join(active_workspaces(config).select("workspace_id"), "workspace_id", "left_semi")
 
 
@@ -106,7 +106,7 @@ def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.dat
     rows = (tagged_usage(usage)
             .filter(F.col("project_id").isNotNull())
             .drop("last_activity_time")
-            .dropDuplicates(["record_id"]))
+            .dropDuplicates(["record_id", "usage_date"]))
     rates = active_workspaces(config).select(
         "workspace_id", "region", "dbu_rate_all_purpose", "dbu_rate_jobs", "dbu_rate_sql_warehouse")
     priced = (rows.join(rates, "workspace_id", "inner")

@@ -35,7 +35,7 @@ def aggregate_infra_export(lines: DataFrame, as_of: str | dt.date | None = None,
                     tag("tags", PROJECT_TAG).alias("project_id"),
                     tag("tags", ENVIRONMENT_TAG).alias("environment"))
             .filter(F.col("vendor") == COMPUTE_VENDOR)
-            .dropDuplicates(["line_id"]))
+            .dropDuplicates(["line_id", "usage_date"]))
     return (kept.groupBy("usage_date", "resource_id", "project_id", "environment")
             .agg(F.sum("cost").cast("decimal(24,6)").alias("infra_cost")))
 
