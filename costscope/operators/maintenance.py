@@ -107,9 +107,3 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
-
-def replace_run_partition(df: DataFrame, path: str, run_col: str, run_value: str) -> None:
-    """Write ``df`` as the partition of one run, replacing only that partition,
-    so a rerun of the same run leaves the same table."""
-    (df.withColumn(run_col, F.lit(run_value)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(run_col).parquet(path))
