@@ -124,7 +124,8 @@ def access_logs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF
 
 
 ACCESS_LOGS_SQL = f"""
-SELECT *, CAST(accessed_at AS DATE) AS access_date, CAST(hour(accessed_at) AS INTEGER) AS access_hour
+SELECT *, CAST(timezone('UTC', accessed_at) AS DATE) AS access_date,
+       CAST(hour(timezone('UTC', accessed_at)) AS INTEGER) AS access_hour
 FROM audit_logs WHERE accessed_at >= {TS7}
 ORDER BY accessed_at DESC, audit_id
 """
@@ -155,7 +156,7 @@ def access_patterns(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 
 ACCESS_PATTERNS_SQL = f"""
 SELECT user_id, action, resource_type, count(*) AS access_count, min(accessed_at) AS first_access,
-       max(accessed_at) AS last_access, count(DISTINCT CAST(accessed_at AS DATE)) AS active_days
+       max(accessed_at) AS last_access, count(DISTINCT CAST(timezone('UTC', accessed_at) AS DATE)) AS active_days
 FROM audit_logs WHERE accessed_at >= {TS30}
 GROUP BY user_id, action, resource_type
 """
@@ -258,7 +259,7 @@ def monthly_security_report(spark: SparkSession, source_dir: str, as_of: str = D
 
 
 MONTHLY_SECURITY_REPORT_SQL = f"""
-SELECT CAST(date_trunc('month', accessed_at) AS DATE) AS month, count(DISTINCT user_id) AS unique_users,
+SELECT CAST(date_trunc('month', timezone('UTC', accessed_at)) AS DATE) AS month, count(DISTINCT user_id) AS unique_users,
        count(*) AS total_events, count(DISTINCT resource_type) AS resource_types,
        count(*) FILTER (WHERE action = 'dashboard_view') AS views,
        count(*) FILTER (WHERE action = 'data_export') AS exports,

@@ -258,3 +258,6 @@ def optimization_recommendations(spark: SparkSession, source_dir: str,
         idle_cluster_recommendations(spark, source_dir, as_of),
         high_cost_recommendations(spark, source_dir), now)
 
+
+
+PROJECT_COSTS_WEEK_SQL = sql_with(f"SELECT * FROM project_costs WHERE usage_date >= DATE '{WEEK}'", *cost_ctes())
