@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from costscope.functions.columns import days_before, stable_id, to_datetime
 from costscope.functions.isolation import IsolationForest
+from costscope.session import spread_groups
 
 FEATURES = ["total_cost", "dbu_cost", "infra_cost", "dbu_ratio", "dow_sin", "dow_cos"]
 COSTS = ["total_cost", "dbu_cost", "infra_cost"]
@@ -47,8 +48,13 @@ def _project_window() -> Window:
 def split_train_detect(costs: DataFrame, as_of: str | dt.date, train_days: int = 30,
                        detect_days: int = 7) -> DataFrame:
     """Train on ``[as_of - 30, as_of - 7)``, detect on ``>= as_of - 7``; drop
-    projects missing either part."""
-    daily = daily_project_costs(costs.filter(F.col("usage_date") >= days_before(as_of, train_days)))
+    projects missing either part.
+
+    The daily rows are spread by project once, here; every later window,
+    join and grouped fit of the chain reuses that partitioning.
+    """
+    daily = spread_groups(
+        daily_project_costs(costs.filter(F.col("usage_date") >= days_before(as_of, train_days))), "project_id")
     detect_from = days_before(as_of, detect_days)
     role = F.when(F.col("usage_date") >= detect_from, "detect").otherwise("train")
     project = Window.partitionBy("project_id")
@@ -113,8 +119,8 @@ def isolation_scores(standardized: DataFrame, contamination: float = 0.1, trees:
     Negative ``anomaly_score`` means more isolated; ``prediction`` is -1 for
     outliers. Each group is one project's daily rows, bounded by the window.
     """
-    return (standardized.select("project_id", "usage_date", "role", *FEATURES)
-            .groupBy("project_id")
+    rows = spread_groups(standardized.select("project_id", "usage_date", "role", *FEATURES), "project_id")
+    return (rows.groupBy("project_id")
             .applyInPandas(_forest_group(contamination, trees, seed),
                            "project_id string, usage_date date, anomaly_score double, prediction int"))
 

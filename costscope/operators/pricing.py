@@ -2,8 +2,8 @@
 
 The usage table is the largest input. Its plan is: scan with the date filter
 pushed to parquet, lift the three tag values out of the map (so the map is
-never shuffled), drop redelivered copies with one shuffle on ``record_id``
-(uniform even when a project or workspace is hot), then join the small
+never shuffled), drop redelivered copies with one hash-partitioned shuffle keyed by the
+whole record (uniform even when a project or workspace is hot), then join the small
 workspace configuration, which adaptive execution broadcasts once its
 aggregated size is measured.
 """
@@ -61,9 +61,20 @@ def tagged_usage(usage: DataFrame) -> DataFrame:
     )
 
 
+def once_per_record(rows: DataFrame) -> DataFrame:
+    """Drop redelivered usage copies.
+
+    Copies are identical rows, so a distinct over the projected columns is
+    the same as keeping one row per ``record_id``; it plans as a hash
+    aggregate with map-side partial dedup, and filters on ``usage_date`` (a
+    grouping column) still reach the parquet scan.
+    """
+    return rows.distinct()
+
+
 def classify_compute(usage: DataFrame) -> DataFrame:
     """Compute type per usage record from the first case-sensitive SKU match."""
-    return (usage.select("record_id", "sku_name").dropDuplicates(["record_id"])
+    return (usage.select("record_id", "sku_name").distinct()
             .withColumn("compute_type", compute_type("sku_name")))
 
 
@@ -76,10 +87,7 @@ def extract_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.date | No
     """
     if as_of is not None:
         usage = usage.filter(since("usage_date", as_of, days))
-    rows = (tagged_usage(usage)
-            .filter(F.col("project_id").isNotNull())
-            .drop("last_activity_time")
-            .dropDuplicates(["record_id", "usage_date"]))
+    rows = once_per_record(tagged_usage(usage).filter(F.col("project_id").isNotNull()).drop("last_activity_time"))
     return rows.join(active_workspaces(config).select("workspace_id"), "workspace_id", "left_semi")
 
 
@@ -103,10 +111,7 @@ def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.dat
     both the workspace filter and the rates."""
     if as_of is not None:
         usage = usage.filter(since("usage_date", as_of, days))
-    rows = (tagged_usage(usage)
-            .filter(F.col("project_id").isNotNull())
-            .drop("last_activity_time")
-            .dropDuplicates(["record_id", "usage_date"]))
+    rows = once_per_record(tagged_usage(usage).filter(F.col("project_id").isNotNull()).drop("last_activity_time"))
     rates = active_workspaces(config).select(
         "workspace_id", "region", "dbu_rate_all_purpose", "dbu_rate_jobs", "dbu_rate_sql_warehouse")
     priced = (rows.join(rates, "workspace_id", "inner")

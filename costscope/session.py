@@ -74,3 +74,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_groups(df: DataFrame, *keys: str, per_core: int = 2) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over ``per_core`` partitions per core.
+
+    Grouped model fits are CPU-bound while their input is tiny, so adaptive
+    execution would coalesce the shuffle into one or two partitions and run
+    every group in one Python worker. An explicit partition count keeps the
+    groups spread over all cores; the grouped operator that follows reuses
+    this partitioning instead of shuffling again.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(parallelism * per_core, 1), *keys)

@@ -23,8 +23,9 @@ def aggregate_infra_export(lines: DataFrame, as_of: str | dt.date | None = None,
                            days: int = 7) -> DataFrame:
     """Daily compute-vendor cost per resource, project and environment.
 
-    Lines are counted once per ``line_id`` (redelivered lines are whole
-    copies); only lines tagged ``vendor = databricks`` exactly are kept.
+    Lines are counted once per ``line_id``: redelivered lines are whole
+    copies, so a distinct over the projected columns removes them as a hash
+    aggregate; only lines tagged ``vendor = databricks`` exactly are kept.
     Credits net against charges; a group with only null costs sums to null.
     """
     if as_of is not None:
@@ -35,7 +36,8 @@ def aggregate_infra_export(lines: DataFrame, as_of: str | dt.date | None = None,
                     tag("tags", PROJECT_TAG).alias("project_id"),
                     tag("tags", ENVIRONMENT_TAG).alias("environment"))
             .filter(F.col("vendor") == COMPUTE_VENDOR)
-            .dropDuplicates(["line_id", "usage_date"]))
+            .drop("vendor")
+            .distinct())
     return (kept.groupBy("usage_date", "resource_id", "project_id", "environment")
             .agg(F.sum("cost").cast("decimal(24,6)").alias("infra_cost")))
 
