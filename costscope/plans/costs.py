@@ -73,6 +73,10 @@ def rejected_infra_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return infra.rejected_responses(Tables(spark, source_dir).infra_responses)
 
 
+REJECTED_INFRA_RESPONSES_SQL = """
+SELECT response_id, 'invalid_json' AS reason FROM infra_responses WHERE NOT json_valid(body)
+"""
+
 PARSE_INFRA_ROWS_SQL = """
 WITH ok AS (
   SELECT response_id, CAST(json_extract(body, '$.properties.rows') AS JSON[]) AS rows
