@@ -66,16 +66,6 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/costscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
-
-    Used by jobs between expensive stages, so a lost executor re-reads the
-    checkpoint instead of recomputing the whole upstream plan.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spread_groups(df: DataFrame, *keys: str, per_core: int = 2) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over ``per_core`` partitions per core.
 

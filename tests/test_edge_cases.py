@@ -123,11 +123,12 @@ def _daily(spark, totals):
                      F.lit(0).cast("decimal(18,2)").alias("infra_cost"))
 
 
-@pytest.mark.parametrize("n_detect,flags", [(1, 0), (5, 0)])
-def test_few_detection_rows_never_flag(spark, n_detect, flags):
-    totals = [100.0] * (31 - n_detect) + [100.0] * (n_detect - 1) + [10000.0]
-    split = anomalies.split_train_detect(_daily(spark, totals[-(23 + n_detect):]), "2026-01-01",
-                                         detect_days=n_detect)
+@pytest.mark.parametrize("n_detect,flags", [(1, 0), (5, 0), (6, 1)])
+def test_few_detection_rows_cannot_flag(spark, n_detect, flags):
+    # With n detection rows a z-score is at most (n - 1) / sqrt(n): below 2 until n = 6.
+    totals = [100.0] * 30 + [10000.0]
+    split = anomalies.split_train_detect(_daily(spark, totals), "2026-01-01", detect_days=n_detect)
+    assert split.filter(F.col("role") == "detect").count() == n_detect
     assert anomalies.zscore_anomalies(split).filter(F.col("total_flag")).count() == flags
 
 
@@ -192,3 +193,45 @@ def test_one_active_hour_is_not_suspicious(spark):
     out = access.suspicious_activity(_audit(spark, rows), "2026-01-01").collect()
     assert {r.user_id for r in out} == {"busy@x"}
     assert out[0].risk_level == "HIGH" and out[0].event_count == 30
+
+
+def test_infra_exports_read_from_csv_and_json(spark, sf_small):
+    import tempfile
+
+    from costscope.sources.infra import aggregate_infra_export
+    from costscope.sources.tables import read_export, read_table
+    lines = read_table(spark, sf_small, "infra_cost_lines")
+    want = sorted(map(tuple, aggregate_infra_export(lines, "2026-01-01").collect()), key=repr)
+    folder = tempfile.mkdtemp(prefix="infra-export-", dir="/tmp")
+    lines.write.json(f"{folder}/json")
+    flat = lines.select("line_id", "usage_date", "resource_id", "meter_category", "cost", "currency",
+                        F.to_json("tags").alias("tags"))
+    flat.write.option("header", "true").csv(f"{folder}/csv")
+    from_json_files = read_export(spark, f"{folder}/json", INFRA_COST_LINES, "json")
+    csv_schema = "line_id string, usage_date date, resource_id string, meter_category string, " \
+                 "cost decimal(18,6), currency string, tags string"
+    from_csv = read_export(spark, f"{folder}/csv", spark.createDataFrame([], csv_schema).schema, "csv") \
+        .withColumn("tags", F.from_json("tags", "map<string,string>"))
+    for df in (from_json_files, from_csv):
+        got = sorted(map(tuple, aggregate_infra_export(df, "2026-01-01").collect()), key=repr)
+        assert got == want
+
+
+def test_security_alert_retention_keeps_open_and_recent(spark):
+    from costscope.operators.maintenance import security_alert_retention
+    rows = [("a1", "resolved", dt.datetime(2025, 11, 1)), ("a2", "open", dt.datetime(2025, 11, 1)),
+            ("a3", "resolved", dt.datetime(2025, 12, 20)), ("a4", None, dt.datetime(2025, 1, 1)),
+            ("a5", "resolved", None)]
+    alerts = spark.createDataFrame(rows, "alert_id string, status string, created_at timestamp")
+    kept = {r.alert_id for r in security_alert_retention(alerts, "2026-01-01").collect()}
+    assert kept == {"a2", "a3", "a4", "a5"}
+
+
+def test_recommendation_ids_are_stable_and_unique(spark, sf_small):
+    from costscope.plans import costs
+    first = costs.optimization_recommendations(spark, sf_small)
+    ids = [r.recommendation_id for r in first.collect()]
+    assert len(ids) == len(set(ids))
+    again = [r.recommendation_id for r in costs.optimization_recommendations(spark, sf_small).collect()]
+    assert sorted(ids) == sorted(again)
+    assert len(first.columns) == 9

@@ -54,6 +54,6 @@ def test_detection_and_forecast_jobs(spark, sf_small):
 def test_health_check_alerts_once(spark, sf_small):
     out = tempfile.mkdtemp(prefix="health-", dir="/tmp")
     first = jobs.daily_health_check(spark, sf_small, output_dir=out).count()
-    assert first == monitoring.pipeline_alerts(spark, sf_small).count()
+    assert first == monitoring.health_alerts(spark, sf_small).count()
     assert jobs.daily_health_check(spark, sf_small, output_dir=out).count() == first
     assert spark.read.parquet(f"{out}/health_reports").count() == 1
