@@ -30,12 +30,12 @@ def fill_anomaly_defaults(rows: DataFrame, now: str | dt.datetime) -> DataFrame:
 def append_new(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Stored rows plus new rows whose key is not stored yet; appending the
     same batch again changes nothing."""
-    fresh = new.dropDuplicates(key).join(stored.select(*key), key, "left_anti")
+    fresh = new.dropDuplicates(key).join(stored.select(*key), key, "left_anti").select(*new.columns)
     return stored.unionByName(fresh, allowMissingColumns=True)
 
 
 def new_rows_only(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    return new.dropDuplicates(key).join(stored.select(*key), key, "left_anti")
+    return new.dropDuplicates(key).join(stored.select(*key), key, "left_anti").select(*new.columns)
 
 
 def keep_since_ts(df: DataFrame, ts_col: str, as_of: str | dt.date, days: int) -> DataFrame:
@@ -73,7 +73,7 @@ def replace_forecasts(stored: DataFrame, new: DataFrame, as_of: str | dt.date,
     forecasts for the same dates stay.
     """
     kept = stored.join(new.select("project_id", "forecast_date").distinct(),
-                       ["project_id", "forecast_date"], "left_anti")
+                       ["project_id", "forecast_date"], "left_anti").select(*stored.columns)
     return forecast_retention(kept.unionByName(new), as_of, keep_days)
 
 

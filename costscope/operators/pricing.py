@@ -88,7 +88,9 @@ def extract_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.date | No
     if as_of is not None:
         usage = usage.filter(since("usage_date", as_of, days))
     rows = once_per_record(tagged_usage(usage).filter(F.col("project_id").isNotNull()).drop("last_activity_time"))
-    return rows.join(active_workspaces(config).select("workspace_id"), "workspace_id", "left_semi")
+    kept = rows.join(active_workspaces(config).select("workspace_id"), "workspace_id", "left_semi")
+    return kept.select("record_id", "usage_date", "workspace_id", "cluster_id", "sku_name", "usage_quantity",
+                       "project_id", "environment", "team")
 
 
 def price_usage(extracted: DataFrame, config: DataFrame) -> DataFrame:
