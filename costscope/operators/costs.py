@@ -173,9 +173,24 @@ class CostBasis:
         )
         return out.withColumn("total_cost", (F.col("dbu_cost") + F.col("infra_cost")).cast("decimal(18,2)"))
 
-    def cluster_counts(self, keys: list[str], row_filter: F.Column | None = None) -> DataFrame:
-        """Distinct non-null clusters of the valid usage behind cost rows, per ``keys``."""
-        basis = self.cluster_usage
-        if row_filter is not None:
-            basis = basis.filter(row_filter)
-        return basis.groupBy(*keys).agg(F.countDistinct("cluster_id").alias("cluster_count"))
+    @cached_property
+    def cost_rows_by_cluster(self) -> DataFrame:
+        """Cluster-grain usage carrying the values of its cost row.
+
+        Each row holds its cost row's rounded ``row_dbu``, ``row_infra`` and
+        ``row_total``, and ``row_first`` marks one row per cost row. A report
+        sums money over the marked rows (exactly the cost-row sums) and counts
+        distinct clusters over all rows, in one aggregate and one scan. The
+        window is per cost row, so its size is the clusters of one project,
+        day, region and compute type.
+        """
+        w = Window.partitionBy(*COST_KEY)
+        rows = (self.cluster_usage
+                .withColumn("row_dbu", cents(F.sum("dbu_exact").over(w)))
+                .withColumn("row_first", F.row_number().over(
+                    w.orderBy(F.col("workspace_id").asc_nulls_first(), F.col("cluster_id").asc_nulls_first())) == 1))
+        infra = self.infra_daily.select("project_id", "usage_date", cents("infra_exact").alias("row_infra"))
+        joined = rows.join(infra, ["project_id", "usage_date"], "left")
+        row_infra = F.coalesce(F.col("row_infra"), F.lit(0).cast("decimal(18,2)"))
+        return (joined.withColumn("row_infra", row_infra)
+                .withColumn("row_total", (F.col("row_dbu") + row_infra).cast("decimal(18,2)")))
