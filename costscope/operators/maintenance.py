@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,16 +79,20 @@ def replace_forecasts(stored: DataFrame, new: DataFrame, as_of: str | dt.date,
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    """Whether ``path`` exists; resolving a read checks the path eagerly."""
+    try:
+        spark.read.schema("probe int").parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if table_exists(spark, path):
+    """The table at ``path``, or an empty frame of ``schema`` before its first write."""
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def write_project_costs(costs: DataFrame, path: str) -> None:
