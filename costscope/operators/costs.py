@@ -48,13 +48,19 @@ def aggregate_infra_costs(valid_infra: DataFrame) -> DataFrame:
                  F.min("environment").alias("environment")))
 
 
-def combine_project_costs(usage_agg: DataFrame, infra_agg: DataFrame) -> DataFrame:
-    """Left-join each usage row to its project-day infra total (0 when none).
-
-    A day's infra total repeats on every region and compute-type row of the
-    project, and infra-only days give no row; ``allocate_infra`` is the
-    conserving alternative.
+def combine_project_costs(usage_agg: DataFrame, infra_agg: DataFrame, infra_mode: str = "repeat") -> DataFrame:
+    """Join each usage row to its project-day infra total.
+
+    ``repeat`` (the stored table's rule): the day's infra total, 0 when none,
+    repeats on every region and compute-type row of the project, and
+    infra-only days give no row. ``allocate``: the total is split over the
+    day's rows by DBU share (equally when their DBU cost is 0) and infra-only
+    days keep one row with null region and compute type, so no cost is lost.
     """
+    if infra_mode == "allocate":
+        return _allocate_combined(usage_agg, infra_agg)
+    if infra_mode != "repeat":
+        raise ValueError(f"infra_mode must be 'repeat' or 'allocate', not {infra_mode!r}")
     infra = infra_agg.select("project_id", "usage_date", "infra_cost")
     joined = usage_agg.join(infra, ["project_id", "usage_date"], "left")
     infra_cost = F.coalesce(F.col("infra_cost"), F.lit(0).cast("decimal(18,2)"))
@@ -65,6 +71,24 @@ def combine_project_costs(usage_agg: DataFrame, infra_agg: DataFrame) -> DataFra
     )
 
 
+def _allocate_combined(usage_agg: DataFrame, infra_agg: DataFrame) -> DataFrame:
+    totals = infra_agg.select("project_id", "usage_date", F.col("infra_cost").alias("infra_exact"))
+    rows = allocate_infra(usage_agg, totals, COST_KEY, dbu_exact="dbu_cost")
+    with_usage = rows.select(*COST_KEY, "environment", "team", "dbu_cost", "active_clusters",
+                             cents("infra_alloc").alias("infra_cost"))
+    infra_only = (infra_agg.join(usage_agg.select("project_id", "usage_date").distinct(),
+                                 ["project_id", "usage_date"], "left_anti")
+                  .select("project_id", "usage_date",
+                          F.lit(None).cast("string").alias("region"),
+                          F.lit(None).cast("string").alias("compute_type"),
+                          "environment", F.lit(None).cast("string").alias("team"),
+                          F.lit(0).cast("decimal(18,2)").alias("dbu_cost"),
+                          F.lit(0).cast("long").alias("active_clusters"),
+                          F.col("infra_cost").cast("decimal(18,2)").alias("infra_cost")))
+    out = with_usage.unionByName(infra_only)
+    return out.withColumn("total_cost", (F.col("dbu_cost") + F.col("infra_cost")).cast("decimal(18,2)"))
+
+
 def allocate_infra(rows: DataFrame, infra_total: DataFrame, key: list[str],
                    dbu_exact: str = "dbu_exact") -> DataFrame:
     """Split each project-day infra total over that day's rows by DBU share.

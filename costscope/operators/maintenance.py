@@ -66,6 +66,22 @@ def security_alert_retention(alerts: DataFrame, as_of: str | dt.date, days: int
     return alerts.filter(~F.coalesce(old, F.lit(False)))
 
 
+RETENTION_RULES = {
+    "anomalies": anomaly_retention,
+    "forecasts": forecast_retention,
+    "audit_logs": audit_retention,
+    "security_alerts": security_alert_retention,
+}
+
+
+def apply_retention(df: DataFrame, rule: str, as_of: str | dt.date) -> DataFrame:
+    """The next state of a stored table under its retention rule, with each
+    rule's default period; rows whose tested time is null stay."""
+    if rule not in RETENTION_RULES:
+        raise ValueError(f"unknown retention rule {rule!r}; expected one of {sorted(RETENTION_RULES)}")
+    return RETENTION_RULES[rule](df, as_of)
+
+
 def replace_forecasts(stored: DataFrame, new: DataFrame, as_of: str | dt.date,
                       keep_days: int = 7) -> DataFrame:
     """Upsert by project and date, then drop dates older than the retention.

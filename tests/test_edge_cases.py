@@ -235,3 +235,33 @@ def test_recommendation_ids_are_stable_and_unique(spark, sf_small):
     again = [r.recommendation_id for r in costs.optimization_recommendations(spark, sf_small).collect()]
     assert sorted(ids) == sorted(again)
     assert len(first.columns) == 9
+
+
+def test_combine_modes(spark):
+    from costscope.operators.costs import combine_project_costs
+    usage = spark.createDataFrame(
+        [("p1", DAY, "east", "Jobs", "prod", "t", 3.0, 1), ("p1", DAY, "east", "SQL Warehouse", "prod", "t", 1.0, 0),
+         ("p2", DAY, "west", "Jobs", "dev", "t", 0.0, 1), ("p2", DAY, "west", "All-Purpose", "dev", "t", 0.0, 1)],
+        "project_id string, usage_date date, region string, compute_type string, environment string, team string, "
+        "dbu_cost double, active_clusters long").withColumn("dbu_cost", F.col("dbu_cost").cast("decimal(18,2)"))
+    infra = spark.createDataFrame([("p1", DAY, 1.0, "prod"), ("p2", DAY, 0.03, "dev"), ("p3", DAY, 5.0, "dev")],
+                                  "project_id string, usage_date date, infra_cost double, environment string") \
+        .withColumn("infra_cost", F.col("infra_cost").cast("decimal(18,2)"))
+    repeat = {(r.project_id, r.compute_type): r.infra_cost for r in combine_project_costs(usage, infra).collect()}
+    assert repeat[("p1", "Jobs")] == repeat[("p1", "SQL Warehouse")] == Decimal("1.00")
+    assert ("p3", None) not in repeat
+    alloc = {(r.project_id, r.compute_type): r for r in combine_project_costs(usage, infra, "allocate").collect()}
+    assert alloc[("p1", "Jobs")].infra_cost == Decimal("0.75")
+    assert alloc[("p1", "SQL Warehouse")].infra_cost == Decimal("0.25")
+    assert abs(alloc[("p2", "Jobs")].infra_cost + alloc[("p2", "All-Purpose")].infra_cost - Decimal("0.03")) <= Decimal("0.02")
+    assert alloc[("p3", None)].infra_cost == Decimal("5.00") and alloc[("p3", None)].total_cost == Decimal("5.00")
+    with pytest.raises(ValueError):
+        combine_project_costs(usage, infra, "split")
+
+
+def test_apply_retention_rules(spark):
+    from costscope.operators.maintenance import apply_retention
+    audit = _audit(spark, [("u@x", dt.datetime(2025, 9, 1)), ("u@x", dt.datetime(2025, 12, 1)), ("u@x", None)])
+    assert apply_retention(audit, "audit_logs", "2026-01-01").count() == 2
+    with pytest.raises(ValueError):
+        apply_retention(audit, "everything", "2026-01-01")
