@@ -56,8 +56,7 @@ def arima_forecast(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 def ensemble_forecast(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mean of both models' forecasts and bounds per project and date."""
     history = forecast_history(spark, source_dir, as_of)
-    return forecasting.ensemble_forecast(forecasting.seasonal_trend_forecast(history),
-                                         forecasting.arima_forecast(history))
+    return forecasting.ensemble_of_models(forecasting.model_forecasts(history))
 
 
 def backtest_forecasts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from costscope.functions.columns import days_before, stable_id, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
 from costscope.operators.costs import aggregate_infra_costs, aggregate_usage_costs, combine_project_costs
+from costscope.plans import monitoring as monitoring_plans
 from costscope.plans.common import DEFAULT_AS_OF, cost_basis, start_of
 from costscope.session import fresh_output_dir
 from costscope.sources import infra
@@ -246,23 +247,9 @@ def daily_health_check(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     """Monitoring run: alerts appended to the alert table, one nested health
     report and the operational recommendations. Returns this run's alerts."""
     root = output_dir or fresh_output_dir(spark, "daily-health-check")
-    t = Tables(spark, source_dir)
     now = start_of(as_of)
-    health = monitoring.run_health(t.pipeline_logs, as_of)
-    freshness = monitoring.data_freshness({
-        "project_costs": (t.billing_usage, "ingested_at"),
-        "anomalies": (t.anomaly_records, "detected_at"),
-        "forecasts": (t.forecast_records, "created_at"),
-    }, now)
-    breaches = monitoring.cost_threshold_breaches(cost_basis(spark, source_dir).project_costs, as_of)
-    signals_path = f"{root}/runs/{uuid.uuid4().hex}"
-    health.write.parquet(f"{signals_path}/health")
-    freshness.write.parquet(f"{signals_path}/freshness")
-    breaches.write.parquet(f"{signals_path}/breaches")
-    health = spark.read.parquet(f"{signals_path}/health")
-    freshness = spark.read.parquet(f"{signals_path}/freshness")
-    breaches = spark.read.parquet(f"{signals_path}/breaches")
-
+    health, freshness, breaches = monitoring_plans.materialized_signals(
+        spark, source_dir, as_of, f"{root}/runs/{uuid.uuid4().hex}")
     alerts = monitoring.generate_alerts(health, freshness, breaches, now)
     recs = monitoring.health_recommendations(health, freshness, breaches)
     alerts_path = f"{root}/pipeline_alerts"

@@ -88,3 +88,15 @@ def test_models_run_on_tables(spark, sf_small):
     assert q.stationarity_test(spark, sf_small).count() == projects
     assert q.backtest_forecasts(spark, sf_small).count() == 3 * q.holdout_split(spark, sf_small).select(
         "project_id").distinct().count()
+
+
+def test_one_pass_ensemble_equals_joined_models(spark):
+    hist = _history(spark, 20).unionByName(_history(spark, 10, project="short"))
+    joined = ops.ensemble_forecast(ops.seasonal_trend_forecast(hist), ops.arima_forecast(hist))
+    one_pass = ops.ensemble_of_models(ops.model_forecasts(hist))
+    cols = ["project_id", "ds", "yhat", "yhat_lower", "yhat_upper"]
+    a = sorted(tuple(r[c] for c in cols) for r in joined.collect())
+    b = sorted(tuple(r[c] for c in cols) for r in one_pass.collect())
+    assert len(a) == len(b) == 14
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2] and all(abs(p - q) < 1e-9 for p, q in zip(x[2:], y[2:]))
