@@ -100,3 +100,20 @@ def test_masking_edge_cases(spark):
     assert sorted(got) == [("a1", "jane.doe@***", "10.1.***.***", "Mozilla/5.0 ***"),
                            ("a2", "svc-principal-42", None, "curl ***"),
                            ("a3", None, "2001:db8::1", None)]
+
+
+def test_audit_events_match_requests(spark, sf_small):
+    sql = """SELECT requested_by AS user_id, 'permission_' || request_type AS action,
+                    'user_permissions' AS resource_type, project_id AS resource_id,
+                    NULL::VARCHAR AS ip_address, NULL::VARCHAR AS user_agent, requested_at AS accessed_at
+             FROM access_requests"""
+    cols = ["user_id", "action", "resource_type", "resource_id", "ip_address", "user_agent", "accessed_at"]
+    assert_matches_sql(q.audit_events(spark, sf_small), duck_views(sf_small), sql, columns=cols)
+
+
+def test_security_alerts_follow_findings(spark, sf_small):
+    sql = f"""SELECT user_id, access_hour, CASE WHEN risk_level = 'HIGH' THEN 'high' ELSE 'medium' END AS severity,
+                     'suspicious_activity' AS alert_type, 'open' AS status
+              FROM ({q.SUSPICIOUS_ACTIVITY_SQL}) s"""
+    cols = ["user_id", "access_hour", "severity", "alert_type", "status"]
+    assert_matches_sql(q.security_alerts(spark, sf_small), duck_views(sf_small), sql, columns=cols)

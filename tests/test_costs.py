@@ -68,3 +68,14 @@ def test_cluster_grain_reproduces_dbu_cost(spark, sf_small):
              .join(costs.select(*key, "dbu_cost"), key, "full_outer")
              .filter(~(F.abs(F.col("c") - F.col("dbu_cost")) <= F.lit(0.01) * 50)))
     assert diffs.count() == 0
+
+
+def test_recommendations_union_both_rule_sets(spark, sf_small):
+    con = duck_views(sf_small)
+    sql = f"""SELECT project_id, recommendation_type, potential_savings, priority, status
+              FROM ({q.IDLE_CLUSTER_RECOMMENDATIONS_SQL}) i
+              UNION ALL
+              SELECT project_id, recommendation_type, potential_savings, priority, status
+              FROM ({q.HIGH_COST_RECOMMENDATIONS_SQL}) h"""
+    cols = ["project_id", "recommendation_type", "potential_savings", "priority", "status"]
+    assert_matches_sql(q.optimization_recommendations(spark, sf_small), con, sql, columns=cols)
