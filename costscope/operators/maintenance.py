@@ -121,6 +121,14 @@ def write_project_costs(costs: DataFrame, path: str) -> None:
      .partitionBy("usage_date").parquet(path))
 
 
+def write_cluster_activity(activity: DataFrame, path: str) -> None:
+    """Replace only the day partitions present in ``activity``."""
+    (activity.select("usage_date", "cluster_id", "project_id", "workspace_id", "last_activity")
+     .repartition("usage_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("usage_date").parquet(path))
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 

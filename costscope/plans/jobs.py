@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from costscope.functions.columns import days_before, stable_id, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
@@ -41,6 +41,9 @@ from costscope.sources.tables import Tables
 
 PROJECT_COSTS_COLUMNS = [f.name for f in PROJECT_COSTS.fields]
 QUARANTINE_TABLE = StructType(QUARANTINE.fields + [StructField("run_date", DateType())])
+CLUSTER_ACTIVITY = StructType([StructField("usage_date", DateType()), StructField("cluster_id", StringType()),
+                               StructField("project_id", StringType()), StructField("workspace_id", StringType()),
+                               StructField("last_activity", TimestampType())])
 ETL_STAGES = ["extract_usage", "extract_infra", "validate_usage", "validate_infra", "quarantine",
               "project_costs", "recommendations"]
 
@@ -105,6 +108,10 @@ class CostRun:
     def recommendations(self) -> str:
         return f"{self.root}/optimization_recommendations"
 
+    @property
+    def cluster_activity(self) -> str:
+        return f"{self.root}/cluster_activity"
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/run_log"
@@ -119,9 +126,11 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     """Run the scheduled cost ETL once; return the window's cost rows, the
     table locations and the execution id.
 
-    The cost table is partitioned by ``usage_date`` and only the produced
-    dates are replaced. With ``backfill`` an absent cost table is first built
-    from all history, so recommendations see every stored day.
+    The cost table and the cluster-activity table are partitioned by
+    ``usage_date`` and only the produced dates are replaced, so each run's
+    work grows with the window, not the history. With ``backfill`` absent
+    tables are first built from all history, so recommendations see every
+    stored day.
     """
     t = Tables(spark, source_dir)
     run = CostRun(output_dir or fresh_output_dir(spark, "project-cost-etl"))
@@ -130,6 +139,8 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     run_date = str(as_of)[:10]
     if backfill and not maintenance.table_exists(spark, run.costs):
         maintenance.write_project_costs(cost_basis(spark, source_dir).project_costs, run.costs)
+    if backfill and not maintenance.table_exists(spark, run.cluster_activity):
+        maintenance.write_cluster_activity(recommendations.cluster_activity(t.billing_usage), run.cluster_activity)
 
     def parquet(path: str) -> Callable[[DataFrame], None]:
         return lambda df: df.write.parquet(path)
@@ -170,9 +181,12 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     log.run("project_costs", costs_stage)
 
     def recommendation_stage() -> int:
+        window_usage = t.billing_usage.filter(F.col("usage_date") >= days_before(as_of, days))
+        maintenance.write_cluster_activity(recommendations.cluster_activity(window_usage), run.cluster_activity)
         stored_costs = spark.read.schema(PROJECT_COSTS).parquet(run.costs)
+        activity = spark.read.schema(CLUSTER_ACTIVITY).parquet(run.cluster_activity)
         recs = recommendations.optimization_recommendations(
-            recommendations.idle_cluster_recommendations(t.billing_usage, now),
+            recommendations.idle_from_activity(activity, now),
             recommendations.high_cost_recommendations(stored_costs), now)
         stored = maintenance.read_or_empty(spark, run.recommendations, RECOMMENDATIONS)
         return counted_write(recs, lambda df: maintenance.append_table(
