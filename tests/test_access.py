@@ -36,6 +36,7 @@ def test_matches_reference_sql(spark, request, folder, query, sql, ordered):
 
 
 def _perms(spark, rows):
+    """Permission rows; the users and grants passed in are made up for the tests."""
     return spark.createDataFrame(rows, "user_id string, project_id string, permission_level string, "
                                        "granted_at timestamp, granted_by string, is_active boolean")
 
