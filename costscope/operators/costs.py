@@ -21,12 +21,13 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import cents
 from costscope.operators.pricing import priced_active_usage, usage_is_valid, validate_infra
 from costscope.sources.infra import aggregate_infra_export
+from costscope.sources.schemas import COST_ROWS_BY_CLUSTER, PROJECT_COSTS
 
 COST_KEY = ["project_id", "usage_date", "region", "compute_type"]
 CLUSTER_KEY = ["project_id", "usage_date", "workspace_id", "region", "compute_type", "cluster_id"]
@@ -108,6 +109,68 @@ def allocate_infra(rows: DataFrame, infra_total: DataFrame, key: list[str],
         "infra_alloc", F.coalesce(F.col("infra_exact") * share, F.lit(0)))
 
 
+def cluster_grain(valid_usage: DataFrame) -> DataFrame:
+    """Valid usage summed exactly per project, day, workspace, region, compute type and cluster."""
+    return (valid_usage.groupBy(*CLUSTER_KEY)
+            .agg(F.sum("dbu_cost").alias("dbu_exact"),
+                 F.sum("usage_quantity").alias("usage_quantity"),
+                 F.count(F.lit(1)).alias("record_count"),
+                 F.min("environment").alias("environment"),
+                 F.min("team").alias("team")))
+
+
+def daily_infra(valid_infra: DataFrame) -> DataFrame:
+    """Exact valid infra total per project and day."""
+    return (valid_infra.groupBy("project_id", "usage_date")
+            .agg(F.sum("infra_cost").alias("infra_exact"),
+                 F.min("environment").alias("environment")))
+
+
+def cost_rows_by_cluster(cluster_usage: DataFrame, infra_daily: DataFrame) -> DataFrame:
+    """Cluster-grain usage carrying the values of its cost row.
+
+    Each row holds its cost row's rounded ``row_dbu``, ``row_infra`` and
+    ``row_total``, and ``row_first`` marks one row per cost row. A report
+    sums money over the marked rows (exactly the cost-row sums) and counts
+    distinct clusters over all rows, in one aggregate and one scan. The
+    window is per cost row, so its size is the clusters of one project,
+    day, region and compute type.
+    """
+    w = Window.partitionBy(*COST_KEY)
+    rows = (cluster_usage
+            .withColumn("row_dbu", cents(F.sum("dbu_exact").over(w)))
+            .withColumn("row_first", F.row_number().over(
+                w.orderBy(F.col("workspace_id").asc_nulls_first(), F.col("cluster_id").asc_nulls_first())) == 1))
+    infra = infra_daily.select("project_id", "usage_date", cents("infra_exact").alias("row_infra"))
+    joined = rows.join(infra, ["project_id", "usage_date"], "left")
+    row_infra = F.coalesce(F.col("row_infra"), F.lit(0).cast("decimal(18,2)"))
+    return (joined.withColumn("row_infra", row_infra)
+            .withColumn("row_total", (F.col("row_dbu") + row_infra).cast("decimal(18,2)")))
+
+
+@dataclass
+class StoredCosts:
+    """The cost tables a cost run has written, read back as a report basis.
+
+    Reports accept it in place of ``CostBasis``: they then read the written
+    cost rows and cluster-grain rows (partition-pruned by their date filters)
+    instead of rebuilding costs from raw usage.
+    """
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def project_costs(self) -> DataFrame:
+        return (self.spark.read.schema(PROJECT_COSTS).parquet(f"{self.root}/project_costs")
+                .select(*[f.name for f in PROJECT_COSTS.fields]))
+
+    @property
+    def cost_rows_by_cluster(self) -> DataFrame:
+        return (self.spark.read.schema(COST_ROWS_BY_CLUSTER).parquet(f"{self.root}/cost_rows_by_cluster")
+                .select(*[f.name for f in COST_ROWS_BY_CLUSTER.fields]))
+
+
 @dataclass
 class CostBasis:
     """Valid usage and infra over an optional date window, and the cost
@@ -137,19 +200,11 @@ class CostBasis:
 
     @cached_property
     def infra_daily(self) -> DataFrame:
-        """Exact valid infra total per project and day."""
-        return (self.valid_infra.groupBy("project_id", "usage_date")
-                .agg(F.sum("infra_cost").alias("infra_exact"),
-                     F.min("environment").alias("environment")))
+        return daily_infra(self.valid_infra)
 
     @cached_property
     def cluster_usage(self) -> DataFrame:
-        return (self.valid_usage.groupBy(*CLUSTER_KEY)
-                .agg(F.sum("dbu_cost").alias("dbu_exact"),
-                     F.sum("usage_quantity").alias("usage_quantity"),
-                     F.count(F.lit(1)).alias("record_count"),
-                     F.min("environment").alias("environment"),
-                     F.min("team").alias("team")))
+        return cluster_grain(self.valid_usage)
 
     @cached_property
     def usage_costs(self) -> DataFrame:
@@ -199,22 +254,4 @@ class CostBasis:
 
     @cached_property
     def cost_rows_by_cluster(self) -> DataFrame:
-        """Cluster-grain usage carrying the values of its cost row.
-
-        Each row holds its cost row's rounded ``row_dbu``, ``row_infra`` and
-        ``row_total``, and ``row_first`` marks one row per cost row. A report
-        sums money over the marked rows (exactly the cost-row sums) and counts
-        distinct clusters over all rows, in one aggregate and one scan. The
-        window is per cost row, so its size is the clusters of one project,
-        day, region and compute type.
-        """
-        w = Window.partitionBy(*COST_KEY)
-        rows = (self.cluster_usage
-                .withColumn("row_dbu", cents(F.sum("dbu_exact").over(w)))
-                .withColumn("row_first", F.row_number().over(
-                    w.orderBy(F.col("workspace_id").asc_nulls_first(), F.col("cluster_id").asc_nulls_first())) == 1))
-        infra = self.infra_daily.select("project_id", "usage_date", cents("infra_exact").alias("row_infra"))
-        joined = rows.join(infra, ["project_id", "usage_date"], "left")
-        row_infra = F.coalesce(F.col("row_infra"), F.lit(0).cast("decimal(18,2)"))
-        return (joined.withColumn("row_infra", row_infra)
-                .withColumn("row_total", (F.col("row_dbu") + row_infra).cast("decimal(18,2)")))
+        return cost_rows_by_cluster(self.cluster_usage, self.infra_daily)

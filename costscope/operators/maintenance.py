@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costscope.functions.columns import days_before, to_datetime, ts_since
-from costscope.sources.schemas import PROJECT_COSTS
+from costscope.sources.schemas import COST_ROWS_BY_CLUSTER, PROJECT_COSTS
 
 ANOMALY_TABLE_COLUMNS = ["anomaly_id", "project_id", "usage_date", "actual_cost", "expected_cost",
                          "anomaly_score", "anomaly_type", "severity", "detected_at", "status"]
@@ -121,6 +121,15 @@ def write_project_costs(costs: DataFrame, path: str) -> None:
      .partitionBy("usage_date").parquet(path))
 
 
+def write_cost_rows_by_cluster(rows: DataFrame, path: str) -> None:
+    """Replace only the day partitions present in ``rows``."""
+    (rows.select([F.col(f.name).cast(f.dataType) for f in COST_ROWS_BY_CLUSTER.fields])
+     .repartition("usage_date")
+     .sortWithinPartitions("project_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("usage_date").parquet(path))
+
+
 def write_cluster_activity(activity: DataFrame, path: str) -> None:
     """Replace only the day partitions present in ``activity``."""
     (activity.select("usage_date", "cluster_id", "project_id", "workspace_id", "last_activity")

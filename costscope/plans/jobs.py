@@ -23,7 +23,14 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from costscope.functions.columns import days_before, stable_id, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
-from costscope.operators.costs import aggregate_infra_costs, aggregate_usage_costs, combine_project_costs
+from costscope.operators.costs import (
+    aggregate_infra_costs,
+    aggregate_usage_costs,
+    cluster_grain,
+    combine_project_costs,
+    cost_rows_by_cluster,
+    daily_infra,
+)
 from costscope.plans import monitoring as monitoring_plans
 from costscope.plans.common import DEFAULT_AS_OF, cost_basis, start_of
 from costscope.session import fresh_output_dir
@@ -108,6 +115,10 @@ class CostRun:
     def recommendations(self) -> str:
         return f"{self.root}/optimization_recommendations"
 
+    @property
+    def cost_rows_by_cluster(self) -> str:
+        return f"{self.root}/cost_rows_by_cluster"
+
     @property
     def cluster_activity(self) -> str:
         return f"{self.root}/cluster_activity"
@@ -138,7 +149,9 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     now = start_of(as_of)
     run_date = str(as_of)[:10]
     if backfill and not maintenance.table_exists(spark, run.costs):
-        maintenance.write_project_costs(cost_basis(spark, source_dir).project_costs, run.costs)
+        history = cost_basis(spark, source_dir)
+        maintenance.write_project_costs(history.project_costs, run.costs)
+        maintenance.write_cost_rows_by_cluster(history.cost_rows_by_cluster, run.cost_rows_by_cluster)
     if backfill and not maintenance.table_exists(spark, run.cluster_activity):
         maintenance.write_cluster_activity(recommendations.cluster_activity(t.billing_usage), run.cluster_activity)
 
@@ -175,8 +188,12 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     def costs_stage() -> int:
         usage_agg = aggregate_usage_costs(spark.read.parquet(valid_usage))
         infra_agg = aggregate_infra_costs(spark.read.parquet(valid_infra))
-        return counted_write(combine_project_costs(usage_agg, infra_agg),
+        rows = counted_write(combine_project_costs(usage_agg, infra_agg),
                              lambda df: maintenance.write_project_costs(df, run.costs))
+        cluster_rows = cost_rows_by_cluster(cluster_grain(spark.read.parquet(valid_usage)),
+                                            daily_infra(spark.read.parquet(valid_infra)))
+        maintenance.write_cost_rows_by_cluster(cluster_rows, run.cost_rows_by_cluster)
+        return rows
 
     log.run("project_costs", costs_stage)
 

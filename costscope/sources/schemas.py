@@ -115,6 +115,13 @@ PROJECT_COSTS = _struct(
     ("infra_cost", MONEY), ("total_cost", MONEY),
 )
 
+# Cluster-grain usage carrying its cost row's rounded money; one marked row per
+# cost row (see CostBasis.cost_rows_by_cluster).
+COST_ROWS_BY_CLUSTER = _struct(
+    ("project_id", S), ("usage_date", D), ("workspace_id", S), ("region", S), ("compute_type", S),
+    ("cluster_id", S), ("row_first", B), ("row_dbu", MONEY), ("row_infra", MONEY), ("row_total", MONEY),
+)
+
 RECOMMENDATIONS = _struct(
     ("recommendation_id", S), ("project_id", S), ("recommendation_type", S), ("title", S),
     ("description", S), ("potential_savings", MONEY), ("priority", S), ("status", S),

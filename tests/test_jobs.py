@@ -6,9 +6,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from costscope.operators import reports
+from costscope.operators.costs import StoredCosts
 from costscope.plans import costs, jobs, monitoring
+from costscope.plans.common import cost_basis
 from costscope.sources.schemas import PROJECT_COSTS
-from tests.compare import spark_rows
+from tests.compare import assert_same_rows, spark_rows
 
 
 def _table(spark, path):
@@ -22,6 +25,12 @@ def test_cost_etl_matches_rebuild_and_reruns_cleanly(spark, sf_small):
     cols = jobs.PROJECT_COSTS_COLUMNS
     assert sorted(spark_rows(result, cols), key=repr) == sorted(spark_rows(want, cols), key=repr)
     result_rows = result.count()
+    stored, rebuilt = StoredCosts(spark, out), cost_basis(spark, sf_small)
+    for report in (lambda b: reports.regional_analysis(b, "2026-01-01"), reports.daily_summary,
+                   lambda b: reports.weekly_cost_summary(b, "2026-01-01"),
+                   lambda b: reports.compute_breakdown(b, "2026-01-01")):
+        got, want = report(stored), report(rebuilt)
+        assert_same_rows(spark_rows(got), spark_rows(want, got.columns), got.columns)
     first = _table(spark, run.costs)
     recs_first = spark.read.parquet(run.recommendations).count()
     quarantine_first = spark.read.parquet(run.quarantine).count()
