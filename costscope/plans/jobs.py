@@ -179,7 +179,8 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     def quarantine_stage() -> int:
         rejects = pricing.quarantine_invalid(priced(), spark.read.parquet(infra_extract)).withColumn(
             "run_date", F.lit(run_date).cast("date"))
-        stored = maintenance.read_or_empty(spark, run.quarantine, QUARANTINE_TABLE)
+        stored = (maintenance.read_or_empty(spark, run.quarantine, QUARANTINE_TABLE)
+                  .filter(F.col("run_date") == F.lit(run_date).cast("date")))
         return counted_write(rejects, lambda df: maintenance.append_partitioned(
             maintenance.new_rows_only(stored, df, ["run_date", "source", "row_ref"]), run.quarantine, "run_date"))
 
@@ -205,7 +206,8 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
         recs = recommendations.optimization_recommendations(
             recommendations.idle_from_activity(activity, now),
             recommendations.high_cost_recommendations(stored_costs), now)
-        stored = maintenance.read_or_empty(spark, run.recommendations, RECOMMENDATIONS)
+        stored = (maintenance.read_or_empty(spark, run.recommendations, RECOMMENDATIONS)
+                  .filter(F.col("created_at") == F.lit(now)))
         return counted_write(recs, lambda df: maintenance.append_table(
             maintenance.new_rows_only(stored, df, ["recommendation_id"]), run.recommendations))
 
