@@ -66,3 +66,20 @@ def test_health_check_alerts_once(spark, sf_small):
     assert first == monitoring.health_alerts(spark, sf_small).count()
     assert jobs.daily_health_check(spark, sf_small, output_dir=out).count() == first
     assert spark.read.parquet(f"{out}/health_reports").count() == 1
+
+
+def test_run_log_records_failures_and_skips(spark):
+    log = jobs.StageLog()
+    log.run("extract_usage", lambda: 5)
+
+    def broken() -> int:
+        raise ValueError("bad input file")
+
+    log.run("extract_infra", broken)
+    log.run("validate_usage", lambda: 7)
+    rows = {r.pipeline_name: r for r in log.frame(spark).collect()}
+    assert (rows["extract_usage"].status, rows["extract_usage"].rows_processed) == ("success", 5)
+    assert rows["extract_infra"].status == "failed" and "bad input file" in rows["extract_infra"].error_message
+    assert rows["validate_usage"].status == "failed" and rows["validate_usage"].rows_processed is None
+    assert len({r.log_id for r in rows.values()}) == 3 and len({r.execution_id for r in rows.values()}) == 1
+    assert log.failed
