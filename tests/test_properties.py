@@ -39,3 +39,28 @@ def test_masking_matches_plain_rules(spark, rows):
     want = {f"a{i}": (_mask_user(u), _mask_ip(ip), _mask_agent(a)) for i, (u, ip, a) in enumerate(rows)}
     assert got == want
     assert mask_audit_logs(audit).filter(F.col("action") != "dashboard_view").count() == 0
+
+
+def _compute_type(sku):
+    for needle, label in [("All-Purpose", "All-Purpose"), ("Jobs", "Jobs"), ("SQL", "SQL Warehouse")]:
+        if needle in sku:
+            return label
+    return "Unknown"
+
+
+SKU_PARTS = st.sampled_from(["Premium", "All-Purpose", "Jobs", "SQL", "jobs", "ALL_PURPOSE", "Compute", " ", "-"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(SKU_PARTS, max_size=5).map("".join), min_size=1, max_size=30),
+       st.lists(st.decimals(min_value=-1000, max_value=1000, places=6, allow_nan=False), min_size=1, max_size=30))
+def test_compute_type_and_cents_match_plain_rules(spark, skus, amounts):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from costscope.functions.columns import cents, compute_type
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(skus)], "i int, sku_name string")
+    got = {r.i: r.t for r in df.select("i", compute_type("sku_name").alias("t")).collect()}
+    assert got == {i: _compute_type(s) for i, s in enumerate(skus)}
+    money = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, v decimal(18,6)")
+    rounded = {r.i: r.c for r in money.select("i", cents("v").alias("c")).collect()}
+    assert rounded == {i: Decimal(a).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for i, a in enumerate(amounts)}
