@@ -100,3 +100,20 @@ def test_one_pass_ensemble_equals_joined_models(spark):
     assert len(a) == len(b) == 14
     for x, y in zip(a, b):
         assert x[:2] == y[:2] and all(abs(p - q) < 1e-9 for p, q in zip(x[2:], y[2:]))
+
+
+def test_backtest_metrics_match_numpy(spark, sf_small):
+    split = q.holdout_split(spark, sf_small)
+    preds = ops.backtest_predictions(split).toPandas()
+    preds["ensemble"] = (preds["seasonal_trend"] + preds["arima"]) / 2.0
+    metrics = {(r.project_id, r.model): r for r in ops.backtest_forecasts(split).collect()}
+    assert len(metrics) == 3 * preds["project_id"].nunique()
+    for (project, model), r in metrics.items():
+        g = preds[preds["project_id"] == project]
+        err = (g["y"] - g[model]).to_numpy()
+        y = g["y"].to_numpy()
+        assert abs(r.mae - np.mean(np.abs(err))) < 1e-9
+        assert abs(r.rmse - np.sqrt(np.mean(err ** 2))) < 1e-9
+        nz = y != 0
+        want_mape = np.mean(np.abs(err[nz] / y[nz])) * 100 if nz.any() else None
+        assert (r.mape is None and want_mape is None) or abs(r.mape - want_mape) < 1e-9
