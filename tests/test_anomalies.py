@@ -69,3 +69,42 @@ def test_constant_series_has_no_z_flags(spark):
     split = ops.split_train_detect(_daily(spark, [50.0] * 31), "2026-01-01")
     z = ops.zscore_anomalies(split)
     assert z.filter(F.col("total_flag")).count() == 0
+
+
+def _classify(flag, total, expected, score, prediction, slope):
+    if flag:
+        rise = None if not expected else (total - expected) / expected
+        grade = "low"
+        for bound, label in [(1.0, "critical"), (0.5, "high"), (0.25, "medium")]:
+            if rise is not None and rise > bound:
+                grade = label
+                break
+        return "spike", grade
+    if prediction == -1:
+        a = abs(score)
+        return "pattern_anomaly", "high" if a > 0.5 else "medium" if a > 0.3 else "low"
+    if slope is not None and abs(slope) > 10:
+        return "trend_change", "medium"
+    return None
+
+
+def test_classification_matches_plain_rules(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(300):
+        total = round(float(rng.uniform(0, 400)), 2)
+        expected = float(rng.choice([0.0, rng.uniform(50, 200)]))
+        rows.append((f"p{i}", dt.date(2025, 12, 28), total, bool(rng.random() < 0.3), expected,
+                     float(rng.uniform(-0.8, 0.3)), int(rng.choice([-1, 1])),
+                     None if rng.random() < 0.1 else float(rng.uniform(-20, 20))))
+    scored = spark.createDataFrame(rows, "project_id string, usage_date date, total_cost double, total_flag boolean, "
+                                         "expected_7 double, anomaly_score double, prediction int, slope double") \
+        .withColumn("total_cost", F.col("total_cost").cast("decimal(18,2)"))
+    got = {r.project_id: (r.anomaly_type, r.severity)
+           for r in ops.classify_anomalies(scored, "2026-01-01 00:00:00").collect()}
+    want = {}
+    for p, _, total, flag, expected, score, pred, slope in rows:
+        out = _classify(flag, total, expected, score, pred, slope)
+        if out:
+            want[p] = out
+    assert got == want
