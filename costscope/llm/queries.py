@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from costscope.llm.byte_dedup import remove_repeated_bytes
 from costscope.llm.decontamination import find_benchmark_passages
+from costscope.llm.html_text import extract_main_text
 from costscope.llm.line_dedup import drop_repeated_lines
 from costscope.llm.packing import pack_documents
+from costscope.llm.token_counts import count_after_edits, mask_edits
+from costscope.llm.toxicity import score_toxicity
+from costscope.llm.vector_search import scaled, search
 from costscope.llm.word_dedup import remove_repeated_passages
 
 
@@ -49,3 +53,27 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, source_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 highest integer inner products for every 50th embedding."""
+    vectors = scaled(_table(spark, source_dir, "embeddings"))
+    return search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def masked_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts per document before and after masking personal data."""
+    return count_after_edits(mask_edits(_table(spark, source_dir, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score per document, learned from four fifths of the labels by a hash of doc_id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, source_dir, "labels").where(~held_out)
+    scores = score_toxicity(_table(spark, source_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
