@@ -105,15 +105,6 @@ def _twice(keys: np.ndarray) -> np.ndarray:
     return np.r_[known, known[counts > 1]]
 
 
-def _extremes(keys: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest and the largest surroundings of each key; one entry for a key that occurs once."""
-    order = np.lexsort((around, keys))
-    keys, around = keys[order], around[order]
-    edge = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.empty(0, bool)
-    edge |= np.r_[edge[1:], True] if len(keys) else edge
-    return keys[edge], around[edge]
-
-
 def _compare(keys: np.ndarray, around: np.ndarray, rows) -> tuple[np.ndarray, np.ndarray]:
     """Report keys that occur again, and whether their surroundings are all the same."""
     if not len(keys):
@@ -151,7 +142,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     def ask_anchors(table: pa.Table) -> pa.Table:
         found = [part.contexts()[:2] for part, _ in _parts(shards.texts(table)[1])]
         keys, around = (np.concatenate(column) for column in zip(*found))
-        return shards.key_rows(table["bucket"][0].as_py(), *_extremes(keys, around), count)
+        return shards.key_rows(table["bucket"][0].as_py(), *shards.extremes(keys, around), count)
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         asked = [np.empty(0, np.int64)]

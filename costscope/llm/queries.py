@@ -11,6 +11,7 @@ from costscope.llm.decontamination import find_benchmark_passages
 from costscope.llm.html_text import extract_main_text
 from costscope.llm.line_dedup import drop_repeated_lines
 from costscope.llm.packing import pack_documents
+from costscope.llm.set_join import join_similar
 from costscope.llm.token_counts import count_after_edits, mask_edits
 from costscope.llm.toxicity import score_toxicity
 from costscope.llm.vector_search import scaled, search
@@ -77,3 +78,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Component per document of links by 4-word shingles with a Jaccard similarity of at least 0.85."""
+    return join_similar(_table(spark, source_dir, "documents"), words=4, hundredths=85)

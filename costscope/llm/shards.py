@@ -11,7 +11,7 @@ the buckets, where the text is already placed.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 8 << 20
+UNKNOWN_BYTES = 1 << 60
 KEYS_SCHEMA = "bucket int, shard int, keys array<bigint>, holders array<bigint>"
 
 
@@ -26,7 +27,10 @@ def bucket_count(df: DataFrame) -> int:
     """Buckets for ``df``: about 8 MB of stored input each, and larger ones for
     very large tables, so that rows between buckets and shards grow in
     proportion to the input and not with its square."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    if size > UNKNOWN_BYTES:   # Spark's estimate for data that is not read from files
+        size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = min(size / BUCKET_BYTES, math.sqrt(size / 1024))
     parallel = df.sparkSession.sparkContext.defaultParallelism
     return int(max(parallel, min(wanted, 400_000)))
@@ -130,6 +134,24 @@ def smallest_holder(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     return keys[first], holders[first]
 
 
-def slices(items: list, size: int) -> Iterator[list]:
-    """Consecutive parts of ``items`` with at most ``size`` entries."""
-    return (items[i:i + size] for i in range(0, len(items), size))
+def earlier_holder(keys: np.ndarray, holders: np.ndarray, rows) -> tuple[np.ndarray, np.ndarray]:
+    """Report keys that another row holds with a smaller holder, with the smallest one."""
+    known, first = smallest_holder(keys, holders)
+    first = first[np.searchsorted(known, keys)] if len(keys) else holders
+    return first < holders, first
+
+
+def extremes(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the largest holder of each key; one entry for a key that occurs once."""
+    order = np.lexsort((holders, keys))
+    keys, holders = keys[order], holders[order]
+    edge = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.empty(0, bool)
+    edge |= np.r_[edge[1:], True] if len(keys) else edge
+    return keys[edge], holders[edge]
+
+
+def held_differently(keys: np.ndarray, holders: np.ndarray, rows) -> tuple[np.ndarray, None]:
+    """Report keys with at least two different holders."""
+    known, first = smallest_holder(keys, holders)
+    differs = np.unique(keys[first[np.searchsorted(known, keys)] != holders]) if len(keys) else keys
+    return member(keys, differs), None

@@ -9,11 +9,12 @@ memorising the unlabelled sample.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -120,20 +121,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     return train(groups[True], groups[False], prior)
 
 
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column]:
+    """A function that gives the score of a text column, from a model fitted to these tables."""
+    weights, bias = fit(docs, labels)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        cache: dict[bytes, list[int]] = {}
+        margins = [weights[_features(text, cache)].sum(dtype=np.float64) + bias for text in texts]
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score, predicted): the chance that a document is toxic, and 1 where it is at least one half.
 
     Only the text is scored; null and empty texts get the score of a text
     without any telling word. All rows are returned.
     """
-    weights, bias = fit(docs, labels)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[bytes, list[int]] = {}
-        for batch in batches:
-            margins = np.array([weights[_features(text.as_py(), cache)].sum(dtype=np.float64) for text in batch.column(1)])
-            scores = 1 / (1 + np.exp(-np.clip(margins + bias, -30, 30)))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": pa.array(scores, pa.float64()),
-                                              "predicted": pa.array((scores >= 0.5).astype(np.int32))})
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, score double, predicted int")
+    score = toxicity_score(docs, labels)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), score("text").alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -80,11 +80,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         starts, keys = bucket.candidates(answers)
         return shards.key_rows(table["bucket"][0].as_py(), *shards.smallest_holder(keys, bucket.holder[starts]), count)
 
-    def earlier_holder(keys: np.ndarray, holders: np.ndarray, rows) -> tuple[np.ndarray, np.ndarray]:
-        known, first = shards.smallest_holder(keys, holders)
-        first = first[np.searchsorted(known, keys)] if len(keys) else holders
-        return first < holders, first
-
     def remove(table: pa.Table, anchors: pa.Table) -> pa.Table:
         """``anchors`` holds the answers to both questions; those about windows name a holder."""
         bucket = _Bucket(table)
@@ -104,6 +99,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                          "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
     anchors = shards.answer(shards.bucket_keys(placed, ask_anchors), count, shards.held_twice)
-    windows = shards.answer(shards.with_answers(placed, anchors, ask_windows, shards.KEYS_SCHEMA), count, earlier_holder)
+    windows = shards.answer(shards.with_answers(placed, anchors, ask_windows, shards.KEYS_SCHEMA), count,
+                            shards.earlier_holder)
     return shards.with_answers(placed, anchors.unionByName(windows), remove,
                                "doc_id bigint, n_words bigint, n_removed bigint, text string")
