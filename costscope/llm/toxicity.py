@@ -29,8 +29,8 @@ RATE = 0.05
 
 
 def _features(text: str | None, known: dict[bytes, list[int]]) -> np.ndarray:
-    """Distinct hashed features of a text: its words and their beginnings."""
-    out: set[int] = set()
+    """Hashed features of a text: its distinct words and the beginning of each."""
+    out: list[int] = []
     for word in set(words_of((text or "").lower().encode())):
         features = known.get(word)
         if features is None:
@@ -38,8 +38,8 @@ def _features(text: str | None, known: dict[bytes, list[int]]) -> np.ndarray:
             features = [xxh3_64_intdigest(part) % FEATURES for part in parts]
             if len(known) < 200_000:
                 known[word] = features
-        out.update(features)
-    return np.fromiter(out, np.int32, len(out))
+        out += features
+    return np.array(out, np.int32)
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, float]:
@@ -58,7 +58,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     in_toxic = np.bincount(features[rows < len(toxic)], minlength=FEATURES)
     in_rest = np.bincount(features[rows >= len(toxic)], minlength=FEATURES)
     expected = in_rest * (len(toxic) / len(unlabelled))
-    informative = (in_toxic >= 3) & (in_toxic - expected > 3 * np.sqrt(expected + 1))
+    informative = (in_toxic >= max(5, len(toxic) / 100)) & (in_toxic - expected > 3 * np.sqrt(expected + 1))
     chosen = np.flatnonzero(informative)
     if not len(chosen):
         return weights, bias
