@@ -95,8 +95,9 @@ def allocate_infra(rows: DataFrame, infra_total: DataFrame, key: list[str],
     """Split each project-day infra total over that day's rows by DBU share.
 
     ``rows`` carries ``project_id``, ``usage_date``, the columns of ``key`` and
-    an exact DBU cost. Shares are exact decimals; a day whose DBU cost sums to
-    zero splits equally. The window is per project and day, so its size is
+    an exact DBU cost. The total is multiplied before it is divided, and all
+    steps are decimal with at least six places, so no money is lost; a day
+    whose DBU cost sums to zero splits equally. The window is per project and day, so its size is
     bounded by the rows of one day, never by a project's history.
     """
     day = Window.partitionBy("project_id", "usage_date")
@@ -104,9 +105,11 @@ def allocate_infra(rows: DataFrame, infra_total: DataFrame, key: list[str],
     day_rows = F.count(F.lit(1)).over(day)
     joined = rows.join(infra_total.select("project_id", "usage_date", "infra_exact"),
                        ["project_id", "usage_date"], "left")
-    share = F.when(day_dbu > 0, F.col(dbu_exact) / day_dbu).otherwise(F.lit(1) / day_rows)
-    return joined.withColumn(
-        "infra_alloc", F.coalesce(F.col("infra_exact") * share, F.lit(0)))
+    infra = F.col("infra_exact").cast("decimal(18,6)")
+    by_dbu = infra * F.col(dbu_exact).cast("decimal(18,8)") / day_dbu.cast("decimal(18,8)")
+    equally = infra / day_rows.cast("decimal(10,0)")
+    share = F.when(day_dbu > 0, by_dbu).otherwise(equally)
+    return joined.withColumn("infra_alloc", F.coalesce(share, F.lit(0).cast("decimal(18,6)")))
 
 
 def cluster_grain(valid_usage: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ path they are given.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from costscope.functions.columns import days_before, to_datetime, ts_since
 from costscope.sources.schemas import COST_ROWS_BY_CLUSTER, PROJECT_COSTS
@@ -115,7 +117,7 @@ def write_project_costs(costs: DataFrame, path: str) -> None:
     """Replace only the date partitions present in ``costs``, rows clustered by
     project within each partition so project filters skip row groups."""
     (costs.select([F.col(f.name).cast(f.dataType) for f in PROJECT_COSTS.fields])
-     .repartition("usage_date")
+     .hint("rebalance", "usage_date")
      .sortWithinPartitions("project_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(path))
@@ -124,7 +126,7 @@ def write_project_costs(costs: DataFrame, path: str) -> None:
 def write_cost_rows_by_cluster(rows: DataFrame, path: str) -> None:
     """Replace only the day partitions present in ``rows``."""
     (rows.select([F.col(f.name).cast(f.dataType) for f in COST_ROWS_BY_CLUSTER.fields])
-     .repartition("usage_date")
+     .hint("rebalance", "usage_date")
      .sortWithinPartitions("project_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(path))
@@ -133,11 +135,40 @@ def write_cost_rows_by_cluster(rows: DataFrame, path: str) -> None:
 def write_cluster_activity(activity: DataFrame, path: str) -> None:
     """Replace only the day partitions present in ``activity``."""
     (activity.select("usage_date", "cluster_id", "project_id", "workspace_id", "last_activity")
-     .repartition("usage_date")
+     .hint("rebalance", "usage_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(path))
 
 
+def append_batch(spark: SparkSession, rows: DataFrame, root: str, table: str, key: list[str]) -> DataFrame:
+    """Append rows whose key is not stored yet to ``root/table`` and return all
+    of this batch, read back from storage."""
+    staged = f"{root}/_batches/{uuid.uuid4().hex}/{table}"
+    rows.write.parquet(staged)
+    batch = spark.read.schema(rows.schema).parquet(staged)
+    path = f"{root}/{table}"
+    append_table(new_rows_only(read_or_empty(spark, path, batch.schema), batch, key), path)
+    return batch
+
+
+def previous_state(spark: SparkSession, path: str, as_of: str | dt.date, first: DataFrame) -> DataFrame:
+    """The last state written for a run date before ``as_of``; ``first`` if there is none."""
+    if not table_exists(spark, path):
+        return first
+    states = spark.read.schema(StructType([*first.schema.fields, StructField("run", StringType())])).parquet(path)
+    latest = states.where(F.col("run") < str(as_of)[:10]).agg(F.max("run")).first()[0]
+    return first if latest is None else states.where(F.col("run") == latest).drop("run")
+
+
+def write_state(spark: SparkSession, state: DataFrame, path: str, as_of: str | dt.date) -> DataFrame:
+    """Add the next state of a table beside the earlier ones and return it as
+    written. Nothing that a plan reads is overwritten, and a rerun for the same
+    date starts again from the state before it."""
+    target = f"{path}/run={str(as_of)[:10]}T{time.time_ns()}"
+    state.write.parquet(target)
+    return spark.read.schema(state.schema).parquet(target)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costscope.operators import access
+from costscope.operators.maintenance import append_batch, previous_state, write_state
 from costscope.plans.common import DEFAULT_AS_OF, cost_basis, cost_ctes, date_minus, sql_with, start_of
+from costscope.session import fresh_output_dir
 from costscope.sources.tables import Tables
 
 COST_VIEW = ["project_id", "usage_date", "region", "compute_type", "total_cost"]
@@ -99,15 +101,17 @@ FROM state s
 """, PERMISSION_STATE_SQL, ADMINS_SQL)
 
 
-def audit_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Audit rows recording each access request."""
-    return access.audit_events(Tables(spark, source_dir).access_requests)
+def audit_events(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record each access request in the audit log; returns the audit rows."""
+    root = output_dir or fresh_output_dir(spark, "audit")
+    return append_batch(spark, access.audit_events(Tables(spark, source_dir).access_requests), root, "audit_logs", ["audit_id"])
 
 
 def audited_read(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                 user: str | None = None) -> DataFrame:
-    """Audit rows logged for serving the visible cost rows to one user."""
-    return audited_read_with_rows(spark, source_dir, as_of, user)[1]
+                 user: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Serve the visible cost rows to one user and log them; returns the audit rows."""
+    audit = audited_read_with_rows(spark, source_dir, as_of, user)[1]
+    return append_batch(spark, audit, output_dir or fresh_output_dir(spark, "audit"), "audit_logs", ["audit_id"])
 
 
 def audited_read_with_rows(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -232,15 +236,20 @@ UNION ALL SELECT 'forecasts', CASE WHEN EXISTS (SELECT 1 FROM forecast_records)
 """, *cost_ctes())
 
 
-def security_alerts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Open security alerts for the suspicious user-hours of the last week."""
-    return access.security_alerts(suspicious_activity(spark, source_dir, as_of), start_of(as_of))
+def security_alerts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                    output_dir: str | None = None) -> DataFrame:
+    """Store open security alerts for the suspicious user-hours of the last week; returns them."""
+    alerts = access.security_alerts(suspicious_activity(spark, source_dir, as_of), start_of(as_of))
+    return append_batch(spark, alerts, output_dir or fresh_output_dir(spark, "security-alerts"), "security_alerts", ["alert_id"])
 
 
-def rotate_permissions(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Next permission table with grants of dormant users deactivated."""
+def rotate_permissions(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                       output_dir: str | None = None) -> DataFrame:
+    """Write the next permission table, with grants of dormant users deactivated, and return it."""
     t = Tables(spark, source_dir)
-    return access.rotate_permissions(t.user_permissions, t.audit_logs, as_of)
+    path = f"{output_dir or fresh_output_dir(spark, 'permissions')}/user_permissions"
+    stored = previous_state(spark, path, as_of, t.user_permissions)
+    return write_state(spark, access.rotate_permissions(stored, t.audit_logs, as_of), path, as_of)
 
 
 ROTATE_PERMISSIONS_SQL = f"""

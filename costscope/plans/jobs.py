@@ -243,16 +243,15 @@ def anomaly_detection_job(spark: SparkSession, source_dir: str, as_of: str = DEF
     Returns the records detected by this run, read back from storage.
     """
     root = output_dir or fresh_output_dir(spark, "anomaly-detection")
-    run_dir = f"{root}/runs/{uuid.uuid4().hex}"
     now = start_of(as_of)
-    found = anomalies.detect_anomalies(cost_basis(spark, source_dir).project_costs, as_of, now)
-    found.write.parquet(f"{run_dir}/detections")
-    detected = spark.read.parquet(f"{run_dir}/detections")
-    stored = Tables(spark, source_dir).anomaly_records
+    batch = f"{root}/detections/{uuid.uuid4().hex}"
+    anomalies.detect_anomalies(cost_basis(spark, source_dir).project_costs, as_of, now).write.parquet(batch)
+    detected = spark.read.parquet(batch)
+    stored = maintenance.previous_state(spark, f"{root}/anomalies", as_of, Tables(spark, source_dir).anomaly_records)
     nxt = maintenance.anomaly_retention(
         maintenance.append_new(stored, maintenance.fill_anomaly_defaults(detected, now), ["anomaly_id"]), as_of)
-    (nxt.select([F.col(f.name).cast(f.dataType) for f in ANOMALY_RECORDS.fields])
-     .write.partitionBy("usage_date").parquet(f"{run_dir}/anomalies"))
+    maintenance.write_state(spark, nxt.select([F.col(f.name).cast(f.dataType) for f in ANOMALY_RECORDS.fields]),
+                            f"{root}/anomalies", as_of)
     return detected
 
 
@@ -264,14 +263,13 @@ def cost_forecast_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
     Returns this run's forecast records, read back from storage.
     """
     root = output_dir or fresh_output_dir(spark, "cost-forecast")
-    run_dir = f"{root}/runs/{uuid.uuid4().hex}"
     now = start_of(as_of)
-    forecasting.forecast_costs(cost_basis(spark, source_dir).project_costs, as_of, now) \
-        .write.parquet(f"{run_dir}/batch")
-    batch = spark.read.schema(FORECAST_RECORDS).parquet(f"{run_dir}/batch")
-    stored = Tables(spark, source_dir).forecast_records
-    nxt = maintenance.replace_forecasts(stored, batch, as_of, keep_days=7)
-    nxt.write.parquet(f"{run_dir}/forecasts")
+    path = f"{root}/batches/{uuid.uuid4().hex}"
+    forecasting.forecast_costs(cost_basis(spark, source_dir).project_costs, as_of, now).write.parquet(path)
+    batch = spark.read.schema(FORECAST_RECORDS).parquet(path)
+    stored = maintenance.previous_state(spark, f"{root}/forecasts", as_of, Tables(spark, source_dir).forecast_records)
+    maintenance.write_state(spark, maintenance.replace_forecasts(stored, batch, as_of, keep_days=7),
+                            f"{root}/forecasts", as_of)
     return batch
 
 
@@ -288,18 +286,28 @@ def daily_health_check(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     alerts_path = f"{root}/pipeline_alerts"
     stored = maintenance.read_or_empty(spark, alerts_path, PIPELINE_ALERTS)
     maintenance.append_table(maintenance.new_rows_only(stored, alerts, ["alert_id"]), alerts_path)
-    recs_path = f"{root}/health_recommendations"
-    recs = recs.withColumn("created_at", F.lit(to_datetime(now)))
-    if maintenance.table_exists(spark, recs_path):
-        recs_key = ["created_at", "recommendation_type", "priority"]
-        recs = recs.join(spark.read.parquet(recs_path).select(*recs_key).distinct(), recs_key, "left_anti")
-    maintenance.append_table(recs, recs_path)
-    report = monitoring.health_report(spark, health, freshness, breaches, alerts,
-                                      spark.read.parquet(recs_path).filter(F.col("created_at") == F.lit(now))
-                                      .drop("created_at"), now)
-    reports_path = f"{root}/health_reports"
-    if maintenance.table_exists(spark, reports_path):
-        report = report.join(spark.read.parquet(reports_path).select("report_id"), "report_id", "left_anti")
-    maintenance.append_table(report, reports_path)
+    maintenance.append_batch(
+        spark, recs.withColumn("created_at", F.lit(to_datetime(now))).withColumn(
+            "recommendation_id", stable_id("created_at", "recommendation_type", F.coalesce("subject", F.lit("")), "priority")),
+        root, "health_recommendations", ["recommendation_id"])
+    store_report(spark, monitoring.health_report(spark, health, freshness, breaches, alerts, recs, now),
+                 monitoring.report_items(health, breaches, alerts, recs, now), root)
     return (spark.read.schema(PIPELINE_ALERTS).parquet(alerts_path)
             .filter(F.col("created_at") == F.lit(to_datetime(now))))
+
+
+def store_report(spark: SparkSession, report: DataFrame, items: DataFrame, root: str) -> None:
+    """Store a health report and its items. A rerun that finds the same adds
+    nothing; one that finds something else adds the next version of the report."""
+    path = f"{root}/health_reports"
+    found = [f.name for f in report.schema.fields]
+    report = maintenance.append_batch(
+        spark, report.withColumn("content", F.xxhash64(F.to_json(F.struct(*found)))), f"{root}/_reports", "built", ["report_id", "content"])
+    version = 1
+    if maintenance.table_exists(spark, path):
+        earlier = spark.read.parquet(path).join(report.select("report_id"), "report_id").orderBy(F.desc("version")).first()
+        if earlier and earlier.content == report.first().content:
+            return
+        version = earlier.version + 1 if earlier else 1
+    maintenance.append_table(items.withColumn("version", F.lit(version)), f"{root}/health_report_items")
+    maintenance.append_table(report.withColumn("version", F.lit(version)), path)

@@ -93,7 +93,12 @@ RECOMMENDATION_RECORDS = _struct(
     ("created_at", TS), ("implemented_at", TS),
 )
 
+SECURITY_ALERT_RECORDS = _struct(
+    ("alert_id", S), ("alert_type", S), ("alert_message", S), ("severity", S), ("created_at", TS), ("status", S),
+)
+
 INPUT_SCHEMAS = {
+    "security_alert_records": SECURITY_ALERT_RECORDS,
     "billing_usage": BILLING_USAGE,
     "workspace_config": WORKSPACE_CONFIG,
     "infra_cost_lines": INFRA_COST_LINES,

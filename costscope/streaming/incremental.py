@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from costscope.operators.costs import CostBasis
 from costscope.operators.maintenance import write_project_costs
@@ -28,6 +29,8 @@ from costscope.sources.schemas import BILLING_USAGE, PROJECT_COSTS
 
 USAGE_COLUMNS = [f.name for f in BILLING_USAGE.fields]
 
+LANDED = StructType([*BILLING_USAGE.fields, StructField("batch_id", LongType())])
+
 
 def single_file_pattern(path: str) -> str:
     """A glob matching exactly one file, for a stream over a single landed file
@@ -64,7 +67,8 @@ class IncrementalProjectCosts:
         rows.write.mode("append").partitionBy("usage_date").parquet(self.landing)
         # The touched dates of one batch are bounded by the calendar span of
         # its records, so they are collected as literals for partition pruning.
-        touched = [r.usage_date for r in rows.select("usage_date").distinct().collect()]
+        landed_now = self.spark.read.schema(LANDED).parquet(self.landing).filter(F.col("batch_id") == batch_id)
+        touched = [r.usage_date for r in landed_now.select("usage_date").distinct().collect()]
         if not touched:
             return
         on_touched = F.col("usage_date").isin(touched)
@@ -72,11 +76,15 @@ class IncrementalProjectCosts:
         basis = CostBasis(landed, self.config, self.infra_lines.filter(on_touched))
         write_project_costs(basis.project_costs, self.costs)
 
-    def run(self, usage_path: str, max_files_per_trigger: int = 1) -> None:
-        """Consume every file available under ``usage_path`` and stop."""
-        stream = (self.spark.readStream.schema(BILLING_USAGE)
-                  .option("maxFilesPerTrigger", max_files_per_trigger)
-                  .parquet(usage_path))
+    def run(self, usage_path: str, max_files_per_trigger: int | None = None) -> None:
+        """Consume every file available under ``usage_path`` and stop.
+
+        By default one batch takes them all, so each touched date is rebuilt once.
+        """
+        reader = self.spark.readStream.schema(BILLING_USAGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(usage_path)
         query = (stream.writeStream.foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())

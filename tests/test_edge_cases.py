@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costscope.operators import access, anomalies, monitoring, pricing, recommendations
-from costscope.operators.costs import CostBasis
+from costscope.operators.costs import CostBasis, allocate_infra
 from costscope.sources.schemas import (
     AUDIT_LOGS,
     BILLING_USAGE,
@@ -265,3 +265,13 @@ def test_apply_retention_rules(spark):
     assert apply_retention(audit, "audit_logs", "2026-01-01").count() == 2
     with pytest.raises(ValueError):
         apply_retention(audit, "everything", "2026-01-01")
+
+
+def test_allocation_loses_no_money(spark):
+    rows = spark.createDataFrame([("p", i) for i in range(3)], "project_id string, row int").selectExpr(
+        "project_id", "date'2026-01-01' as usage_date", "row", "cast(10 as decimal(24,8)) as dbu_exact")
+    total = spark.sql("select 'p' as project_id, date'2026-01-01' as usage_date, cast(1000000 as decimal(28,6)) as infra_exact")
+    for dbu in ("dbu_exact", "cast(0 as decimal(24,8))"):
+        split = allocate_infra(rows.withColumn("dbu_exact", F.expr(dbu)), total, ["row"])
+        shared = split.selectExpr("sum(cast(infra_alloc as decimal(18,2)))").first()[0]
+        assert abs(shared - 1000000) <= Decimal("0.03")

@@ -117,3 +117,15 @@ def test_backtest_metrics_match_numpy(spark, sf_small):
         nz = y != 0
         want_mape = np.mean(np.abs(err[nz] / y[nz])) * 100 if nz.any() else None
         assert (r.mape is None and want_mape is None) or abs(r.mape - want_mape) < 1e-9
+
+
+@pytest.mark.parametrize("days", [14, 30, 60])
+def test_seasonal_trend_bounds_hold_their_share(days):
+    # made-up series around a constant mean
+    rng = np.random.default_rng(days)
+    held = []
+    for _ in range(300):
+        series = 100 + rng.normal(0, 10, days + 7)
+        _, low, high = fm.seasonal_trend(np.arange(days), series[:days], np.arange(days, days + 7))
+        held.append(((low <= series[days:]) & (series[days:] <= high)).mean())
+    assert 0.90 <= np.mean(held) <= 0.98

@@ -66,6 +66,24 @@ def test_health_check_alerts_once(spark, sf_small):
     assert first == monitoring.health_alerts(spark, sf_small).count()
     assert jobs.daily_health_check(spark, sf_small, output_dir=out).count() == first
     assert spark.read.parquet(f"{out}/health_reports").count() == 1
+    items = spark.read.parquet(f"{out}/health_report_items")
+    assert items.where("item = 'alert'").count() == first
+
+
+def test_stored_anomalies_live_on_between_runs(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="anomalies-", dir="/tmp")
+
+    def latest() -> set[str]:
+        states = spark.read.parquet(f"{out}/anomalies")
+        newest = states.agg(F.max("run")).first()[0]
+        return {r.anomaly_id for r in states.where(F.col("run") == newest).collect()}
+
+    first = {r.anomaly_id for r in jobs.anomaly_detection_job(spark, sf_small, "2025-12-30", out).collect()}
+    second = {r.anomaly_id for r in jobs.anomaly_detection_job(spark, sf_small, "2026-01-01", out).collect()}
+    after = latest()
+    assert first | second <= after
+    jobs.anomaly_detection_job(spark, sf_small, "2026-01-01", out)
+    assert latest() == after
 
 
 def test_run_log_records_failures_and_skips(spark):
