@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from costscope.llm.decontamination import words_of
 
 POSITIVES = 4_000      # most confirmed toxic documents that a model is trained on
-UNLABELLED = 12_000    # most unlabelled documents
+UNLABELLED = 8_000     # most unlabelled documents
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6, 7, 8)   # bytes
 STEPS = 400
@@ -54,7 +54,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
         return weights, bias
     documents = toxic + unlabelled
     features = np.concatenate(documents)
-    rows = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
+    rows = np.repeat(np.arange(len(documents), dtype=np.int32), [len(document) for document in documents])
     in_toxic = np.bincount(features[rows < len(toxic)], minlength=FEATURES)
     in_rest = np.bincount(features[rows >= len(toxic)], minlength=FEATURES)
     expected = in_rest * (len(toxic) / len(unlabelled))
