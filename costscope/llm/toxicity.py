@@ -42,6 +42,14 @@ def _features(text: str | None, known: dict[bytes, list[int]]) -> np.ndarray:
     return np.array(out, np.int32)
 
 
+def _counts(documents: list[np.ndarray]) -> np.ndarray:
+    """How often each feature occurs, added up over a few documents at a time."""
+    counts = np.zeros(FEATURES, np.int64)
+    for i in range(0, len(documents), 256):
+        counts += np.bincount(np.concatenate(documents[i:i + 256]), minlength=FEATURES)
+    return counts
+
+
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, float]:
     """Weights per feature and the bias, by full-batch Adam on the corrected risk.
 
@@ -52,18 +60,15 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     bias = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return weights, bias
-    documents = toxic + unlabelled
-    features = np.concatenate(documents)
-    rows = np.repeat(np.arange(len(documents), dtype=np.int32), [len(document) for document in documents])
-    in_toxic = np.bincount(features[rows < len(toxic)], minlength=FEATURES)
-    in_rest = np.bincount(features[rows >= len(toxic)], minlength=FEATURES)
+    in_toxic, in_rest = _counts(toxic), _counts(unlabelled)
     expected = in_rest * (len(toxic) / len(unlabelled))
     informative = (in_toxic >= max(5, len(toxic) / 100)) & (in_toxic - expected > 3 * np.sqrt(expected + 1))
     chosen = np.flatnonzero(informative)
     if not len(chosen):
         return weights, bias
-    used = informative[features]
-    rows, columns = rows[used], np.searchsorted(chosen, features[used])
+    documents = [features[informative[features]] for features in toxic + unlabelled]
+    rows = np.repeat(np.arange(len(documents)), [len(features) for features in documents])
+    columns = np.searchsorted(chosen, np.concatenate(documents))
 
     parameters = np.r_[np.zeros(len(chosen)), bias]
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
