@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from costscope.llm.decontamination import words_of
 
 POSITIVES = 4_000      # most confirmed toxic documents that a model is trained on
-UNLABELLED = 8_000     # most unlabelled documents
+UNLABELLED = 12_000    # most unlabelled documents
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6, 7, 8)   # bytes
 STEPS = 400
@@ -62,7 +62,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
         return weights, bias
     in_toxic, in_rest = _counts(toxic), _counts(unlabelled)
     expected = in_rest * (len(toxic) / len(unlabelled))
-    informative = (in_toxic >= max(5, len(toxic) / 100)) & (in_toxic - expected > 3 * np.sqrt(expected + 1))
+    informative = (in_toxic >= max(5, len(toxic) / 100)) & (in_toxic - expected > 4 * np.sqrt(expected + 1))
     chosen = np.flatnonzero(informative)
     if not len(chosen):
         return weights, bias
