@@ -18,13 +18,14 @@ pre-aggregated row per task, not its raw rows.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.functions.columns import cents
+from costscope.functions.columns import PROJECT_TAG, cents, tag
 from costscope.operators.pricing import priced_active_usage, usage_is_valid, validate_infra
 from costscope.sources.infra import aggregate_infra_export
 from costscope.sources.schemas import COST_ROWS_BY_CLUSTER, PROJECT_COSTS
@@ -72,44 +73,39 @@ def combine_project_costs(usage_agg: DataFrame, infra_agg: DataFrame, infra_mode
     )
 
 
-def _allocate_combined(usage_agg: DataFrame, infra_agg: DataFrame) -> DataFrame:
-    totals = infra_agg.select("project_id", "usage_date", F.col("infra_cost").alias("infra_exact"))
-    rows = allocate_infra(usage_agg, totals, COST_KEY, dbu_exact="dbu_cost")
-    with_usage = rows.select(*COST_KEY, "environment", "team", "dbu_cost", "active_clusters",
-                             cents("infra_alloc").alias("infra_cost"))
-    infra_only = (infra_agg.join(usage_agg.select("project_id", "usage_date").distinct(),
-                                 ["project_id", "usage_date"], "left_anti")
-                  .select("project_id", "usage_date",
-                          F.lit(None).cast("string").alias("region"),
-                          F.lit(None).cast("string").alias("compute_type"),
-                          "environment", F.lit(None).cast("string").alias("team"),
-                          F.lit(0).cast("decimal(18,2)").alias("dbu_cost"),
-                          F.lit(0).cast("long").alias("active_clusters"),
-                          F.col("infra_cost").cast("decimal(18,2)").alias("infra_cost")))
-    out = with_usage.unionByName(infra_only)
-    return out.withColumn("total_cost", (F.col("dbu_cost") + F.col("infra_cost")).cast("decimal(18,2)"))
-
-
-def allocate_infra(rows: DataFrame, infra_total: DataFrame, key: list[str],
-                   dbu_exact: str = "dbu_exact") -> DataFrame:
+def _allocate_combined(usage_agg: DataFrame, infra_agg: DataFrame, dbu_exact: str = "dbu_cost") -> DataFrame:
+    totals = infra_agg.select("project_id", "usage_date", F.col("infra_cost").alias("infra_exact"),
+                              F.col("environment").alias("infra_environment"))
+    rows = allocate_infra(usage_agg, totals, dbu_exact, infra_only=True)
+    return rows.select(
+        *COST_KEY, F.coalesce("environment", "infra_environment").alias("environment"), "team",
+        F.coalesce("dbu_cost", F.lit(0)).cast("decimal(18,2)").alias("dbu_cost"),
+        F.coalesce("active_clusters", F.lit(0)).cast("long").alias("active_clusters"),
+        cents("infra_alloc").alias("infra_cost"),
+    ).withColumn("total_cost", (F.col("dbu_cost") + F.col("infra_cost")).cast("decimal(18,2)"))
+
+
+def allocate_infra(rows: DataFrame, infra_total: DataFrame, dbu_exact: str = "dbu_exact",
+                   infra_only: bool = False) -> DataFrame:
     """Split each project-day infra total over that day's rows by DBU share.
 
-    ``rows`` carries ``project_id``, ``usage_date``, the columns of ``key`` and
-    an exact DBU cost. The total is multiplied before it is divided, and all
-    steps are decimal with at least six places, so no money is lost; a day
-    whose DBU cost sums to zero splits equally. The window is per project and day, so its size is
-    bounded by the rows of one day, never by a project's history.
+    ``rows`` carries ``project_id``, ``usage_date`` and an exact DBU cost. The
+    total is multiplied before it is divided, and all steps are decimal with at
+    least six places, so no money is lost; a day whose DBU cost sums to zero
+    splits equally. With ``infra_only``, days without usage keep one row that
+    holds their whole total. Day totals come from a grouped sum, so no task
+    holds all rows of one day.
     """
-    day = Window.partitionBy("project_id", "usage_date")
-    day_dbu = F.sum(dbu_exact).over(day)
-    day_rows = F.count(F.lit(1)).over(day)
-    joined = rows.join(infra_total.select("project_id", "usage_date", "infra_exact"),
-                       ["project_id", "usage_date"], "left")
+    day = ["project_id", "usage_date"]
+    usage_days = rows.groupBy(*day).agg(F.sum(dbu_exact).alias("__dbu"), F.count(F.lit(1)).alias("__rows"))
+    days = infra_total.join(usage_days, day, "left")
     infra = F.col("infra_exact").cast("decimal(18,6)")
-    by_dbu = infra * F.col(dbu_exact).cast("decimal(18,8)") / day_dbu.cast("decimal(18,8)")
-    equally = infra / day_rows.cast("decimal(10,0)")
-    share = F.when(day_dbu > 0, by_dbu).otherwise(equally)
-    return joined.withColumn("infra_alloc", F.coalesce(share, F.lit(0).cast("decimal(18,6)")))
+    by_dbu = infra * F.col(dbu_exact).cast("decimal(18,8)") / F.col("__dbu").cast("decimal(18,8)")
+    equally = infra / F.col("__rows").cast("decimal(10,0)")
+    share = F.when(F.col("__rows").isNull(), infra).when(F.col("__dbu") > 0, by_dbu).otherwise(equally)
+    return (rows.join(days, day, "full" if infra_only else "left")
+            .withColumn("infra_alloc", F.coalesce(share, F.lit(0).cast("decimal(18,6)")))
+            .drop("__dbu", "__rows"))
 
 
 def cluster_grain(valid_usage: DataFrame) -> DataFrame:
@@ -129,28 +125,40 @@ def daily_infra(valid_infra: DataFrame) -> DataFrame:
                  F.min("environment").alias("environment")))
 
 
-def cost_rows_by_cluster(cluster_usage: DataFrame, infra_daily: DataFrame) -> DataFrame:
-    """Cluster-grain usage carrying the values of its cost row.
+def cost_rows_by_cluster(valid_usage: DataFrame, infra_daily: DataFrame) -> DataFrame:
+    """Cost rows and the clusters behind them, in one table.
 
-    Each row holds its cost row's rounded ``row_dbu``, ``row_infra`` and
-    ``row_total``, and ``row_first`` marks one row per cost row. A report
-    sums money over the marked rows (exactly the cost-row sums) and counts
-    distinct clusters over all rows, in one aggregate and one scan. The
-    window is per cost row, so its size is the clusters of one project,
-    day, region and compute type.
+    Rows with ``is_cost_row`` hold the rounded ``row_dbu``, ``row_infra`` and
+    ``row_total`` of one project, day, region and compute type; the other rows
+    name one cluster each. A report sums money over the first kind and counts
+    distinct clusters over the second, in one aggregate and one scan. Every
+    usage record counts towards both kinds, and partial sums precede the
+    shuffle, so a hot project-day is never one task's window.
     """
-    w = Window.partitionBy(*COST_KEY)
-    rows = (cluster_usage
-            .withColumn("row_dbu", cents(F.sum("dbu_exact").over(w)))
-            .withColumn("row_first", F.row_number().over(
-                w.orderBy(F.col("workspace_id").asc_nulls_first(), F.col("cluster_id").asc_nulls_first())) == 1))
+    both = valid_usage.withColumn("is_cost_row", F.explode(F.array(F.lit(True), F.lit(False))))
+    cluster = F.when(~F.col("is_cost_row"), F.col("cluster_id")).alias("cluster_id")
+    rows = (both.groupBy(*COST_KEY, "is_cost_row", cluster)
+            .agg(cents(F.sum("dbu_cost")).alias("row_dbu"),
+                 F.min("environment").alias("environment"),
+                 F.min("team").alias("team")))
     infra = infra_daily.select("project_id", "usage_date", cents("infra_exact").alias("row_infra"))
-    joined = rows.join(infra, ["project_id", "usage_date"], "left")
     row_infra = F.coalesce(F.col("row_infra"), F.lit(0).cast("decimal(18,2)"))
-    return (joined.withColumn("row_infra", row_infra)
+    return (rows.join(infra, ["project_id", "usage_date"], "left")
+            .withColumn("row_infra", row_infra)
             .withColumn("row_total", (F.col("row_dbu") + row_infra).cast("decimal(18,2)")))
 
 
+def costs_from_cluster_rows(rows: DataFrame) -> DataFrame:
+    """The project cost table, derived from ``cost_rows_by_cluster``."""
+    def of_cost_row(c: str) -> F.Column:
+        return F.max(F.when(F.col("is_cost_row"), F.col(c)))
+
+    return (rows.groupBy(*COST_KEY)
+            .agg(of_cost_row("environment").alias("environment"), of_cost_row("team").alias("team"),
+                 of_cost_row("row_dbu").alias("dbu_cost"), F.countDistinct("cluster_id").alias("active_clusters"),
+                 of_cost_row("row_infra").alias("infra_cost"), of_cost_row("row_total").alias("total_cost")))
+
+
 @dataclass
 class StoredCosts:
     """The cost tables a cost run has written, read back as a report basis.
@@ -225,27 +233,40 @@ class CostBasis:
             "project_id", "usage_date", cents("infra_exact").alias("infra_cost"))
         return combine_project_costs(self.usage_costs.drop("dbu_exact"), infra)
 
+    @cached_property
+    def usage_projects(self) -> DataFrame:
+        """A ``project_id`` per valid usage record. Copies of redelivered records
+        stay, as it only serves to find out which projects have cost rows."""
+        usage = priced_active_usage(self.usage, self.config, self.as_of, self.days, once=False)
+        return usage.filter(usage_is_valid()).select("project_id")
+
+    def filtered(self, keep: Callable[[DataFrame], DataFrame]) -> CostBasis:
+        """The same basis over the usage and infra lines that ``keep`` retains.
+
+        ``keep`` sees ``project_id`` and ``usage_date``. Cost rows never mix
+        projects or days, so a filter on these two gives the same rows here,
+        before deduplication and pricing, as on the finished cost table.
+        """
+        def source(rows: DataFrame) -> DataFrame:
+            return keep(rows.withColumn("project_id", tag("tags", PROJECT_TAG))).select(*rows.columns)
+
+        return replace(self, usage=source(self.usage), infra_lines=source(self.infra_lines))
+
+    def store_clusters(self, path: str) -> CostBasis:
+        """Write the cluster-grain usage to ``path`` and go on from there, for
+        tables that need it twice."""
+        self.cluster_usage.write.parquet(path)
+        self.cluster_usage = self.usage.sparkSession.read.schema(self.cluster_usage.schema).parquet(path)
+        return self
+
     @cached_property
     def allocated_costs(self) -> DataFrame:
-        rows = allocate_infra(self.usage_costs, self.infra_daily, COST_KEY)
-        with_usage = rows.select(
-            *COST_KEY, "dbu_cost", "active_clusters",
-            cents("infra_alloc").alias("infra_cost"))
-        infra_only = (self.infra_daily
-                      .join(self.usage_costs.select("project_id", "usage_date").distinct(),
-                            ["project_id", "usage_date"], "left_anti")
-                      .select("project_id", "usage_date",
-                              F.lit(None).cast("string").alias("region"),
-                              F.lit(None).cast("string").alias("compute_type"),
-                              F.lit(0).cast("decimal(18,2)").alias("dbu_cost"),
-                              F.lit(0).cast("long").alias("active_clusters"),
-                              cents("infra_exact").alias("infra_cost")))
-        out = with_usage.unionByName(infra_only)
-        return out.withColumn("total_cost", (F.col("dbu_cost") + F.col("infra_cost")).cast("decimal(18,2)"))
+        infra = self.infra_daily.withColumnRenamed("infra_exact", "infra_cost")
+        return _allocate_combined(self.usage_costs, infra, "dbu_exact").drop("environment", "team")
 
     @cached_property
     def cluster_costs(self) -> DataFrame:
-        rows = allocate_infra(self.cluster_usage, self.infra_daily, CLUSTER_KEY)
+        rows = allocate_infra(self.cluster_usage, self.infra_daily.drop("environment"))
         out = rows.select(
             *CLUSTER_KEY,
             F.col("usage_quantity").cast("decimal(24,6)").alias("usage_quantity"),
@@ -257,4 +278,4 @@ class CostBasis:
 
     @cached_property
     def cost_rows_by_cluster(self) -> DataFrame:
-        return cost_rows_by_cluster(self.cluster_usage, self.infra_daily)
+        return cost_rows_by_cluster(self.valid_usage, self.infra_daily)

@@ -108,12 +108,15 @@ def price_usage(extracted: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.date | None = None,
-                        days: int = 7) -> DataFrame:
+                        days: int = 7, once: bool = True) -> DataFrame:
     """Extraction and pricing in one join: the active current config gives
-    both the workspace filter and the rates."""
+    both the workspace filter and the rates. Without ``once``, redelivered
+    copies stay, which saves a shuffle where only existence matters."""
     if as_of is not None:
         usage = usage.filter(since("usage_date", as_of, days))
-    rows = once_per_record(tagged_usage(usage).filter(F.col("project_id").isNotNull()).drop("last_activity_time"))
+    rows = tagged_usage(usage).filter(F.col("project_id").isNotNull()).drop("last_activity_time")
+    if once:
+        rows = once_per_record(rows)
     rates = active_workspaces(config).select(
         "workspace_id", "region", "dbu_rate_all_purpose", "dbu_rate_jobs", "dbu_rate_sql_warehouse")
     priced = (rows.join(rates, "workspace_id", "inner")

@@ -35,15 +35,17 @@ SELECT DISTINCT user_id FROM user_permissions WHERE is_active AND permission_lev
 """)
 
 
-def _costs_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cost_basis(spark, source_dir).project_costs.select(*COST_VIEW)
+def _costs_view(spark: SparkSession, source_dir: str, perms: DataFrame, user: str | DataFrame) -> DataFrame:
+    """Cost rows built from only the usage and infra lines that the user may see."""
+    basis = cost_basis(spark, source_dir).filtered(lambda rows: access.visible_rows(rows, perms, user))
+    return basis.project_costs.select(*COST_VIEW)
 
 
 def visible_rows(spark: SparkSession, source_dir: str, user: str | None = None) -> DataFrame:
     """Cost rows one user may see; by default the user with the most grants."""
     perms = Tables(spark, source_dir).user_permissions
     who = user if user is not None else access.busiest_grantee(perms)
-    return access.visible_rows(_costs_view(spark, source_dir), perms, who)
+    return _costs_view(spark, source_dir, perms, who)
 
 
 VISIBLE_ROWS_SQL = sql_with("""
@@ -119,7 +121,7 @@ def audited_read_with_rows(spark: SparkSession, source_dir: str, as_of: str = DE
     """The visible cost rows and their audit rows."""
     perms = Tables(spark, source_dir).user_permissions
     who = user if user is not None else access.busiest_grantee(perms)
-    return access.audited_read(_costs_view(spark, source_dir), perms, who, start_of(as_of), COST_KEY)
+    return access.audited_read(_costs_view(spark, source_dir, perms, who), perms, who, start_of(as_of), COST_KEY)
 
 
 def access_logs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -199,7 +201,7 @@ FROM user_permissions ORDER BY granted_at DESC NULLS LAST
 def orphaned_permissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active grants on projects without cost rows."""
     return access.orphaned_permissions(Tables(spark, source_dir).user_permissions,
-                                       cost_basis(spark, source_dir).project_costs)
+                                       cost_basis(spark, source_dir).usage_projects)
 
 
 ORPHANED_PERMISSIONS_SQL = sql_with("""
@@ -224,7 +226,7 @@ HAVING count(DISTINCT project_id) > 10 OR count(*) FILTER (WHERE permission_leve
 def policy_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each protected table currently returns rows."""
     t = Tables(spark, source_dir)
-    return access.policy_status({"project_costs": cost_basis(spark, source_dir).project_costs,
+    return access.policy_status({"project_costs": cost_basis(spark, source_dir).usage_projects,
                                  "anomalies": t.anomaly_records, "forecasts": t.forecast_records})
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costscope.operators import pricing, recommendations
+from costscope.operators.costs import CostBasis
 from costscope.operators.costs import aggregate_infra_costs as _aggregate_infra_costs
 from costscope.operators.costs import aggregate_usage_costs as _aggregate_usage_costs
 from costscope.plans.common import (
@@ -22,6 +23,7 @@ from costscope.plans.common import (
     sql_with,
     start_of,
 )
+from costscope.session import fresh_output_dir
 from costscope.sources import infra
 from costscope.sources.tables import Tables
 
@@ -211,14 +213,18 @@ def project_costs(spark: SparkSession, source_dir: str) -> DataFrame:
 PROJECT_COSTS_SQL = sql_with("SELECT * FROM project_costs", *cost_ctes())
 
 
+def _stored_clusters(spark: SparkSession, source_dir: str) -> CostBasis:
+    return cost_basis(spark, source_dir).store_clusters(fresh_output_dir(spark, "cluster-usage"))
+
+
 def allocated_project_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Project costs with each day's infra split by DBU share, infra-only days kept."""
-    return cost_basis(spark, source_dir).allocated_costs
+    return _stored_clusters(spark, source_dir).allocated_costs
 
 
 def cluster_daily_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost rows at cluster grain with infra allocated by DBU share."""
-    return cost_basis(spark, source_dir).cluster_costs
+    return _stored_clusters(spark, source_dir).cluster_costs
 
 
 def idle_cluster_recommendations(spark: SparkSession, source_dir: str,

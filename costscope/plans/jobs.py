@@ -24,11 +24,12 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from costscope.functions.columns import days_before, stable_id, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
 from costscope.operators.costs import (
+    StoredCosts,
     aggregate_infra_costs,
     aggregate_usage_costs,
-    cluster_grain,
     combine_project_costs,
     cost_rows_by_cluster,
+    costs_from_cluster_rows,
     daily_infra,
 )
 from costscope.plans import monitoring as monitoring_plans
@@ -150,8 +151,9 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     run_date = str(as_of)[:10]
     if backfill and not maintenance.table_exists(spark, run.costs):
         history = cost_basis(spark, source_dir)
-        maintenance.write_project_costs(history.project_costs, run.costs)
         maintenance.write_cost_rows_by_cluster(history.cost_rows_by_cluster, run.cost_rows_by_cluster)
+        written = StoredCosts(spark, run.root).cost_rows_by_cluster
+        maintenance.write_project_costs(costs_from_cluster_rows(written), run.costs)
     if backfill and not maintenance.table_exists(spark, run.cluster_activity):
         maintenance.write_cluster_activity(recommendations.cluster_activity(t.billing_usage), run.cluster_activity)
 
@@ -191,8 +193,7 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
         infra_agg = aggregate_infra_costs(spark.read.parquet(valid_infra))
         rows = counted_write(combine_project_costs(usage_agg, infra_agg),
                              lambda df: maintenance.write_project_costs(df, run.costs))
-        cluster_rows = cost_rows_by_cluster(cluster_grain(spark.read.parquet(valid_usage)),
-                                            daily_infra(spark.read.parquet(valid_infra)))
+        cluster_rows = cost_rows_by_cluster(spark.read.parquet(valid_usage), daily_infra(spark.read.parquet(valid_infra)))
         maintenance.write_cost_rows_by_cluster(cluster_rows, run.cost_rows_by_cluster)
         return rows
 

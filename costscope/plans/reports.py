@@ -27,6 +27,13 @@ def _costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return cost_basis(spark, source_dir).project_costs
 
 
+def _costs_of(spark: SparkSession, source_dir: str, anomalies: DataFrame) -> DataFrame:
+    """Cost rows without infra for the projects and days of ``anomalies`` only."""
+    day = ["project_id", "usage_date"]
+    days = anomalies.select(*day).distinct()
+    return cost_basis(spark, source_dir).filtered(lambda rows: rows.join(days, day, "left_semi")).usage_costs
+
+
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.current_forecasts(Tables(spark, source_dir).forecast_records)
 
@@ -50,8 +57,8 @@ LEFT JOIN (SELECT project_id, usage_date, region, count(DISTINCT cluster_id) AS
 
 def open_anomalies(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open anomalies of the last 30 days with region and compute type of their cost rows."""
-    return reports.open_anomalies(Tables(spark, source_dir).anomaly_records,
-                                  _costs(spark, source_dir), as_of)
+    anomalies = Tables(spark, source_dir).anomaly_records
+    return reports.open_anomalies(anomalies, _costs_of(spark, source_dir, reports.recent_open(anomalies, as_of)), as_of)
 
 
 OPEN_ANOMALIES_SQL = sql_with(f"""
@@ -121,8 +128,8 @@ ORDER BY c.total_cost DESC
 
 def anomaly_details(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Last-30-day anomalies with cost context, deviation and severity score."""
-    return reports.anomaly_details(Tables(spark, source_dir).anomaly_records,
-                                   _costs(spark, source_dir), as_of)
+    anomalies = Tables(spark, source_dir).anomaly_records
+    return reports.anomaly_details(anomalies, _costs_of(spark, source_dir, reports.recently_detected(anomalies, as_of)), as_of)
 
 
 ANOMALY_DETAILS_SQL = sql_with(f"""

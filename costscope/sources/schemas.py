@@ -120,11 +120,11 @@ PROJECT_COSTS = _struct(
     ("infra_cost", MONEY), ("total_cost", MONEY),
 )
 
-# Cluster-grain usage carrying its cost row's rounded money; one marked row per
-# cost row (see CostBasis.cost_rows_by_cluster).
+# Cost rows (is_cost_row) with their rounded money, and one row per cluster
+# behind each of them.
 COST_ROWS_BY_CLUSTER = _struct(
-    ("project_id", S), ("usage_date", D), ("workspace_id", S), ("region", S), ("compute_type", S),
-    ("cluster_id", S), ("row_first", B), ("row_dbu", MONEY), ("row_infra", MONEY), ("row_total", MONEY),
+    ("project_id", S), ("usage_date", D), ("region", S), ("compute_type", S), ("environment", S), ("team", S),
+    ("cluster_id", S), ("is_cost_row", B), ("row_dbu", MONEY), ("row_infra", MONEY), ("row_total", MONEY),
 )
 
 RECOMMENDATIONS = _struct(

@@ -272,6 +272,6 @@ def test_allocation_loses_no_money(spark):
         "project_id", "date'2026-01-01' as usage_date", "row", "cast(10 as decimal(24,8)) as dbu_exact")
     total = spark.sql("select 'p' as project_id, date'2026-01-01' as usage_date, cast(1000000 as decimal(28,6)) as infra_exact")
     for dbu in ("dbu_exact", "cast(0 as decimal(24,8))"):
-        split = allocate_infra(rows.withColumn("dbu_exact", F.expr(dbu)), total, ["row"])
+        split = allocate_infra(rows.withColumn("dbu_exact", F.expr(dbu)), total)
         shared = split.selectExpr("sum(cast(infra_alloc as decimal(18,2)))").first()[0]
         assert abs(shared - 1000000) <= Decimal("0.03")
