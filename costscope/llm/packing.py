@@ -9,8 +9,8 @@ are nearly equal, little text has to be cut to level them exactly.
 
 from __future__ import annotations
 
-import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
@@ -31,10 +31,20 @@ PIECES_SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint,
 Piece = tuple[int, int, int, np.ndarray]   # doc_id, start, tokens of the whole document, ids
 
 
-def byte_bpe(rank_lines: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE from the lines of a rank file; special tokens are ordinary text."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def byte_bpe(definition: bytes) -> tiktoken.Encoding:
+    """Byte-level BPE from a tokenizer's JSON definition.
+
+    A special token that is written out in a text gets its own id there. The
+    vocabulary spells bytes without a visible character as characters from
+    U+0100 on, and its ids are in the order of the merges.
+    """
+    model = json.loads(definition)
+    special = {token["content"]: token["id"] for token in model["added_tokens"]}
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - set(visible)))}
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def differencing(sizes: list[int], ways: int) -> list[list[int]]:
@@ -97,7 +107,7 @@ def pack(pieces: list[Piece], capacity: int) -> tuple[list[list[Piece]], list[Pi
     return full, rest
 
 
-def pack_documents(docs: DataFrame, rank_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of documents with their place in a sequence of at most ``capacity`` tokens.
 
     Every document is its text's tokens and then id 1; null and empty texts are
@@ -106,15 +116,15 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, capacity: int
     join without gaps. Only the last sequence of each task can be shorter than
     the capacity. Repeated rows are packed like any others.
 
-    ``rank_file`` (default: byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR)
+    ``tokenizer_file`` (default: byte_bpe_50k.json in the folder TOKENIZER_DIR)
     is read here and sent to the tasks; its size does not depend on the data.
     """
-    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, "rb") as file:
-        rank_lines = file.read()
+        definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(rank_lines)
+        encoding = byte_bpe(definition)
         sequence = TaskContext.get().partitionId() << 33
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:
@@ -135,7 +145,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, capacity: int
         full: list[list[Piece]] = []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), np.uint32(END))
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(END))
                 even = len(ids) - len(ids) % capacity
                 full += [[(doc_id, at, len(ids), ids[at:at + capacity])] for at in range(0, even, capacity)]
                 if even < len(ids):

@@ -94,7 +94,7 @@ def segments(text: str) -> list[str]:
     return [*parts, text[start:]]
 
 
-def count_after_edits(edited: DataFrame, rank_file: str | None = None) -> DataFrame:
+def count_after_edits(edited: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_edits, n_tokens_after, n_reencoded) for documents
     with columns doc_id, text and edits array<struct<start, end, text>>.
 
@@ -102,13 +102,13 @@ def count_after_edits(edited: DataFrame, rank_file: str | None = None) -> DataFr
     overlap. ``n_reencoded`` counts the characters that had to be encoded again.
     Null texts are empty, and null edits are none. All rows are returned.
     """
-    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, "rb") as file:
-        rank_lines = file.read()
+        definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(rank_lines)
-        count = lambda text: len(encoding.encode_to_numpy(text, disallowed_special=())) if text else 0
+        encoding = byte_bpe(definition)
+        count = lambda text: len(encoding.encode_to_numpy(text, allowed_special="all")) if text else 0
         for batch in batches:
             rows = []
             for text, edits in zip(batch.column(1), batch.column(2)):

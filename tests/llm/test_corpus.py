@@ -38,7 +38,8 @@ def _texts() -> dict[int, str | None]:
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(800)] + ["Été", "ß", "A1", "x.y"]
     passage = " ".join(rng.choices(vocabulary, k=130))
-    texts: dict[int, str | None] = {0: None, 1: "", 2: "  \n\t", 3: "a b", 4: "A  b", 5: "x" * 30_000}
+    texts: dict[int, str | None] = {0: None, 1: "", 2: "  \n\t", 3: "a b", 4: "A  b", 5: "x" * 30_000,
+                                    62: "one <|endoftext|> two<|endoftext|>"}
     base = rng.choices(vocabulary, k=150)
     for i in range(6, 60):
         words = rng.choices(vocabulary, k=rng.randint(1, 200))
@@ -169,6 +170,17 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_tokens_equal_the_tokenizers_own():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        definition = file.read()
+    tokenizer, encoding = Tokenizer.from_str(definition.decode()), packing.byte_bpe(definition)
+    rng = random.Random(6)
+    for _ in range(300):
+        parts = [chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x110000)])) for _ in range(20)]
+        text = "".join(part + rng.choice(["", " ", "\n", "'ll", "7", "<|endoftext|>"]) for part in parts)
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_differencing_gives_nearly_equal_windows():
     sizes = np.random.default_rng(2).integers(1, 100, 400).tolist()
     windows = packing.differencing(sizes, 20)
@@ -220,7 +232,7 @@ def test_edited_token_counts_equal_a_full_count():
     for _ in range(60):
         start = rng.randint(0, len(text))
         end = min(len(text), start + rng.choice([0, 1, 5, 900]))
-        new = rng.choice(["", " ", "x", "\n\n", " two words", "'s"])
+        new = rng.choice(["", " ", "x", "\n\n", " two words", "'s", "<|endoftext|>"])
         tree.replace(start, end, new)
         text = text[:start] + new + text[end:]
         assert tree.tokens == count(text)
