@@ -48,15 +48,48 @@ def visible_rows(spark: SparkSession, source_dir: str, user: str | None = None)
     return _costs_view(spark, source_dir, perms, who)
 
 
-VISIBLE_ROWS_SQL = sql_with("""
-SELECT project_id, usage_date, region, compute_type, total_cost FROM project_costs c
-WHERE EXISTS (SELECT 1 FROM user_permissions p JOIN chosen_user u ON p.user_id = u.user_id
-              WHERE p.is_active AND p.permission_level = 'admin')
-   OR c.project_id IN (SELECT p.project_id FROM user_permissions p JOIN chosen_user u ON p.user_id = u.user_id
-                       WHERE p.is_active)
+MAY_SEE_SQL = """
+(EXISTS (SELECT 1 FROM user_permissions p JOIN chosen_user u ON p.user_id = u.user_id
+         WHERE p.is_active AND p.permission_level = 'admin')
+ OR project_id IN (SELECT p.project_id FROM user_permissions p JOIN chosen_user u ON p.user_id = u.user_id
+                   WHERE p.is_active))
+"""
+
+VISIBLE_ROWS_SQL = sql_with(f"""
+SELECT project_id, usage_date, region, compute_type, total_cost FROM project_costs WHERE {MAY_SEE_SQL}
 """, *cost_ctes(), BUSIEST_GRANTEE_SQL)
 
 
+def _visible_records(spark: SparkSession, source_dir: str, table: str, user: str | None) -> DataFrame:
+    t = Tables(spark, source_dir)
+    who = user if user is not None else access.busiest_grantee(t.user_permissions)
+    return access.visible_rows(getattr(t, table), t.user_permissions, who)
+
+
+def visible_anomalies(spark: SparkSession, source_dir: str, user: str | None = None) -> DataFrame:
+    """Anomalies one user may see; by default the user with the most grants."""
+    return _visible_records(spark, source_dir, "anomaly_records", user)
+
+
+VISIBLE_ANOMALIES_SQL = sql_with(f"SELECT * FROM anomaly_records WHERE {MAY_SEE_SQL}", BUSIEST_GRANTEE_SQL)
+
+
+def visible_forecasts(spark: SparkSession, source_dir: str, user: str | None = None) -> DataFrame:
+    """Forecasts one user may see; by default the user with the most grants."""
+    return _visible_records(spark, source_dir, "forecast_records", user)
+
+
+VISIBLE_FORECASTS_SQL = sql_with(f"SELECT * FROM forecast_records WHERE {MAY_SEE_SQL}", BUSIEST_GRANTEE_SQL)
+
+
+def visible_recommendations(spark: SparkSession, source_dir: str, user: str | None = None) -> DataFrame:
+    """Recommendations one user may see; by default the user with the most grants."""
+    return _visible_records(spark, source_dir, "recommendation_records", user)
+
+
+VISIBLE_RECOMMENDATIONS_SQL = sql_with(f"SELECT * FROM recommendation_records WHERE {MAY_SEE_SQL}", BUSIEST_GRANTEE_SQL)
+
+
 def apply_grants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next permission table after accepted grant requests."""
     t = Tables(spark, source_dir)

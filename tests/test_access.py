@@ -13,6 +13,9 @@ from tests.conftest import duck_views
 
 CASES = [
     (q.visible_rows, q.VISIBLE_ROWS_SQL, False),
+    (q.visible_anomalies, q.VISIBLE_ANOMALIES_SQL, False),
+    (q.visible_forecasts, q.VISIBLE_FORECASTS_SQL, False),
+    (q.visible_recommendations, q.VISIBLE_RECOMMENDATIONS_SQL, False),
     (q.apply_grants, q.APPLY_GRANTS_SQL, False),
     (q.apply_revocations, q.APPLY_REVOCATIONS_SQL, False),
     (q.access_logs, q.ACCESS_LOGS_SQL, True),
