@@ -27,6 +27,16 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, values.reshape(len(ids), -1)
 
 
+def _highest(scores: np.ndarray, k: int, nothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and values of each row's k highest scores, the first of equal ones; overwrites ``scores``."""
+    rows, places, values = np.arange(len(scores)), [], []
+    for _ in range(min(k, scores.shape[1])):
+        places.append(scores.argmax(axis=1))
+        values.append(scores[rows, places[-1]])
+        scores[rows, places[-1]] = nothing
+    return np.stack(places, 1), np.stack(values, 1)
+
+
 def top_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query row, vec_id, score) of each query's k best vectors other than itself; ties go to smaller ids."""
@@ -39,23 +49,29 @@ def top_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     bounds = np.maximum(queries, 0) @ np.maximum.reduceat(vectors, starts).T \
         + np.minimum(queries, 0) @ np.minimum.reduceat(vectors, starts).T
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    best: list[list[tuple[int, int]]] = [[] for _ in query_ids]   # (-score, vec_id), in order
+    nothing = -np.inf if queries.dtype == np.float64 else -np.iinfo(np.int64).max   # below every score
+    best = np.full((len(query_ids), k), nothing, queries.dtype)
+    found = np.full((len(query_ids), k), np.iinfo(np.int64).max)
     active = np.arange(len(query_ids))
     for turn in range(len(starts)):
         block = visits[active, turn]
-        open_ = np.array([len(best[q]) < k or bounds[q, b] >= -best[q][-1][0] for q, b in zip(active, block)], bool)
+        open_ = bounds[active, block] >= best[active, -1]
         active, block = active[open_], block[open_]
         for b in np.unique(block):
             asking = active[block == b]
             part = slice(starts[b], starts[b] + BLOCK)
             scores = queries[asking] @ vectors[part].T
-            for q, row in zip(asking, scores):
-                least = -best[q][-1][0] if len(best[q]) == k else -np.inf
-                near = np.flatnonzero(row >= max(least, np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else -np.inf))
-                found = [(-int(row[i]), int(ids[part][i])) for i in near if ids[part][i] != query_ids[q]]
-                best[q] = sorted(best[q] + found)[:k]
-    rows = [(q, vec_id, -score) for q, found in enumerate(best) for score, vec_id in found]
-    return tuple(np.array(column, np.int64) for column in zip(*rows)) if rows else (np.empty(0, np.int64),) * 3
+            scores[query_ids[asking, None] == ids[part]] = nothing
+            better = scores.max(axis=1) >= best[asking, -1]
+            asking, scores = asking[better], scores[better]
+            top, highest = _highest(scores, k, nothing)
+            scores = np.hstack([best[asking], highest])
+            holders = np.hstack([found[asking], ids[part][top]])
+            order = np.lexsort((holders, -scores))[:, :k]
+            best[asking] = np.take_along_axis(scores, order, 1)
+            found[asking] = np.take_along_axis(holders, order, 1)
+    rows, ranks = np.nonzero(best > nothing)
+    return rows, found[rows, ranks], best[rows, ranks].astype(np.int64)
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
