@@ -42,6 +42,14 @@ def busiest_grantee(perms: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("user_id").asc()).limit(1).select("user_id")
 
 
+def busiest_limited_user(perms: DataFrame) -> DataFrame:
+    """One-row frame: the user with the most active grants among those who hold
+    no active admin grant, and so see only some projects (ties: smallest id)."""
+    counts = (perms.filter(is_active() & F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.bool_or(is_admin()), F.lit(False)).alias("admin")))
+    return counts.filter(~F.col("admin")).orderBy(F.desc("n"), "user_id").limit(1).select("user_id")
+
+
 def visible_rows(df: DataFrame, perms: DataFrame, user: str | DataFrame) -> DataFrame:
     """Rows of ``df`` the user may see: an active grant on the row's project,
     or an active admin grant on any project (then every row)."""

@@ -264,6 +264,12 @@ class CostBasis:
         infra = self.infra_daily.withColumnRenamed("infra_exact", "infra_cost")
         return _allocate_combined(self.usage_costs, infra, "dbu_exact").drop("environment", "team")
 
+    @cached_property
+    def exact_allocated_costs(self) -> DataFrame:
+        """The rows of ``allocated_costs`` with unrounded amounts, for reports that sum them."""
+        rows = allocate_infra(self.usage_costs, self.infra_daily.drop("environment"), infra_only=True)
+        return rows.select(*COST_KEY, F.coalesce("dbu_exact", F.lit(0)).alias("dbu_cost"), F.col("infra_alloc").alias("infra_cost"))
+
     @cached_property
     def cluster_costs(self) -> DataFrame:
         rows = allocate_infra(self.cluster_usage, self.infra_daily.drop("environment"))

@@ -132,6 +132,13 @@ def write_cost_rows_by_cluster(rows: DataFrame, path: str) -> None:
      .partitionBy("usage_date").parquet(path))
 
 
+def write_days(rows: DataFrame, path: str) -> None:
+    """Replace only the ``usage_date`` partitions present in ``rows``."""
+    (rows.hint("rebalance", "usage_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("usage_date").parquet(path))
+
+
 def write_cluster_activity(activity: DataFrame, path: str) -> None:
     """Replace only the day partitions present in ``activity``."""
     (activity.select("usage_date", "cluster_id", "project_id", "workspace_id", "last_activity")

@@ -19,6 +19,7 @@ from costscope.functions.columns import (
     ENVIRONMENT_TAG,
     PROJECT_TAG,
     TEAM_TAG,
+    cents,
     compute_type,
     null_safe_key,
     since,
@@ -129,6 +130,36 @@ def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.dat
     )
 
 
+def is_late(days: int = 7) -> F.Column:
+    """Whether a usage row arrived more than ``days`` days after its usage date."""
+    return F.coalesce(F.date_diff(F.to_date("ingested_at"), F.col("usage_date")) > days, F.lit(False))
+
+
+def spend_coverage(usage: DataFrame, config: DataFrame) -> DataFrame:
+    """Every billed record either counted in project costs or left out for a
+    reason, summed per day, workspace and outcome.
+
+    The first reason that applies counts. Each record is priced with its
+    workspace's current rates whatever its outcome, so the sums show the money
+    that a reason leaves out; records of unknown workspaces have no price.
+    """
+    records = once_per_record(tagged_usage(usage).select(
+        "record_id", "usage_date", "workspace_id", "sku_name", "usage_quantity", "project_id"))
+    known = current_workspace_config(config).select(
+        F.col("workspace_id").alias("__known"), "is_active", "dbu_rate_all_purpose", "dbu_rate_jobs", "dbu_rate_sql_warehouse")
+    priced = (records.join(known, records["workspace_id"] == known["__known"], "left")
+              .withColumn("dbu_cost", (F.col("usage_quantity") * unit_rate(compute_type("sku_name"))).cast("decimal(24,8)")))
+    outcome = (F.when(F.col("__known").isNull(), "unknown_workspace")
+               .when(~F.coalesce("is_active", F.lit(False)), "inactive_workspace")
+               .when(F.col("project_id").isNull(), "missing_project")
+               .when(usage_is_valid(), "counted")
+               .otherwise("invalid_cost"))
+    return (priced.groupBy("usage_date", "workspace_id", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum("usage_quantity").cast("decimal(24,6)").alias("usage_quantity"),
+                 cents(F.sum("dbu_cost")).alias("dbu_cost")))
+
+
 def usage_is_valid() -> F.Column:
     return (F.col("project_id").isNotNull()
             & F.col("usage_quantity").isNotNull() & (F.col("usage_quantity") >= 0)

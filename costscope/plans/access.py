@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costscope.operators import access
 from costscope.operators.maintenance import append_batch, previous_state, write_state
@@ -90,6 +93,32 @@ def visible_recommendations(spark: SparkSession, source_dir: str, user: str | No
 VISIBLE_RECOMMENDATIONS_SQL = sql_with(f"SELECT * FROM recommendation_records WHERE {MAY_SEE_SQL}", BUSIEST_GRANTEE_SQL)
 
 
+RECORD_TABLES = {"anomalies": ("anomaly_records", "anomaly_id"), "forecasts": ("forecast_records", "forecast_id"),
+                 "optimization_recommendations": ("recommendation_records", "recommendation_id")}
+
+
+def visible_records(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, user: str | None = None,
+                    output_dir: str | None = None) -> DataFrame:
+    """Ids of the stored anomalies, forecasts and recommendations that one user
+    may see; by default the user with the most grants who is no administrator.
+    The anomalies seen are logged in the audit log."""
+    t = Tables(spark, source_dir)
+    who = user if user is not None else access.busiest_limited_user(t.user_permissions)
+    _, audit = access.audited_read(t.anomaly_records, t.user_permissions, who, start_of(as_of), ["project_id", "anomaly_id"], "anomalies")
+    append_batch(spark, audit, output_dir or fresh_output_dir(spark, "audit"), "audit_logs", ["audit_id"])
+    stored = [getattr(t, table).select(F.lit(name).alias("table_name"), F.col(key).alias("record_id"), "project_id")
+              for name, (table, key) in RECORD_TABLES.items()]
+    return access.visible_rows(reduce(DataFrame.unionByName, stored), t.user_permissions, who)
+
+
+VISIBLE_RECORDS_SQL = sql_with("SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {key} AS record_id, project_id FROM {table}" for name, (table, key) in RECORD_TABLES.items())
+    + f") WHERE {MAY_SEE_SQL}", ("chosen_user", """
+SELECT user_id FROM user_permissions WHERE is_active AND user_id IS NOT NULL GROUP BY user_id
+HAVING count(*) FILTER (WHERE permission_level = 'admin') = 0 ORDER BY count(*) DESC, user_id LIMIT 1
+"""))
+
+
 def apply_grants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next permission table after accepted grant requests."""
     t = Tables(spark, source_dir)

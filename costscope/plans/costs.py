@@ -13,9 +13,11 @@ from costscope.operators import pricing, recommendations
 from costscope.operators.costs import CostBasis
 from costscope.operators.costs import aggregate_infra_costs as _aggregate_infra_costs
 from costscope.operators.costs import aggregate_usage_costs as _aggregate_usage_costs
+from costscope.operators.maintenance import append_batch, write_days
 from costscope.plans.common import (
     CURRENT_CONFIG_SQL,
     DEFAULT_AS_OF,
+    RATE_SQL,
     cost_basis,
     cost_ctes,
     date_minus,
@@ -271,3 +273,53 @@ def optimization_recommendations(spark: SparkSession, source_dir: str,
 
 
 PROJECT_COSTS_WEEK_SQL = sql_with(f"SELECT * FROM project_costs WHERE usage_date >= DATE '{WEEK}'", *cost_ctes())
+
+
+def spend_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed records per day and workspace: counted in project costs, or left out and why."""
+    t = Tables(spark, source_dir)
+    return pricing.spend_coverage(t.billing_usage, t.workspace_config)
+
+
+SPEND_COVERAGE_SQL = sql_with(f"""
+SELECT usage_date, workspace_id, outcome, count(*) AS records, sum(usage_quantity) AS usage_quantity,
+       round(sum(usage_quantity * rate), 2) AS dbu_cost
+FROM (SELECT u.usage_date, u.workspace_id, u.usage_quantity, {RATE_SQL} AS rate,
+             CASE WHEN c.workspace_id IS NULL THEN 'unknown_workspace'
+                  WHEN c.is_active IS DISTINCT FROM true THEN 'inactive_workspace'
+                  WHEN u.tags['ProjectID'] IS NULL THEN 'missing_project'
+                  WHEN u.usage_quantity >= 0 AND u.usage_quantity * ({RATE_SQL}) >= 0 THEN 'counted'
+                  ELSE 'invalid_cost' END AS outcome
+      FROM (SELECT DISTINCT ON (record_id) * FROM billing_usage) u
+      LEFT JOIN current_config c ON u.workspace_id = c.workspace_id)
+GROUP BY ALL
+""", ("current_config", CURRENT_CONFIG_SQL))
+
+
+def infra_cost_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the daily infra cost table from all saved responses; returns it as written.
+
+    Only the days that responses name are replaced. Invalid rows go to
+    ``infra_quarantine`` and responses that do not parse to ``rejected_responses``.
+    """
+    root = output_dir or fresh_output_dir(spark, "infra-costs")
+    responses = Tables(spark, source_dir).infra_responses
+    rows = infra.response_rows(responses)
+    append_batch(spark, infra.invalid_rows(rows), root, "infra_quarantine", ["response_id", "row_index"])
+    append_batch(spark, infra.rejected_responses(responses), root, "rejected_responses", ["response_id"])
+    latest = infra.latest_infra_costs(rows)
+    write_days(latest, f"{root}/infra_costs")
+    return spark.read.schema(latest.schema).parquet(f"{root}/infra_costs").select(latest.columns)
+
+
+INFRA_COST_REFRESH_SQL = f"""
+WITH valid AS (
+  SELECT p.*, r.fetched_at FROM (SELECT DISTINCT * FROM ({PARSE_INFRA_ROWS_SQL})) p
+  JOIN (SELECT DISTINCT response_id, fetched_at FROM infra_responses) r ON p.response_id = r.response_id
+  WHERE usage_date IS NOT NULL AND project_id IS NOT NULL AND infra_cost >= 0
+)
+SELECT usage_date, project_id, environment, sum(infra_cost) AS infra_cost, any_value(response_id) AS response_id
+FROM (SELECT *, dense_rank() OVER (PARTITION BY usage_date, project_id, environment
+                                   ORDER BY fetched_at DESC NULLS LAST, response_id DESC) AS age FROM valid)
+WHERE age = 1 GROUP BY usage_date, project_id, environment
+"""

@@ -15,7 +15,7 @@ import time
 import traceback
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from costscope.functions.columns import days_before, stable_id, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
 from costscope.operators.costs import (
+    COST_KEY,
     StoredCosts,
     aggregate_infra_costs,
     aggregate_usage_costs,
@@ -33,7 +34,7 @@ from costscope.operators.costs import (
     daily_infra,
 )
 from costscope.plans import monitoring as monitoring_plans
-from costscope.plans.common import DEFAULT_AS_OF, cost_basis, start_of
+from costscope.plans.common import DEFAULT_AS_OF, cost_basis, cost_ctes, sql_with, start_of
 from costscope.session import fresh_output_dir
 from costscope.sources import infra
 from costscope.sources.schemas import (
@@ -236,6 +237,48 @@ def stage_run_log(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
             .filter(F.col("execution_id") == execution_id))
 
 
+def late_cost_repair(spark: SparkSession, source_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
+    """Rebuild the stored cost days that miss usage delivered after the cost
+    run's window had passed.
+
+    Returns the cost rows that gained late records, with their stored and their
+    repaired DBU cost. Only dates with late records are replaced, so repeating
+    the repair leaves the same table. An absent cost table is first built from
+    the usage that arrived in time.
+    """
+    run = CostRun(output_dir or fresh_output_dir(spark, "late-cost-repair"))
+    basis, late = cost_basis(spark, source_dir), pricing.is_late(days)
+    if not maintenance.table_exists(spark, run.costs):
+        maintenance.write_project_costs(replace(basis, usage=basis.usage.filter(~late)).project_costs, run.costs)
+    stage = uuid.uuid4().hex
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(run.staging(stage, name))
+        return spark.read.schema(df.schema).parquet(run.staging(stage, name))
+
+    found = staged(replace(basis, usage=basis.usage.filter(late)).valid_usage.groupBy(*COST_KEY)
+                   .agg(F.count(F.lit(1)).alias("late_records")), "late_records")
+    dates = found.select("usage_date").distinct()
+    repaired = staged(basis.filtered(lambda rows: rows.join(dates, "usage_date", "left_semi")).project_costs, "repaired")
+    # a grouped union instead of joins, as the region can be null
+    stored = spark.read.schema(PROJECT_COSTS).parquet(run.costs).join(dates, "usage_date", "left_semi")
+    rows = (found.unionByName(stored.select(*COST_KEY, F.col("dbu_cost").alias("stored_dbu_cost")), allowMissingColumns=True)
+            .unionByName(repaired.select(*COST_KEY, "dbu_cost"), allowMissingColumns=True))
+    report = staged(rows.groupBy(*COST_KEY).agg(*[F.max(c).alias(c) for c in ("late_records", "stored_dbu_cost", "dbu_cost")])
+                    .filter("late_records is not null"), "report")
+    maintenance.write_project_costs(repaired, run.costs)
+    return report
+
+
+LATE_COST_REPAIR_SQL = sql_with("""
+SELECT project_id, usage_date, region, compute_type, count(*) FILTER (late) AS late_records,
+       round(sum(dbu_cost) FILTER (NOT late), 2) AS stored_dbu_cost, round(sum(dbu_cost), 2) AS dbu_cost
+FROM (SELECT *, record_id IN (SELECT record_id FROM billing_usage
+                              WHERE CAST(timezone('UTC', ingested_at) AS DATE) > usage_date + 7) AS late FROM valid_usage)
+GROUP BY project_id, usage_date, region, compute_type HAVING count(*) FILTER (late) > 0
+""", *cost_ctes())
+
+
 def anomaly_detection_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                           output_dir: str | None = None) -> DataFrame:
     """Detect anomalies for the last 8 days, append them to the anomaly table

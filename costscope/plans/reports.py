@@ -13,6 +13,7 @@ from costscope.plans.common import (
     date_minus,
     sql_with,
 )
+from costscope.session import fresh_output_dir
 from costscope.sources.tables import Tables
 
 D7 = date_minus(DEFAULT_AS_OF, 7)
@@ -389,3 +390,36 @@ WITH acc AS ({FORECAST_ACCURACY_SQL})
 SELECT avg(CAST(abs_error AS DOUBLE)) AS mean_abs_error, avg(pct_error) AS mean_pct_error,
        count(*) AS compared FROM acc
 """
+
+
+def cost_report_allocated(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily, weekly, compute, project and regional cost reports over allocated infra cost."""
+    basis = cost_basis(spark, source_dir).store_clusters(fresh_output_dir(spark, "cluster-usage"))
+    return reports.allocated_cost_report(basis.exact_allocated_costs, as_of)
+
+
+COST_REPORT_ALLOCATED_SQL = sql_with(f"""
+SELECT report, period_start, project_id, region, compute_type, round(sum(dbu), 2) AS dbu_cost, round(sum(infra), 2) AS infra_cost,
+       round(sum(dbu + infra), 2) AS total_cost, count(DISTINCT project) AS project_count, avg(dbu + infra) AS avg_cost
+FROM (
+  SELECT 'daily_summary' AS report, usage_date AS period_start, project_id, region, NULL AS compute_type, project_id AS project, dbu, infra
+  FROM allocated
+  UNION ALL SELECT 'weekly_cost_summary', CAST(date_trunc('week', usage_date) AS DATE), project_id, region, compute_type, project_id, dbu, infra
+  FROM allocated WHERE usage_date >= DATE '{D90}'
+  UNION ALL SELECT 'compute_breakdown', NULL, NULL, region, compute_type, project_id, dbu, infra FROM allocated WHERE usage_date >= DATE '{D7}'
+  UNION ALL SELECT 'project_summary', NULL, project_id, region, NULL, project_id, dbu, infra FROM allocated WHERE usage_date >= DATE '{D7}'
+  UNION ALL SELECT 'regional_analysis', NULL, NULL, region, NULL, project_id, dbu, infra FROM allocated WHERE usage_date >= DATE '{D7}')
+GROUP BY report, period_start, project_id, region, compute_type
+""", *cost_ctes(), ("usage_rows", """
+SELECT project_id, usage_date, region, compute_type, CAST(sum(dbu_cost) AS DOUBLE) AS dbu
+FROM valid_usage GROUP BY project_id, usage_date, region, compute_type
+"""), ("infra_days", """
+SELECT project_id, usage_date, CAST(sum(infra_cost) AS DOUBLE) AS infra FROM valid_infra GROUP BY project_id, usage_date
+"""), ("allocated", """
+SELECT coalesce(u.project_id, i.project_id) AS project_id, coalesce(u.usage_date, i.usage_date) AS usage_date, region, compute_type,
+       coalesce(dbu, 0) AS dbu,
+       coalesce(CASE WHEN u.project_id IS NULL THEN infra WHEN day_dbu > 0 THEN infra * dbu / day_dbu ELSE infra / day_rows END, 0) AS infra
+FROM (SELECT *, sum(dbu) OVER day AS day_dbu, count(*) OVER day AS day_rows
+      FROM usage_rows WINDOW day AS (PARTITION BY project_id, usage_date)) u
+FULL JOIN infra_days i ON u.project_id = i.project_id AND u.usage_date = i.usage_date
+"""))

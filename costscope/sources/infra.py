@@ -44,14 +44,19 @@ def aggregate_infra_export(lines: DataFrame, as_of: str | dt.date | None = None,
 
 def _parsed(responses: DataFrame) -> DataFrame:
     return responses.select(
-        "response_id",
+        "response_id", "fetched_at",
         F.from_json("body", RESPONSE_BODY).alias("doc"),
         F.json_object_keys("body").isNull().alias("malformed"),
     )
 
 
 def parse_infra_rows(responses: DataFrame) -> DataFrame:
-    """Positional rows of saved cost-query responses as typed infra cost rows.
+    """Positional rows of saved cost-query responses as typed infra cost rows."""
+    return response_rows(responses).drop("fetched_at")
+
+
+def response_rows(responses: DataFrame) -> DataFrame:
+    """Typed infra cost rows with the time at which their response was fetched.
 
     Position 0 is date-time text (the date is the part before 'T'), 1 the
     cost, 2 the project and 3 the environment; short rows give nulls.
@@ -59,7 +64,7 @@ def parse_infra_rows(responses: DataFrame) -> DataFrame:
     """
     rows = (_parsed(responses)
             .filter(~F.col("malformed"))
-            .select("response_id", F.posexplode("doc.properties.rows").alias("row_index", "cells")))
+            .select("response_id", "fetched_at", F.posexplode("doc.properties.rows").alias("row_index", "cells")))
     return rows.select(
         "response_id",
         F.col("row_index").cast("int").alias("row_index"),
@@ -67,9 +72,39 @@ def parse_infra_rows(responses: DataFrame) -> DataFrame:
         F.get("cells", 1).try_cast("decimal(18,4)").alias("infra_cost"),
         F.get("cells", 2).alias("project_id"),
         F.get("cells", 3).alias("environment"),
+        "fetched_at",
     )
 
 
+def _row_fault() -> F.Column:
+    cost = F.col("infra_cost")
+    return (F.when(F.col("usage_date").isNull(), "missing_date")
+            .when(F.col("project_id").isNull(), "missing_project")
+            .when(cost.isNull(), "missing_cost")
+            .when(cost < 0, "negative_cost"))
+
+
+def invalid_rows(rows: DataFrame) -> DataFrame:
+    """Response rows without a date, a project or a non-negative cost, with the first fault."""
+    return rows.withColumn("reason", _row_fault()).filter(F.col("reason").isNotNull())
+
+
+def latest_infra_costs(rows: DataFrame) -> DataFrame:
+    """Infra cost per day, project and environment as last restated.
+
+    Of all responses with valid rows for a day, project and environment only the
+    one fetched last counts (ties: larger id), with the sum of its rows. A saved
+    response that is there twice counts once. Both steps are grouped aggregates
+    with partial results, so a day that many responses name is not one task.
+    """
+    group = ["usage_date", "project_id", "environment"]
+    totals = (rows.filter(_row_fault().isNull()).distinct()
+              .groupBy(*group, "response_id", "fetched_at").agg(F.sum("infra_cost").alias("infra_cost")))
+    latest = totals.groupBy(*group).agg(
+        F.max_by(F.struct("infra_cost", "response_id"), F.struct("fetched_at", "response_id")).alias("last"))
+    return latest.select(*group, F.col("last.infra_cost").cast("decimal(18,4)").alias("infra_cost"), "last.response_id")
+
+
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses whose body is not a valid JSON document."""
     return (_parsed(responses).filter(F.col("malformed"))

@@ -16,6 +16,7 @@ CASES = [
     (q.visible_anomalies, q.VISIBLE_ANOMALIES_SQL, False),
     (q.visible_forecasts, q.VISIBLE_FORECASTS_SQL, False),
     (q.visible_recommendations, q.VISIBLE_RECOMMENDATIONS_SQL, False),
+    (q.visible_records, q.VISIBLE_RECORDS_SQL, False),
     (q.apply_grants, q.APPLY_GRANTS_SQL, False),
     (q.apply_revocations, q.APPLY_REVOCATIONS_SQL, False),
     (q.access_logs, q.ACCESS_LOGS_SQL, True),

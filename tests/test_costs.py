@@ -24,6 +24,8 @@ CASES = [
     (q.project_costs, q.PROJECT_COSTS_SQL),
     (q.idle_cluster_recommendations, q.IDLE_CLUSTER_RECOMMENDATIONS_SQL),
     (q.high_cost_recommendations, q.HIGH_COST_RECOMMENDATIONS_SQL),
+    (q.spend_coverage, q.SPEND_COVERAGE_SQL),
+    (q.infra_cost_refresh, q.INFRA_COST_REFRESH_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from costscope.operators import reports
@@ -11,7 +12,8 @@ from costscope.operators.costs import StoredCosts
 from costscope.plans import costs, jobs, monitoring
 from costscope.plans.common import cost_basis
 from costscope.sources.schemas import PROJECT_COSTS
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
+from tests.conftest import duck_views
 
 
 def _table(spark, path):
@@ -101,3 +103,14 @@ def test_run_log_records_failures_and_skips(spark):
     assert rows["validate_usage"].status == "failed" and rows["validate_usage"].rows_processed is None
     assert len({r.log_id for r in rows.values()}) == 3 and len({r.execution_id for r in rows.values()}) == 1
     assert log.failed
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_late_repair_completes_the_stored_table_once(spark, request, folder):
+    source, out = request.getfixturevalue(folder), tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    assert_matches_sql(jobs.late_cost_repair(spark, source, out), duck_views(source), jobs.LATE_COST_REPAIR_SQL)
+    repaired = _table(spark, f"{out}/project_costs")
+    assert repaired == sorted(spark_rows(costs.project_costs(spark, source), jobs.PROJECT_COSTS_COLUMNS), key=repr)
+    again = jobs.late_cost_repair(spark, source, out)
+    assert again.filter("not stored_dbu_cost <=> dbu_cost").count() == 0
+    assert _table(spark, f"{out}/project_costs") == repaired

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from costscope.plans import reports as q
-from tests.compare import assert_matches_sql, spark_rows
+from tests.compare import assert_matches_sql, duck_rows, spark_rows
 from tests.conftest import duck_views
 
 CASES = [
@@ -53,3 +53,18 @@ def test_approx_counts_within_ten_percent(spark, sf_small):
         assert abs(r.project_count - e.project_count) <= 0.1 * e.project_count
         assert abs(r.cluster_count - e.cluster_count) <= 0.1 * max(e.cluster_count, 1)
         assert r.total_cost == e.total_cost
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_allocated_reports_match_sql_to_the_cent(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    columns = ["report", "period_start", "project_id", "region", "compute_type",
+               "dbu_cost", "infra_cost", "total_cost", "project_count", "avg_cost"]
+    got = {row[:5]: row[5:] for row in spark_rows(q.cost_report_allocated(spark, source), columns)}
+    want = {row[:5]: row[5:] for row in duck_rows(duck_views(source), q.COST_REPORT_ALLOCATED_SQL, columns)}
+    assert got.keys() == want.keys()
+    for key, values in got.items():
+        assert values == pytest.approx(want[key], abs=0.0101), key
+    totals = [sum(values[2] for key, values in got.items() if key[0] == report)
+              for report in ("compute_breakdown", "project_summary", "regional_analysis")]
+    assert totals == pytest.approx([totals[0]] * 3, abs=0.01 * len(got))

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from costscope.session import fresh_output_dir, shared_dir, spread_groups
-from costscope.sources.infra import parse_infra_rows, rejected_responses
+from costscope.sources.infra import invalid_rows, latest_infra_costs, parse_infra_rows, rejected_responses, response_rows
 
 # Made-up saved responses: full, short and malformed rows, and a truncated body.
 BODIES = [
@@ -51,3 +51,20 @@ def test_spread_groups_keeps_rows_and_spreads(spark):
     per_part = spread.rdd.glom().map(lambda rows: {r.project_id for r in rows}).collect()
     seen = [p for part in per_part for p in part]
     assert len(seen) == len(set(seen)) == 40
+
+
+def test_later_responses_restate_only_what_they_name(spark):
+    # made-up responses: the second restates p1, and one of its rows is invalid
+    row = '["2025-12-01T00:00:00", {}, "{}", "prod"]'
+    bodies = [[row.format(5, "p1"), row.format(5, "p1"), row.format(7, "p2")],
+              [row.format(0, "p1"), row.format(-1, "p2")]]
+    rows = [(f"r{i}", dt.datetime(2026, 1, i + 1), '{"properties": {"rows": [' + ", ".join(body) + "]}}")
+            for i, body in enumerate(bodies)]
+    schema = "response_id string, fetched_at timestamp, body string"
+    for order in (rows, rows[::-1], rows + rows):
+        parsed = response_rows(spark.createDataFrame(order, schema))
+        found = {(r.project_id, float(r.infra_cost), r.response_id) for r in latest_infra_costs(parsed).collect()}
+        assert found == {("p1", 0.0, "r1"), ("p2", 7.0, "r0")}
+        assert {r.reason for r in invalid_rows(parsed).collect()} == {"negative_cost"}
+    only_first = response_rows(spark.createDataFrame(rows[:1], schema))
+    assert {float(r.infra_cost) for r in latest_infra_costs(only_first).collect()} == {10.0, 7.0}
