@@ -11,10 +11,13 @@ come, and the shard is as if the deleted documents had never been there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from costscope.llm import shards
@@ -144,7 +147,7 @@ def earlier_holders(references: DataFrame, count: int) -> DataFrame:
     return references.repartition(count, "shard").groupBy("shard").applyInArrow(resolve, shards.KEYS_SCHEMA)
 
 
-def drop_repeated_lines(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, references: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_lines, n_dropped, text) without the lines that a document
     with a smaller id holds.
 
@@ -154,10 +157,14 @@ def drop_repeated_lines(docs: DataFrame, references: DataFrame | None = None) ->
     A null or empty text is one empty line. Rows that share a doc_id count as
     one document and are all returned; rows without a doc_id take no part.
     ``references``, if given, is the stored index of exactly these documents,
-    made with the same number of buckets.
+    made with the same number of buckets. Columns named in ``carry`` stay with
+    their rows, in a struct ``carried``.
     """
     count = shards.bucket_count(docs)
-    placed = shards.place(docs, count)
+    placed = shards.place(docs, count, carry)
+    schema = StructType.fromDDL("doc_id bigint, n_lines bigint, n_dropped bigint, text string")
+    if carry:
+        schema = schema.add(placed.schema["carried"])
 
     def drop(table: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = shards.texts(table)
@@ -171,8 +178,9 @@ def drop_repeated_lines(docs: DataFrame, references: DataFrame | None = None) ->
             place += len(own)
             kept.append(b"\n".join(left))
             dropped.append(len(own) - len(left))
-        return pa.table({"doc_id": ids, "n_lines": pa.array([len(own) for own in lines], pa.int64()),
-                         "n_dropped": pa.array(dropped, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())})
+        out = pa.table({"doc_id": ids, "n_lines": pa.array([len(own) for own in lines], pa.int64()),
+                        "n_dropped": pa.array(dropped, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())})
+        return out.append_column("carried", table["carried"]) if carry else out
 
     answers = earlier_holders(line_references(placed, count) if references is None else references, count)
-    return shards.with_answers(placed, answers, drop, "doc_id bigint, n_lines bigint, n_dropped bigint, text string")
+    return shards.with_answers(placed, answers, drop, schema)

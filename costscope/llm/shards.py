@@ -11,12 +11,13 @@ the buckets, where the text is already placed.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET_BYTES = 8 << 20
 UNKNOWN_BYTES = 1 << 60
@@ -36,11 +37,15 @@ def bucket_count(df: DataFrame) -> int:
     return int(max(parallel, min(wanted, 400_000)))
 
 
-def place(docs: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, doc_id, text) dealt out by document id; rows without an id take no part."""
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+def place(docs: DataFrame, buckets: int, carry: Sequence[str] = ()) -> DataFrame:
+    """(bucket, doc_id, text) dealt out by document id; rows without an id take no part.
+
+    Columns named in ``carry`` travel along in a struct ``carried``.
+    """
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"), *carried)
             .where("doc_id is not null")
-            .select(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), "doc_id", "text")
+            .select(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), "*")
             .repartition(buckets, "bucket"))
 
 
@@ -114,7 +119,7 @@ def held_twice(keys: np.ndarray, holders, rows) -> tuple[np.ndarray, None]:
 
 
 def with_answers(placed: DataFrame, answers: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table],
-                 schema: str) -> DataFrame:
+                 schema: str | StructType) -> DataFrame:
     """Run ``use(documents, answers)`` for each bucket; a bucket may have no answers."""
     return placed.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(use, schema)
 
