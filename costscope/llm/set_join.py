@@ -10,7 +10,8 @@ of their first tokens; a document that shares too few with all others has no
 links. The rest are first linked within groups that have the same smallest
 token under some hash, so that large groups of near copies become components
 without comparing all pairs; the matrix then only has to decide about documents
-that overlap enough with another component.
+that overlap enough with another component. A large component has groups of its
+own there, and one link is enough for each pair of components.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from costscope.llm.components import components, stored
 from costscope.llm.words import window_hashes, window_starts, word_hashes
 
 GROUP = 256    # documents that are compared with each other at once
+ASKING = 1024  # documents that are compared with a group at once
 TURNS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)   # hashes that group documents
 SETS_SCHEMA = "doc_id bigint, tokens array<bigint>"
 
@@ -84,20 +86,37 @@ def _overlaps(tokens: np.ndarray, table: np.ndarray, owners: np.ndarray, count:
     return np.bincount(owners[at], minlength=count)
 
 
-def _link(ids: np.ndarray, sets: list[np.ndarray], queries: list[tuple[int, np.ndarray]], similar: Similarity) -> list[tuple[int, int]]:
-    """Links between queries and the documents of a group."""
+def _table(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The size of each set, and all tokens in order with the set that holds each."""
     sizes = np.array([len(tokens) for tokens in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
     table = np.concatenate(sets)
     order = np.argsort(table, kind="stable")
-    table, owners = table[order], owners[order]
+    return sizes, table[order], np.repeat(np.arange(len(sets)), sizes)[order]
+
+
+def _link(ids: np.ndarray, sets: list[np.ndarray], similar: Similarity) -> list[tuple[int, int]]:
+    """Links among the documents of a group."""
+    sizes, table, owners = _table(sets)
     links = []
-    for doc_id, tokens in queries:
+    for doc_id, tokens in zip(ids.tolist(), sets):
         shared = _overlaps(tokens, table, owners, len(sets))
         links += [(doc_id, other) for other in ids[similar.linked(shared, len(tokens), sizes)].tolist() if other != doc_id]
     return links
 
 
+def _link_components(asking: pa.Table, held: pa.Table, similar: Similarity) -> list[tuple[int, int]]:
+    """One link for each pair of components with linked documents in ``asking`` and ``held``."""
+    of, sets = held["component"].to_numpy(), _arrays(held["tokens"])
+    sizes, table, owners = _table(sets)
+    every = set(of.tolist())
+    linked: dict[int, set[int]] = {}
+    for component, tokens in zip(asking["asker"].to_pylist(), _arrays(asking["wanted"])):
+        known = linked.setdefault(component, {component})
+        if not every <= known and np.count_nonzero(shards.member(tokens, table)) >= similar.least(len(tokens)):
+            known.update(of[similar.linked(_overlaps(tokens, table, owners, len(sets)), len(tokens), sizes)].tolist())
+    return [(component, other) for component, known in linked.items() for other in known if other != component]
+
+
 def _spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """As few links as keep the same documents connected, each to the smallest."""
     parent: dict[int, int] = {}
@@ -125,8 +144,8 @@ def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
 def _links_in_groups(sets: DataFrame, count: int, similar: Similarity) -> DataFrame:
     """Links among documents with the same smallest token under one of the hashes.
 
-    Larger groups are dealt out by document, and the smallest document goes to
-    every part, which connects the parts.
+    Larger groups are dealt out by document, differently for each hash, and the
+    smallest document goes to every part; both connect the parts.
     """
     def keys(batches):
         for batch in batches:
@@ -138,7 +157,7 @@ def _links_in_groups(sets: DataFrame, count: int, similar: Similarity) -> DataFr
     groups = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).where("size > 1") \
         .withColumn("parts", F.ceil(F.col("size") / GROUP).cast("int"))
     part = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)) \
-        .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
+        .otherwise(F.array(F.pmod(F.xxhash64("doc_id", "key"), F.col("parts")).cast("int")))
     dealt = keyed.join(groups, "key").select("doc_id", "key", F.explode(part).alias("part")) \
         .withColumn("bin", F.pmod(F.xxhash64("key", "part"), F.lit(count)).cast("int"))
 
@@ -150,7 +169,7 @@ def _links_in_groups(sets: DataFrame, count: int, similar: Similarity) -> DataFr
         links = []
         for a, b in zip(cuts, cuts[1:]):
             if b - a > 1:
-                links += _spanning(_link(ids[a:b], sets_[a:b], list(zip(ids[a:b].tolist(), sets_[a:b])), similar))
+                links += _spanning(_link(ids[a:b], sets_[a:b], similar))
         return _links_table(links)
 
     return dealt.join(sets, "doc_id").select("bin", "key", "part", "doc_id", "tokens") \
@@ -158,7 +177,7 @@ def _links_in_groups(sets: DataFrame, count: int, similar: Similarity) -> DataFr
 
 
 def _links_by_matrix(labelled: DataFrame, count: int, similar: Similarity) -> DataFrame:
-    """Links between different components, by the token-group matrix.
+    """Links (a, b) between different components, by the token-group matrix.
 
     ``labelled`` has (doc_id, component, tokens). Only documents whose first
     tokens overlap enough with other components take part.
@@ -180,33 +199,46 @@ def _links_by_matrix(labelled: DataFrame, count: int, similar: Similarity) -> Da
     undecided = stored(shards.with_answers(bucketed, answers, keep_open, "doc_id bigint, component bigint, tokens array<bigint>"),
                        "undecided")
 
-    # groups of similar documents: neighbours by component, at most GROUP each on average
+    # small components share groups of about GROUP documents; a large one is an owner by itself
     groups = max(1, -(-undecided.count() // GROUP))
-    grouped = undecided.withColumn("group", F.pmod(F.xxhash64(F.col("component"), F.expr(f"pmod(doc_id, {GROUP}) = 0")), F.lit(groups)).cast("int"))
+    large = stored(undecided.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > GROUP), "large")
+    shared = F.pmod(F.xxhash64("component"), F.lit(groups).cast("bigint"))
+    owner = F.struct(F.coalesce("size", F.lit(0).cast("bigint")).alias("size"),
+                     F.when(F.col("size").isNull(), shared).otherwise(F.col("component")).alias("id"))
+    owned = undecided.join(large, "component", "left").select("doc_id", "component", "tokens", owner.alias("owner"))
 
     def first_tokens(batches):
         for batch in batches:
             firsts = [similar.first(tokens) for tokens in _arrays(pa.chunked_array([batch.column(2)]))]
             sizes = shards.lengths(pa.chunked_array([batch.column(2)]))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "group": batch.column(1), "needed": pa.array(similar.needed(sizes).astype(np.int64)),
+                "doc_id": batch.column(0), "owner": batch.column(1), "needed": pa.array(similar.needed(sizes).astype(np.int64)),
                 "first": pa.array(firsts, pa.list_(pa.int64()))})
 
-    tokens = grouped.select("doc_id", "group", "tokens").mapInArrow(
-        first_tokens, "doc_id bigint, group int, needed bigint, first array<bigint>") \
-        .select("doc_id", "group", "needed", F.explode("first").alias("token"))
-    union = tokens.select("token", F.col("group").alias("opened")).distinct()
-    qualifying = tokens.join(union, "token").groupBy("doc_id", "opened").agg(F.count("*").alias("overlap"), F.first("needed").alias("needed")) \
-        .where("overlap >= needed").select("doc_id", "opened")
-    queries = qualifying.join(undecided, "doc_id").select(F.col("opened").alias("group"), "doc_id", "tokens")
+    tokens = owned.select("doc_id", "owner", "tokens").mapInArrow(
+        first_tokens, "doc_id bigint, owner struct<size: bigint, id: bigint>, needed bigint, first array<bigint>") \
+        .select("doc_id", "owner", "needed", F.explode("first").alias("token"))
+    union = tokens.select("token", F.col("owner").alias("opened")).distinct()
+    # links have two ends, so it is enough that the smaller owner's documents ask the larger one
+    asked = stored(tokens.join(union, "token").where("owner < opened or (owner = opened and owner.size = 0)")
+                   .groupBy("doc_id", "opened").agg(F.count("*").alias("overlap"), F.first("needed").alias("needed"))
+                   .where("overlap >= needed").select("doc_id", "opened"), "asked")
+
+    # every part of an owner meets every block of the documents that ask it
+    blocks = asked.groupBy("opened").agg(F.ceil(F.count("*") / ASKING).cast("int").alias("blocks"))
+    parts = F.greatest(F.ceil(F.col("opened.size") / GROUP), F.lit(1)).cast("int")
+    deal = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+    queries = asked.join(blocks, "opened").join(undecided, "doc_id") \
+        .select("opened", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), deal(F.col("blocks")).alias("block"),
+                F.col("component").alias("asker"), F.col("tokens").alias("wanted"))
+    held = owned.withColumnRenamed("owner", "opened").join(blocks, "opened") \
+        .select("opened", deal(parts).alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "component", "tokens")
 
     def open_group(asking: pa.Table, held: pa.Table) -> pa.Table:
-        if not asking.num_rows or not held.num_rows:
-            return _links_table([])
-        pairs = list(zip(asking["doc_id"].to_pylist(), _arrays(asking["tokens"])))
-        return _links_table(_spanning(_link(held["doc_id"].to_numpy(), _arrays(held["tokens"]), pairs, similar)))
+        return _links_table(_link_components(asking, held, similar) if asking.num_rows and held.num_rows else [])
 
-    return queries.groupBy("group").cogroup(grouped.groupBy("group")).applyInArrow(open_group, "a bigint, b bigint")
+    key = ["opened", "part", "block"]
+    return queries.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(open_group, "a bigint, b bigint")
 
 
 def join_similar(docs: DataFrame, words: int = 5, hundredths: int = 80) -> DataFrame:

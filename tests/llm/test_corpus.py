@@ -131,7 +131,11 @@ def test_cuckoo_filter_inserts_and_deletes():
     assert held.contains(keys[10_000:]).all() and held.contains(keys[:10_000]).mean() < 0.01
 
 
-def test_similarity_join_matches_all_pairs(docs, empty):
+@pytest.mark.parametrize("group", [set_join.GROUP, 2])
+def test_similarity_join_matches_all_pairs(docs, empty, monkeypatch, group):
+    monkeypatch.setattr(set_join, "GROUP", group)
+    monkeypatch.setattr(set_join, "ASKING", 4 * group)
+
     def shingles(text):
         words = re.findall(f"[^{SPACE}]+", (text or "").lower())
         return {tuple(words[k:k + 4]) for k in range(max(len(words) - 3, 1))} if words else set()
@@ -148,6 +152,18 @@ def test_similarity_join_matches_all_pairs(docs, empty):
     assert set_join.join_similar(empty).count() == 0
 
 
+def test_large_components_are_linked_once(spark):
+    # 1 to 700 and 1001 to 1600 are near copies of two texts that share much; 2000 is near both, 3000 near neither
+    base = list(range(100))
+    rows = [(i, 1, sorted([*base, 10_000 + i])) for i in range(1, 701)]
+    rows += [(i, 1001, sorted([*base[:70], *range(500, 530), 10_000 + i])) for i in range(1001, 1601)]
+    rows += [(2000, 2000, [*base[:85], *range(500, 515)]), (3000, 3000, [*base[:50], *range(700, 750)])]
+    labelled = spark.createDataFrame(rows, "doc_id long, component long, tokens array<long>")
+    links = set_join._links_by_matrix(labelled, 4, set_join.Similarity(73)).collect()
+    assert {tuple(sorted(link)) for link in links} == {(1, 2000), (1001, 2000)}
+    assert len(links) < 20
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 50)] + [(3, 2)], "a long, b long")
     assert {row.node: row.component for row in components(links).collect()} == {**{i: 20 for i in range(20, 51)}, 2: 2, 3: 2}
