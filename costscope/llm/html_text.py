@@ -9,6 +9,7 @@ that a page whose own layout misleads is put right by the others.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST = 0.6   # share of a page's text that its main container holds
+LITTLE = 0.1   # a page with a smaller share of its text outside noise has its article in a container that looks like noise
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -29,10 +31,12 @@ _CONTAINERS = frozenset("html body main article section div nav aside header foo
                         "table tbody thead tfoot tr td th figure blockquote details button select".split())
 # elements and class names that never hold an article's own text
 _NOISE_TAGS = frozenset("head nav aside header footer form dialog menu button select".split())
-_NOISE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav|navbar|"
+_NOISE_WORDS = (
+    r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav|navbar|"
     r"navigation|menu|breadcrumbs?|sidebar|side-bar|widget|footer|header|masthead|comments?|disqus|respond|repl(?:y|ies)|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)(?:$|[\s_-])", re.I)
+    r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)")
+# a class name that begins or ends with such a word, but not one that says whether the page has such a part (no-sidebar)
+_NOISE_NAME = re.compile(rf"(?!(?:no|not|has|with|without|hide|show|is)[_-])(?:{_NOISE_WORDS}(?:[_-].*)?|.*[_-]{_NOISE_WORDS})", re.I | re.S)
 
 Block = tuple[str, bool, str]   # container path, noise, text
 
@@ -43,8 +47,9 @@ def blocks_of(html: str) -> list[Block]:
     Inline tags do not end a block. Containers may be left open, and an end tag
     without a start is ignored.
     """
-    blocks: list[Block] = []
-    open_: list[tuple[str, str, bool]] = [("", "", False)]   # tag, path, noise
+    found: list[tuple[str, tuple[int, ...], str]] = []   # container path, numbers of the marked containers around, text
+    marked: list[tuple[str, tuple[int, ...]]] = []   # containers that look like noise or an article: kind, those around
+    open_: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]   # tag, path, marked containers
     pieces: list[str] = []
     at = 0
 
@@ -52,7 +57,7 @@ def blocks_of(html: str) -> list[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append((open_[-1][1], open_[-1][2], text))
+            found.append((open_[-1][1], open_[-1][2], text))
 
     for match in _MARKUP.finditer(html):
         pieces.append(html[at:match.start()])
@@ -72,12 +77,43 @@ def blocks_of(html: str) -> list[Block]:
                 open_ = [entry for entry in open_ if entry[0] != "head"]
             names = " ".join(filter(None, (name for found in _NAMES.findall(match[4]) for name in found)))
             general = re.sub(r"\d+", "#", ".".join([tag, *sorted(names.split())]))
-            _, path, noise = open_[-1]
-            noise = noise or tag in _NOISE_TAGS or (tag not in ("html", "body", "article", "main") and bool(_NOISE_NAMES.search(names)))
-            open_.append((tag, f"{path}/{general}", noise))
+            _, path, around = open_[-1]
+            named = any(_NOISE_NAME.fullmatch(name) for name in names.split())
+            kind = tag if tag in _NOISE_TAGS else "article" if tag == "main" or tag == "article" and not named \
+                else "named" if named and tag not in ("html", "body", "article") else ""
+            if kind:
+                marked.append((kind, around))
+                around = (*around, len(marked) - 1)
+            open_.append((tag, f"{path}/{general}", around))
     pieces.append(html[at:])
     close()
-    return blocks
+    noise = _noise(found, marked)
+    return [(path, not noise.isdisjoint(around), text) for path, around, text in found]
+
+
+def _noise(found: list[tuple[str, tuple[int, ...], str]], marked: list[tuple[str, tuple[int, ...]]]) -> set[int]:
+    """The marked containers that are noise; those around the article itself are not."""
+    noise = {i for i, (kind, _) in enumerate(marked) if kind != "article"}
+    firm = {i for i in noise if marked[i][0] not in ("form", "named")}
+    held, loose = Counter(), Counter()   # text in each container, and without menus and the like
+    total = 0
+    for _, around, text in found:
+        held.update(dict.fromkeys(around, len(text)))
+        if firm.isdisjoint(around):
+            loose.update(dict.fromkeys(around, len(text)))
+            total += len(text)
+
+    def clear() -> int:
+        return sum(len(text) for _, around, text in found if noise.isdisjoint(around))
+
+    longest = max((i for i, (kind, _) in enumerate(marked) if kind == "article"), key=lambda i: held[i], default=None)
+    if longest is not None and marked[longest][1] and held[longest] > clear():
+        noise.difference_update(marked[longest][1])
+    while clear() < LITTLE * total:
+        # a form around the page goes first, then the container with the most text, the outer one if equal
+        noise.remove(max((i for i in noise if loose[i]), key=lambda i: (
+            marked[i][0] == "form" and loose[i] > LITTLE * total, loose[i], -i)))
+    return noise
 
 
 def main_path(blocks: list[Block]) -> str:

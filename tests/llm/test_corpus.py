@@ -276,3 +276,15 @@ def test_main_text_follows_the_hosts_layout(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     text = "One & two three " + " ".join(["long text"] * 9)
     assert found == {**{i: text for i in range(5)}, 9: "", 10: "", 11: ""}
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=f><nav>menu</nav><div>{0}</div><div class=comments>{1}</div></form>",
+    "<body><div class='content no-sidebar'><p>{0}</p></div><div class=site-footer>{1}</div>",
+    "<body><div class=sidebar-right><div class=search>find</div><p>{0}</p></div>",
+    "<body><form><article>{0}</article></form><p>about us</p><div class=related><article>{1}</article></div>",
+])
+def test_containers_around_the_article_are_not_noise(page):
+    article, noise = "long text " * 20, "a reply " * 9
+    kept = " ".join(text for _, noisy, text in html_text.blocks_of(page.format(article, noise)) if not noisy)
+    assert article.strip() in kept and "reply" not in kept and "menu" not in kept and "find" not in kept
