@@ -1,9 +1,10 @@
 """Extract the main text of web pages by the paths that their host's pages agree on.
 
-On every page the deepest container that holds most of the text outside menus,
+On every page the deepest container that holds nearly all text outside menus,
 adverts and the like is taken as a vote for its path of tags and classes. Votes
 are counted per host, and each page is then read again at the winning path, so
-that a page whose own layout misleads is put right by the others.
+that a page whose own layout misleads is put right by the others. Where that
+would lose more than a little of a page's text, its own path is used.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST = 0.6   # share of a page's text that its main container holds
+NEARLY_ALL = 0.9   # share of a page's text that its main container holds at least
 LITTLE = 0.1   # a page with a smaller share of its text outside noise has its article in a container that looks like noise
 
 _MARKUP = re.compile(
@@ -29,6 +30,8 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
                     "strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("html body main article section div nav aside header footer form fieldset dialog menu ul ol dl "
                         "table tbody thead tfoot tr td th figure blockquote details button select".split())
+# containers that are a part of an article, never all of it
+_PARTS = frozenset("ul ol dl table tbody thead tfoot tr td th figure blockquote details".split())
 # elements and class names that never hold an article's own text
 _NOISE_TAGS = frozenset("head nav aside header footer form dialog menu button select".split())
 _NOISE_WORDS = (
@@ -117,15 +120,22 @@ def _noise(found: list[tuple[str, tuple[int, ...], str]], marked: list[tuple[str
 
 
 def main_path(blocks: list[Block]) -> str:
-    """The deepest container path that holds most of a page's text; empty if there is none."""
+    """The deepest container path that holds nearly all of a page's text; empty if there is none.
+
+    Lists, tables, quotations and what is in them do not count as containers here.
+    """
     held: dict[str, int] = {}
+    total = 0
     for path, noise, text in blocks:
         if not noise:
-            while path:
-                held[path] = held.get(path, 0) + len(text)
-                path = path.rpartition("/")[0]
-    most = MOST * max(held.values(), default=0)
-    return max((path for path in held if held[path] >= most), key=lambda path: (path.count("/"), held[path], path), default="")
+            total += len(text)
+            steps = path.split("/")
+            part = next((i for i, step in enumerate(steps) if step.partition(".")[0] in _PARTS), len(steps))
+            for end in range(2, part + 1):
+                outer = "/".join(steps[:end])
+                held[outer] = held.get(outer, 0) + len(text)
+    return max((path for path in held if held[path] >= NEARLY_ALL * total),
+               key=lambda path: (path.count("/"), held[path], path), default="")
 
 
 def text_at(blocks: list[Block], path: str) -> str:
@@ -133,12 +143,19 @@ def text_at(blocks: list[Block], path: str) -> str:
     return " ".join(text for own, noise, text in blocks if not noise and f"{own}/".startswith(f"{path}/"))
 
 
+def main_text(blocks: list[Block], path: str | None) -> str:
+    """The text at the host's ``path``, or at the page's own if that holds clearly more."""
+    own = text_at(blocks, main_path(blocks))
+    shared = text_at(blocks, path) if path else ""
+    return shared if len(shared) >= NEARLY_ALL * len(own) else own
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) with the main text of every page.
 
     Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by one space. A page that lacks its host's
-    winning path is read at its own best path. Null and empty pages, and pages
+    space, and blocks are joined by one space. A page that has less than nearly
+    all of its text at its host's winning path is read at its own. Null and empty pages, and pages
     without text, give an empty text; pages with a null url form one host.
     All rows are returned.
     """
@@ -151,8 +168,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, path in zip(batch.column(2), batch.column(3).to_pylist()):
-                blocks = blocks_of(html.as_py() or "")
-                texts.append(path and text_at(blocks, path) or text_at(blocks, main_path(blocks)))
+                texts.append(main_text(blocks_of(html.as_py() or ""), path))
             yield pa.RecordBatch.from_pydict({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string())})
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))

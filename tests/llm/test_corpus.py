@@ -288,3 +288,14 @@ def test_containers_around_the_article_are_not_noise(page):
     article, noise = "long text " * 20, "a reply " * 9
     kept = " ".join(text for _, noisy, text in html_text.blocks_of(page.format(article, noise)) if not noisy)
     assert article.strip() in kept and "reply" not in kept and "menu" not in kept and "find" not in kept
+
+
+def test_main_text_keeps_what_is_outside_lists(spark):
+    page = "<html><body><nav>menu</nav><div class=post><p>{0}</p><ul><li>{1}</li></ul><blockquote>{2}</blockquote></div>"
+    parts = {0: ("start", "item " * 40, "end"), 1: ("start", "item " * 40, "end"), 2: ("long text " * 40, "item", "end")}
+    rows = [(i, f"http://h/{i}", page.format(*part)) for i, part in parts.items()]
+    rows += [(3, "http://single/", page.format(*parts[0])), (4, "http://h/4", "<p>outside</p><div class=post>inside</div>")]
+    found = {row.page_id: row.text for row in html_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    texts = {i: " ".join(" ".join(part).split()) for i, part in parts.items()}
+    assert found == {**texts, 3: texts[0], 4: "outside inside"}
