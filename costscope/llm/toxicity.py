@@ -24,6 +24,7 @@ POSITIVES = 4_000      # most confirmed toxic documents that a model is trained
 UNLABELLED = 12_000    # most unlabelled documents
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6, 7, 8)   # bytes
+LEAST = 5              # toxic documents that a feature with a weight occurs in, whatever the size of the sample
 STEPS = 400
 RATE = 0.05
 
@@ -62,7 +63,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
         return weights, bias
     in_toxic, in_rest = _counts(toxic), _counts(unlabelled)
     expected = in_rest * (len(toxic) / len(unlabelled))
-    informative = (in_toxic >= max(5, len(toxic) / 100)) & (in_toxic - expected > 4 * np.sqrt(expected + 1))
+    informative = (in_toxic >= LEAST) & (in_toxic - expected > 4 * np.sqrt(expected + 1))
     chosen = np.flatnonzero(informative)
     if not len(chosen):
         return weights, bias

@@ -266,6 +266,17 @@ def test_toxicity_is_learned_from_examples(spark):
     assert toxicity.score_toxicity(docs, labels.where("false")).where("predicted = 1").count() == 0
 
 
+def test_rare_insults_get_a_weight_in_large_samples():
+    # made-up insults: one in most toxic texts, the other in 1 of 125
+    rng = random.Random(7)
+    plain = [f"word{i}" for i in range(300)]
+    features = lambda *insults: toxicity._features(" ".join(rng.choices(plain, k=20) + list(insults)), {})
+    toxic = [features("schuft" if i % 125 == 0 else "grobian") for i in range(2_500)]
+    rest = [features(*["grobian"] * (i % 20 == 0)) for i in range(5_000)]
+    weights, bias = toxicity.train(toxic, rest, 0.05)
+    assert weights[features("schuft")].sum() + bias > 0 > weights[features()].sum() + bias
+
+
 def test_main_text_follows_the_hosts_layout(spark):
     body = "<p>One &amp; <b>tw</b>o<br>three</p><p>" + "long text " * 9 + "</p>"
     page = ("<html><head><title>T</title></head><body><nav><a>menu</a></nav><div class='post-{0}'><article>{1}"
