@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costscope.llm.byte_dedup import remove_repeated_bytes
 from costscope.llm.decontamination import find_benchmark_passages
+from costscope.llm.exact_dedup import find_exact_copies
 from costscope.llm.html_text import extract_main_text
 from costscope.llm.line_dedup import drop_repeated_lines
 from costscope.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from costscope.llm.set_join import join_similar
 from costscope.llm.token_counts import count_after_edits, mask_edits
 from costscope.llm.toxicity import score_toxicity
 from costscope.llm.vector_search import scaled, search
+from costscope.llm.whitening import on_grid, whiten
 from costscope.llm.word_dedup import remove_repeated_passages
 
 
@@ -83,3 +85,16 @@ def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Component per document of links by 4-word shingles with a Jaccard similarity of at least 0.85."""
     return join_similar(_table(spark, source_dir, "documents"), words=4, hundredths=85)
+
+
+def identical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The document that stays of each group of texts that differ in white space at most."""
+    return find_exact_copies(_table(spark, source_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, one row each."""
+    whitened = whiten(on_grid(_table(spark, source_dir, "embeddings")), components=32)
+    return (whitened.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error"))
