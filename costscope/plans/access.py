@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.operators import access
+from costscope.operators import access, access_replay
 from costscope.operators.maintenance import append_batch, previous_state, write_state
 from costscope.plans.common import DEFAULT_AS_OF, cost_basis, cost_ctes, date_minus, sql_with, start_of
 from costscope.session import fresh_output_dir
@@ -165,6 +165,22 @@ FROM state s
 """, PERMISSION_STATE_SQL, ADMINS_SQL)
 
 
+def access_request_run(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                       output_dir: str | None = None) -> DataFrame:
+    """Work through all access requests in time order and write the next permission table.
+
+    Administrators made or unmade by one request are taken into account by the
+    next. Starts from the table that the run of an earlier date stored, at first
+    from the source folder's. The outcome of every request is stored beside it.
+    """
+    root = output_dir or fresh_output_dir(spark, "access-requests")
+    t = Tables(spark, source_dir)
+    before = previous_state(spark, f"{root}/user_permissions", as_of, t.user_permissions)
+    after, outcomes = access_replay.replay_requests(before, t.access_requests)
+    write_state(spark, outcomes, f"{root}/access_request_outcomes", as_of)
+    return write_state(spark, after, f"{root}/user_permissions", as_of)
+
+
 def audit_events(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record each access request in the audit log; returns the audit rows."""
     root = output_dir or fresh_output_dir(spark, "audit")

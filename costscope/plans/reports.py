@@ -159,7 +159,8 @@ def project_summary(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 PROJECT_SUMMARY_SQL = sql_with(f"""
 SELECT s.project_id, s.region, s.active_days, s.dbu_cost, s.infra_cost, s.total_cost, s.avg_cost,
        s.max_cost, s.min_cost, s.sd_cost, coalesce(k.cluster_count, 0) AS cluster_count, s.last_date,
-       coalesce(a.open_anomalies, 0) AS open_anomalies, a.last_detected,
+       coalesce(a.open_anomalies, 0) AS open_anomalies,
+       coalesce(a.high_severity_anomalies, 0) AS high_severity_anomalies, a.last_detected,
        f.forecast_avg, f.forecast_sum, f.forecast_min, f.forecast_max,
        CASE WHEN f.forecast_avg > 0 AND s.avg_cost > 0
             THEN 100.0 * (f.forecast_avg - s.avg_cost) / s.avg_cost END AS forecast_change_pct,
@@ -174,8 +175,9 @@ FROM (SELECT project_id, region, count(DISTINCT usage_date) AS active_days, sum(
 LEFT JOIN (SELECT project_id, region, count(DISTINCT cluster_id) AS cluster_count
            FROM valid_usage WHERE usage_date >= DATE '{D7}' GROUP BY project_id, region) k
   ON s.project_id = k.project_id AND s.region IS NOT DISTINCT FROM k.region
-LEFT JOIN (SELECT project_id, count(*) AS open_anomalies, max(detected_at) AS last_detected
-           FROM anomaly_records WHERE status = 'open' GROUP BY project_id) a ON s.project_id = a.project_id
+LEFT JOIN (SELECT project_id, count(*) AS open_anomalies, max(detected_at) AS last_detected,
+                  count(*) FILTER (severity IN ('high', 'critical')) AS high_severity_anomalies
+           FROM anomaly_records WHERE status = 'open' AND usage_date >= DATE '{D7}' GROUP BY project_id) a ON s.project_id = a.project_id
 LEFT JOIN (SELECT project_id, avg(CAST(predicted_cost AS DOUBLE)) AS forecast_avg,
                   sum(predicted_cost) AS forecast_sum, min(predicted_cost) AS forecast_min,
                   max(predicted_cost) AS forecast_max

@@ -66,6 +66,14 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/costscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared folder and read back: later steps reuse it,
+    and a lost executor re-reads files instead of repeating the work."""
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_groups(df: DataFrame, *keys: str, per_core: int = 2) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over ``per_core`` partitions per core.
 
