@@ -1,9 +1,10 @@
 """Table maintenance: idempotent appends, retention and forecast replacement.
 
-Parquet has no row-level updates, so each operation returns the next table
-state as a DataFrame, and the writers put it in a path other than the one the
-plan reads. Writers here only add files to, or replace partitions of, the
-path they are given.
+Tables split by day take new rows, replaced days and retention without a rewrite
+of anything else. For the others, each operation returns the next table state
+as a DataFrame, and the writers put it in a path other than the one the plan
+reads. Writers here only add files to, or replace partitions of, the path they
+are given.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from costscope.functions.columns import days_before, to_datetime, ts_since
+from costscope.functions.columns import days_before, to_date, to_datetime, ts_since
+from costscope.sources.dated_table import DatedTable
 from costscope.sources.schemas import COST_ROWS_BY_CLUSTER, PROJECT_COSTS
 
 ANOMALY_TABLE_COLUMNS = ["anomaly_id", "project_id", "usage_date", "actual_cost", "expected_cost",
@@ -30,14 +32,8 @@ def fill_anomaly_defaults(rows: DataFrame, now: str | dt.datetime) -> DataFrame:
             .withColumn("detected_at", F.coalesce("detected_at", F.lit(to_datetime(now)))))
 
 
-def append_new(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """Stored rows plus new rows whose key is not stored yet; appending the
-    same batch again changes nothing."""
-    fresh = new.dropDuplicates(key).join(stored.select(*key), key, "left_anti").select(*new.columns)
-    return stored.unionByName(fresh, allowMissingColumns=True)
-
-
 def new_rows_only(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """New rows whose key is not stored yet, once per key."""
     return new.dropDuplicates(key).join(stored.select(*key), key, "left_anti").select(*new.columns)
 
 
@@ -96,6 +92,32 @@ def replace_forecasts(stored: DataFrame, new: DataFrame, as_of: str | dt.date,
     return forecast_retention(kept.unionByName(new), as_of, keep_days)
 
 
+def append_records(table: DatedTable, rows: DataFrame, key: list[str], batch: str) -> None:
+    """Add the rows whose key the table doesn't hold yet, once per ``batch``."""
+    if not table.has(batch):
+        table.append(new_rows_only(table.rows(), rows, key), batch)
+
+
+def store_forecasts(table: DatedTable, new: DataFrame, as_of: str | dt.date, keep_days: int = 7) -> None:
+    """Put new forecasts in place of those for the same projects and dates.
+
+    Only the days of the new batch are rewritten, and dates older than the
+    retention leave the table.
+    """
+    days = [str(row.forecast_date) for row in new.select("forecast_date").distinct().collect()]
+    table.replace(days, replace_forecasts(table.rows(days), new, as_of, keep_days))
+    table.retire(to_date(as_of) - dt.timedelta(days=keep_days))
+
+
+def drop_resolved_alerts(table: DatedTable, as_of: str | dt.date, days: int = 30) -> None:
+    """Remove resolved alerts older than ``days``; rewrites only the days that hold some."""
+    cutoff = to_date(as_of) - dt.timedelta(days=days)
+    old = table.rows(day for day in table.days() if day < cutoff.isoformat()).filter(F.col("status") == "resolved")
+    touched = [str(row.day) for row in old.select(F.to_date("created_at").alias("day")).distinct().collect()]
+    if touched:
+        table.replace(touched, security_alert_retention(table.rows(touched), as_of, days))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists; resolving a read checks the path eagerly."""
     try:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from costscope.functions.columns import days_before, stable_id, to_datetime
+from costscope.functions.columns import days_before, stable_id, to_date, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
 from costscope.operators.costs import (
     COST_KEY,
@@ -35,10 +35,10 @@ from costscope.operators.costs import (
 )
 from costscope.plans import monitoring as monitoring_plans
 from costscope.plans.common import DEFAULT_AS_OF, cost_basis, cost_ctes, sql_with, start_of
+from costscope.plans.maintenance import stored_table
 from costscope.session import fresh_output_dir
 from costscope.sources import infra
 from costscope.sources.schemas import (
-    ANOMALY_RECORDS,
     FORECAST_RECORDS,
     PIPELINE_ALERTS,
     PROJECT_COSTS,
@@ -53,6 +53,7 @@ QUARANTINE_TABLE = StructType(QUARANTINE.fields + [StructField("run_date", DateT
 CLUSTER_ACTIVITY = StructType([StructField("usage_date", DateType()), StructField("cluster_id", StringType()),
                                StructField("project_id", StringType()), StructField("workspace_id", StringType()),
                                StructField("last_activity", TimestampType())])
+REPAIRS = StructType([StructField("seen_until", TimestampType())])
 ETL_STAGES = ["extract_usage", "extract_infra", "validate_usage", "validate_infra", "quarantine",
               "project_costs", "recommendations"]
 
@@ -239,34 +240,43 @@ def stage_run_log(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
 
 def late_cost_repair(spark: SparkSession, source_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
     """Rebuild the stored cost days that miss usage delivered after the cost
-    run's window had passed.
+    run's window had passed, in the cost table and in the rows by cluster.
 
     Returns the cost rows that gained late records, with their stored and their
-    repaired DBU cost. Only dates with late records are replaced, so repeating
-    the repair leaves the same table. An absent cost table is first built from
-    the usage that arrived in time.
+    repaired DBU cost. Only dates with late records are replaced, and usage that
+    an earlier repair has seen is skipped, so repeating the repair leaves the
+    same tables. Absent tables are first built from the usage that arrived in time.
     """
     run = CostRun(output_dir or fresh_output_dir(spark, "late-cost-repair"))
     basis, late = cost_basis(spark, source_dir), pricing.is_late(days)
-    if not maintenance.table_exists(spark, run.costs):
-        maintenance.write_project_costs(replace(basis, usage=basis.usage.filter(~late)).project_costs, run.costs)
     stage = uuid.uuid4().hex
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(run.staging(stage, name))
         return spark.read.schema(df.schema).parquet(run.staging(stage, name))
 
-    found = staged(replace(basis, usage=basis.usage.filter(late)).valid_usage.groupBy(*COST_KEY)
+    def store(cluster_rows: DataFrame) -> None:
+        maintenance.write_cost_rows_by_cluster(cluster_rows, run.cost_rows_by_cluster)
+        maintenance.write_project_costs(costs_from_cluster_rows(cluster_rows), run.costs)
+
+    if not maintenance.table_exists(spark, run.costs):
+        store(staged(replace(basis, usage=basis.usage.filter(~late)).cost_rows_by_cluster, "in_time"))
+    repairs = f"{run.root}/late_cost_repairs"
+    seen = maintenance.read_or_empty(spark, repairs, REPAIRS).agg(F.max("seen_until")).first()[0]
+    arrived = basis.usage if seen is None else basis.usage.filter(F.col("ingested_at") >= F.lit(seen))
+    found = staged(replace(basis, usage=arrived.filter(late)).valid_usage.groupBy(*COST_KEY)
                    .agg(F.count(F.lit(1)).alias("late_records")), "late_records")
-    dates = found.select("usage_date").distinct()
-    repaired = staged(basis.filtered(lambda rows: rows.join(dates, "usage_date", "left_semi")).project_costs, "repaired")
+    # a few calendar days, as literals that the scans can prune by
+    touched = F.col("usage_date").isin([row.usage_date for row in found.select("usage_date").distinct().collect()])
+    repaired = staged(basis.filtered(lambda rows: rows.filter(touched)).cost_rows_by_cluster, "repaired")
     # a grouped union instead of joins, as the region can be null
-    stored = spark.read.schema(PROJECT_COSTS).parquet(run.costs).join(dates, "usage_date", "left_semi")
+    stored = spark.read.schema(PROJECT_COSTS).parquet(run.costs).filter(touched)
     rows = (found.unionByName(stored.select(*COST_KEY, F.col("dbu_cost").alias("stored_dbu_cost")), allowMissingColumns=True)
-            .unionByName(repaired.select(*COST_KEY, "dbu_cost"), allowMissingColumns=True))
+            .unionByName(repaired.filter("is_cost_row").select(*COST_KEY, F.col("row_dbu").alias("dbu_cost")), allowMissingColumns=True))
     report = staged(rows.groupBy(*COST_KEY).agg(*[F.max(c).alias(c) for c in ("late_records", "stored_dbu_cost", "dbu_cost")])
                     .filter("late_records is not null"), "report")
-    maintenance.write_project_costs(repaired, run.costs)
+    store(repaired)
+    maintenance.append_table(arrived.agg(F.max("ingested_at").alias("seen_until")).coalesce(1), repairs)
     return report
 
 
@@ -280,40 +290,42 @@ GROUP BY project_id, usage_date, region, compute_type HAVING count(*) FILTER (la
 
 
 def anomaly_detection_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                          output_dir: str | None = None) -> DataFrame:
-    """Detect anomalies for the last 8 days, append them to the anomaly table
-    (skipping ids already stored) and apply the 30-day retention.
+                          output_dir: str | None = None, costs: DataFrame | None = None) -> DataFrame:
+    """Detect anomalies for the last 8 days and append them to the anomaly table.
 
-    Returns the records detected by this run, read back from storage.
+    ``as_of`` may name an hour. Findings stored by earlier runs stay, also those
+    of the same day; a run that finds them again adds nothing. Days of detection
+    older than 30 days leave the table. ``costs`` are the project costs to look
+    at, by default rebuilt from usage. Returns the records detected by this run.
     """
     root = output_dir or fresh_output_dir(spark, "anomaly-detection")
-    now = start_of(as_of)
-    batch = f"{root}/detections/{uuid.uuid4().hex}"
-    anomalies.detect_anomalies(cost_basis(spark, source_dir).project_costs, as_of, now).write.parquet(batch)
-    detected = spark.read.parquet(batch)
-    stored = maintenance.previous_state(spark, f"{root}/anomalies", as_of, Tables(spark, source_dir).anomaly_records)
-    nxt = maintenance.anomaly_retention(
-        maintenance.append_new(stored, maintenance.fill_anomaly_defaults(detected, now), ["anomaly_id"]), as_of)
-    maintenance.write_state(spark, nxt.select([F.col(f.name).cast(f.dataType) for f in ANOMALY_RECORDS.fields]),
-                            f"{root}/anomalies", as_of)
+    now, run = to_datetime(as_of), uuid.uuid4().hex
+    path = f"{root}/detections/{run}"
+    costs = cost_basis(spark, source_dir).project_costs if costs is None else costs
+    anomalies.detect_anomalies(costs, to_date(now), now).write.parquet(path)
+    detected = spark.read.parquet(path)
+    table = stored_table(spark, source_dir, "anomaly_records", root, "detected_at")
+    maintenance.append_records(table, maintenance.fill_anomaly_defaults(detected, now), ["anomaly_id"], run)
+    table.retire(to_date(now) - dt.timedelta(days=30))
     return detected
 
 
 def cost_forecast_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                      output_dir: str | None = None) -> DataFrame:
+                      output_dir: str | None = None, costs: DataFrame | None = None) -> DataFrame:
     """Fit both models per project on 60 days, ensemble the next 7 days and
     replace stored forecasts by project and date.
 
-    Returns this run's forecast records, read back from storage.
+    ``as_of`` may name an hour; ``costs`` are the project costs to learn from, by
+    default rebuilt from usage. Returns this run's forecast records, read back
+    from storage.
     """
     root = output_dir or fresh_output_dir(spark, "cost-forecast")
-    now = start_of(as_of)
+    now = to_datetime(as_of)
     path = f"{root}/batches/{uuid.uuid4().hex}"
-    forecasting.forecast_costs(cost_basis(spark, source_dir).project_costs, as_of, now).write.parquet(path)
+    costs = cost_basis(spark, source_dir).project_costs if costs is None else costs
+    forecasting.forecast_costs(costs, to_date(now), now).write.parquet(path)
     batch = spark.read.schema(FORECAST_RECORDS).parquet(path)
-    stored = maintenance.previous_state(spark, f"{root}/forecasts", as_of, Tables(spark, source_dir).forecast_records)
-    maintenance.write_state(spark, maintenance.replace_forecasts(stored, batch, as_of, keep_days=7),
-                            f"{root}/forecasts", as_of)
+    maintenance.store_forecasts(stored_table(spark, source_dir, "forecast_records", root, "forecast_date"), batch, now)
     return batch
 
 

@@ -11,7 +11,8 @@ from costscope.operators import reports
 from costscope.operators.costs import StoredCosts
 from costscope.plans import costs, jobs, monitoring
 from costscope.plans.common import cost_basis
-from costscope.sources.schemas import PROJECT_COSTS
+from costscope.sources.dated_table import DatedTable
+from costscope.sources.schemas import ANOMALY_RECORDS, PROJECT_COSTS
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
 from tests.conftest import duck_views
 
@@ -74,18 +75,19 @@ def test_health_check_alerts_once(spark, sf_small):
 
 def test_stored_anomalies_live_on_between_runs(spark, sf_small):
     out = tempfile.mkdtemp(prefix="anomalies-", dir="/tmp")
-
-    def latest() -> set[str]:
-        states = spark.read.parquet(f"{out}/anomalies")
-        newest = states.agg(F.max("run")).first()[0]
-        return {r.anomaly_id for r in states.where(F.col("run") == newest).collect()}
-
-    first = {r.anomaly_id for r in jobs.anomaly_detection_job(spark, sf_small, "2025-12-30", out).collect()}
-    second = {r.anomaly_id for r in jobs.anomaly_detection_job(spark, sf_small, "2026-01-01", out).collect()}
-    after = latest()
-    assert first | second <= after
-    jobs.anomaly_detection_job(spark, sf_small, "2026-01-01", out)
-    assert latest() == after
+    table = DatedTable(spark, f"{out}/anomaly_records", ANOMALY_RECORDS, "detected_at")
+    stored = lambda: sorted(row.anomaly_id for row in table.rows().collect())
+    costs = cost_basis(spark, sf_small).project_costs
+    run = lambda as_of, costs: {row.anomaly_id for row in jobs.anomaly_detection_job(spark, sf_small, as_of, out, costs).collect()}
+    morning = run("2026-01-01 08:00:00", costs)
+    # made-up costs: by noon one project has spent far more than before
+    spent = F.when((F.col("project_id") == "plat-000000") & (F.col("usage_date") == "2025-12-31"), 900_000).otherwise(F.col("total_cost"))
+    noon = run("2026-01-01 12:00:00", costs.withColumn("total_cost", spent.cast("decimal(18,2)")))
+    after = stored()
+    assert morning - noon or noon - morning
+    assert morning | noon <= set(after)
+    assert run("2026-01-01 12:00:00", costs) == morning and stored() == after
+    assert min(table.days()) == "2025-12-02"
 
 
 def test_run_log_records_failures_and_skips(spark):
@@ -111,6 +113,8 @@ def test_late_repair_completes_the_stored_table_once(spark, request, folder):
     assert_matches_sql(jobs.late_cost_repair(spark, source, out), duck_views(source), jobs.LATE_COST_REPAIR_SQL)
     repaired = _table(spark, f"{out}/project_costs")
     assert repaired == sorted(spark_rows(costs.project_costs(spark, source), jobs.PROJECT_COSTS_COLUMNS), key=repr)
+    (wanted, got) = (reports.daily_summary(basis) for basis in (cost_basis(spark, source), StoredCosts(spark, out)))
+    assert_same_rows(spark_rows(got), spark_rows(wanted, got.columns), got.columns)
     again = jobs.late_cost_repair(spark, source, out)
     assert again.filter("not stored_dbu_cost <=> dbu_cost").count() == 0
     assert _table(spark, f"{out}/project_costs") == repaired
