@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from costscope.functions.columns import days_before, stable_id, to_date, to_datetime
+from costscope.functions.columns import days_before, since, stable_id, to_date, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
 from costscope.operators.costs import (
     COST_KEY,
@@ -39,6 +39,7 @@ from costscope.plans.maintenance import stored_table
 from costscope.session import fresh_output_dir
 from costscope.sources import infra
 from costscope.sources.schemas import (
+    COST_UPDATES,
     FORECAST_RECORDS,
     PIPELINE_ALERTS,
     PROJECT_COSTS,
@@ -126,6 +127,10 @@ class CostRun:
     def cluster_activity(self) -> str:
         return f"{self.root}/cluster_activity"
 
+    @property
+    def cost_updates(self) -> str:
+        return f"{self.root}/cost_updates"
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/run_log"
@@ -167,8 +172,14 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     valid_usage = run.staging(log.execution_id, "valid_usage")
     valid_infra = run.staging(log.execution_id, "valid_infra")
 
-    log.run("extract_usage", lambda: counted_write(
-        pricing.extract_usage(t.billing_usage, t.workspace_config, as_of, days), parquet(usage_extract)))
+    def extract_stage() -> int:
+        newest = Observation()
+        usage = t.billing_usage.filter(since("usage_date", as_of, days)).observe(newest, F.max("ingested_at").alias("last_update"))
+        rows = counted_write(pricing.extract_usage(usage, t.workspace_config, as_of, days), parquet(usage_extract))
+        maintenance.append_table(spark.createDataFrame([(newest.get["last_update"],)], COST_UPDATES), run.cost_updates)
+        return rows
+
+    log.run("extract_usage", extract_stage)
     log.run("extract_infra", lambda: counted_write(
         infra.aggregate_infra_export(t.infra_cost_lines, as_of, days), parquet(infra_extract)))
 
@@ -329,14 +340,18 @@ def cost_forecast_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
     return batch
 
 
-def daily_health_check(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                       output_dir: str | None = None) -> DataFrame:
+def daily_health_check(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None,
+                       signals: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Monitoring run: alerts appended to the alert table, one nested health
-    report and the operational recommendations. Returns this run's alerts."""
+    report and the operational recommendations. Returns this run's alerts.
+
+    ``signals`` are run health, freshness and cost breaches, by default from the
+    source tables.
+    """
     root = output_dir or fresh_output_dir(spark, "daily-health-check")
     now = start_of(as_of)
     health, freshness, breaches = monitoring_plans.materialized_signals(
-        spark, source_dir, as_of, f"{root}/runs/{uuid.uuid4().hex}")
+        spark, source_dir, as_of, f"{root}/runs/{uuid.uuid4().hex}", signals)
     alerts = monitoring.generate_alerts(health, freshness, breaches, now)
     recs = monitoring.health_recommendations(health, freshness, breaches)
     alerts_path = f"{root}/pipeline_alerts"

@@ -7,6 +7,7 @@ lets the parquet reader prune columns and push filters without inference.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -144,6 +145,15 @@ RUN_LOG = _struct(
     ("execution_time_seconds", DecimalType(10, 2)),
 )
 
+# Newest usage record that each cost run has read.
+COST_UPDATES = _struct(("last_update", TS))
+
+# Finished stages of each scheduled day.
+OPERATIONS = _struct(
+    ("run_date", D), ("place", IntegerType()), ("stage", S), ("tables_read", ArrayType(S)),
+    ("tables_written", ArrayType(S)), ("result_rows", L),
+)
+
 PIPELINE_ALERTS = _struct(
     ("alert_id", S), ("alert_type", S), ("severity", S), ("subject", S), ("message", S),
     ("details", S), ("created_at", TS),
