@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -128,6 +129,17 @@ COST_ROWS_BY_CLUSTER = _struct(
     ("cluster_id", S), ("is_cost_row", B), ("row_dbu", MONEY), ("row_infra", MONEY), ("row_total", MONEY),
 )
 
+# Tables behind the streamed project costs, each with the batch that wrote a row.
+PRICED_RECORDS = _struct(
+    ("record_id", S), ("project_id", S), ("region", S), ("compute_type", S), ("cluster_id", S), ("environment", S),
+    ("team", S), ("dbu_cost", DecimalType(24, 8)), ("usage_date", D), ("batch_id", L),
+)
+CLUSTER_NUMBERS = _struct(("cluster_id", S), ("number", L))
+USAGE_PARTS = _struct(
+    ("project_id", S), ("region", S), ("compute_type", S), ("bucket", L), ("dbu_exact", DecimalType(38, 8)),
+    ("environment", S), ("team", S), ("clusters", BinaryType()), ("usage_date", D), ("batch_id", L),
+)
+
 RECOMMENDATIONS = _struct(
     ("recommendation_id", S), ("project_id", S), ("recommendation_type", S), ("title", S),
     ("description", S), ("potential_savings", MONEY), ("priority", S), ("status", S),

@@ -1,17 +1,20 @@
 """Keep the project cost table current as usage records arrive as a stream.
 
-Exact distinct cluster counts and "first value" rules cannot be maintained as
-streaming aggregate state, so the state lives in tables instead:
-
-1. each micro-batch of raw usage is appended to a landing table partitioned
-   by ``usage_date`` (append-only: a replayed batch only adds copies);
-2. the dates the batch touches are rebuilt from every landed row of those
-   dates with the batch rules (copies collapse on ``record_id``), and only
-   those date partitions of the cost table are replaced.
-
-Late records rebuild only their own dates, a redelivered record changes
-nothing, and a restart resumes from the stream checkpoint. After the stream
-has been consumed the cost table equals the batch rebuild over the same input.
+Each micro-batch adds what it brings to tables that can be merged, and reads no
+usage of earlier batches:
+
+1. ``records``: the batch's valid, priced records that no earlier batch
+   delivered. Its record ids are the index against repeated delivery, of which
+   only the dates of the batch are looked at.
+2. ``usage_parts``: their exact costs, and the clusters behind them as bitmaps.
+3. the cost table: for the touched dates, the parts of all batches merged and
+   joined with the infra cost.
+
+Every batch writes partitions of its own by date, so a replayed batch replaces
+what it wrote before. Late records change only their own dates, a redelivered
+record changes nothing, and a restart resumes from the stream checkpoint. After
+the stream has been consumed the cost table equals the batch rebuild over the
+same input.
 """
 
 from __future__ import annotations
@@ -21,15 +24,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from costscope.operators.costs import CostBasis
-from costscope.operators.maintenance import write_project_costs
-from costscope.sources.schemas import BILLING_USAGE, PROJECT_COSTS
-
-USAGE_COLUMNS = [f.name for f in BILLING_USAGE.fields]
-
-LANDED = StructType([*BILLING_USAGE.fields, StructField("batch_id", LongType())])
+from costscope.functions.columns import cents
+from costscope.operators.cluster_bitmaps import merge_parts, number_clusters, usage_parts
+from costscope.operators.costs import COST_KEY, CostBasis, combine_project_costs
+from costscope.operators.maintenance import append_table, read_or_empty, write_project_costs
+from costscope.sources.schemas import BILLING_USAGE, CLUSTER_NUMBERS, PRICED_RECORDS, PROJECT_COSTS, USAGE_PARTS
 
 
 def single_file_pattern(path: str) -> str:
@@ -43,17 +43,13 @@ def single_file_pattern(path: str) -> str:
 
 @dataclass
 class IncrementalProjectCosts:
-    """Tables under ``root``: the landed usage, the cost table and the stream checkpoint."""
+    """Tables under ``root``: records, cluster numbers, usage parts, the cost table and the stream checkpoint."""
 
     spark: SparkSession
     root: str
     config: DataFrame
     infra_lines: DataFrame
 
-    @property
-    def landing(self) -> str:
-        return f"{self.root}/usage_landing"
-
     @property
     def costs(self) -> str:
         return f"{self.root}/project_costs"
@@ -62,24 +58,35 @@ class IncrementalProjectCosts:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Put ``rows`` in place of what this batch wrote to the table before."""
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "usage_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("usage_date", "batch_id").parquet(f"{self.root}/{name}"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*USAGE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("append").partitionBy("usage_date").parquet(self.landing)
-        # The touched dates of one batch are bounded by the calendar span of
-        # its records, so they are collected as literals for partition pruning.
-        landed_now = self.spark.read.schema(LANDED).parquet(self.landing).filter(F.col("batch_id") == batch_id)
-        touched = [r.usage_date for r in landed_now.select("usage_date").distinct().collect()]
+        # a batch covers few calendar days; as literals they prune every scan below
+        touched = [row.usage_date for row in batch.select("usage_date").distinct().collect()]
         if not touched:
             return
-        on_touched = F.col("usage_date").isin(touched)
-        landed = self.spark.read.schema(BILLING_USAGE).parquet(self.landing).filter(on_touched)
-        basis = CostBasis(landed, self.config, self.infra_lines.filter(on_touched))
-        write_project_costs(basis.project_costs, self.costs)
+        on_touched, own = F.col("usage_date").isin(touched), F.col("batch_id") == batch_id
+        table = lambda name, schema: read_or_empty(self.spark, f"{self.root}/{name}", schema).filter(on_touched)
+        basis = CostBasis(batch, self.config, self.infra_lines.filter(on_touched))
+        known = table("records", PRICED_RECORDS).filter(~own).select("record_id")
+        self._write(basis.valid_usage.select("record_id", *COST_KEY, "cluster_id", "environment", "team", "dbu_cost")
+                    .join(known, "record_id", "left_anti"), "records", batch_id)
+        new = table("records", PRICED_RECORDS).filter(own)
+        numbers = f"{self.root}/cluster_numbers"
+        append_table(number_clusters(new, read_or_empty(self.spark, numbers, CLUSTER_NUMBERS)), numbers)
+        self._write(usage_parts(new, self.spark.read.schema(CLUSTER_NUMBERS).parquet(numbers), COST_KEY), "usage_parts", batch_id)
+        usage = merge_parts(table("usage_parts", USAGE_PARTS), COST_KEY).withColumn("dbu_cost", cents("dbu_exact"))
+        infra = basis.infra_daily.select("project_id", "usage_date", cents("infra_exact").alias("infra_cost"))
+        write_project_costs(combine_project_costs(usage, infra), self.costs)
 
     def run(self, usage_path: str, max_files_per_trigger: int | None = None) -> None:
         """Consume every file available under ``usage_path`` and stop.
 
-        By default one batch takes them all, so each touched date is rebuilt once.
+        By default one batch takes them all, so each touched date is written once.
         """
         reader = self.spark.readStream.schema(BILLING_USAGE)
         if max_files_per_trigger:
@@ -90,6 +97,10 @@ class IncrementalProjectCosts:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def parts(self) -> DataFrame:
+        """The stored usage parts, for ``merge_parts`` over any days and groups."""
+        return read_or_empty(self.spark, f"{self.root}/usage_parts", USAGE_PARTS)
+
     def table(self) -> DataFrame:
         return (self.spark.read.schema(PROJECT_COSTS).parquet(self.costs)
                 .select(*[f.name for f in PROJECT_COSTS.fields]))

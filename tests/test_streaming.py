@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from costscope.operators.cluster_bitmaps import merge_parts
 from costscope.operators.costs import CostBasis
 from costscope.plans import costs
 from costscope.plans.streaming import incremental_project_costs
@@ -54,5 +57,13 @@ def test_restart_and_replay_keep_the_table(spark, sf_small):
     restarted.run(pattern)
     want = _sorted(CostBasis(t.billing_usage, t.workspace_config, t.infra_cost_lines).project_costs)
     assert _sorted(restarted.table()) == want
-    restarted.process_batch(spark.read.parquet(os.path.join(arrivals, "delivery-3")), 99)
+    last = spark.read.parquet(os.path.join(arrivals, "delivery-3"))
+    restarted.process_batch(last, 99)   # delivered again under another number
+    restarted.process_batch(last, 99)   # and replayed
     assert _sorted(restarted.table()) == want
+
+    valid = CostBasis(t.billing_usage, t.workspace_config, t.infra_cost_lines).valid_usage
+    for keys in (["region"], ["project_id", "region"]):
+        found = merge_parts(restarted.parts(), keys).select(*keys, "active_clusters")
+        exact = valid.groupBy(*keys).agg(F.countDistinct("cluster_id").alias("active_clusters"))
+        assert sorted(spark_rows(found), key=repr) == sorted(spark_rows(exact), key=repr)
