@@ -18,13 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costscope.llm.components import stored
+
 NEARLY_ALL = 0.9   # share of a page's text that its main container holds at least
 LITTLE = 0.1   # a page with a smaller share of its text outside noise has its article in a container that looks like noise
+DEEPEST = 128   # containers inside this many others count as part of the innermost of them
+BROADCAST_BYTES = 8 << 20   # paths of all hosts together
+HOST_PARTS = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.I | re.S)
+    # a quote opens a value only right after the equals sign; possessive, so a tag is read in one pass
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
@@ -38,8 +44,13 @@ _NOISE_WORDS = (
     r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav|navbar|"
     r"navigation|menu|breadcrumbs?|sidebar|side-bar|widget|footer|header|masthead|comments?|disqus|respond|repl(?:y|ies)|"
     r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)")
-# a class name that begins or ends with such a word, but not one that says whether the page has such a part (no-sidebar)
-_NOISE_NAME = re.compile(rf"(?!(?:no|not|has|with|without|hide|show|is)[_-])(?:{_NOISE_WORDS}(?:[_-].*)?|.*[_-]{_NOISE_WORDS})", re.I | re.S)
+# words that join them in names of page parts, such as cookie-box or site-footer
+_LAYOUT_WORDS = (
+    r"(?:area|article|bar|block|body|bottom|box|button|buttons|center|col|column|container|content|desktop|entry|fixed|"
+    r"global|group|icon|icons|inner|item|items|left|link|links|list|main|mobile|outer|overlay|page|panel|post|posts|"
+    r"primary|region|right|row|secondary|section|site|slot|sticky|text|title|top|unit|wrap|wrapper|\d+)")
+# a class name of such words only, at least one of them for noise
+_NOISE_NAME = re.compile(rf"(?:{_LAYOUT_WORDS}[_-]+)*+{_NOISE_WORDS}(?:[_-]+(?:{_NOISE_WORDS}|{_LAYOUT_WORDS}))*", re.I)
 
 Block = tuple[str, bool, str]   # container path, noise, text
 
@@ -62,7 +73,7 @@ def blocks_of(html: str) -> list[Block]:
         if text:
             found.append((open_[-1][1], open_[-1][2], text))
 
-    for match in _MARKUP.finditer(html):
+    for match in _MARKUP.finditer(f"{html}>"):   # a tag left open at the end is closed there
         pieces.append(html[at:match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
@@ -78,6 +89,9 @@ def blocks_of(html: str) -> list[Block]:
         elif not match[4].endswith("/"):
             if tag == "body":   # a head that was left open ends here
                 open_ = [entry for entry in open_ if entry[0] != "head"]
+            if len(open_) > DEEPEST:
+                open_.append((tag, *open_[-1][1:]))
+                continue
             names = " ".join(filter(None, (name for found in _NAMES.findall(match[4]) for name in found)))
             general = re.sub(r"\d+", "#", ".".join([tag, *sorted(names.split())]))
             _, path, around = open_[-1]
@@ -157,7 +171,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     space, and blocks are joined by one space. A page that has less than nearly
     all of its text at its host's winning path is read at its own. Null and empty pages, and pages
     without text, give an empty text; pages with a null url form one host.
-    All rows are returned.
+    All rows are returned; pages of any length are read whole, and further
+    columns are not read.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,6 +190,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     votes = hosted.select("host", "html").mapInArrow(vote, "host string, path string").where("path != ''") \
         .groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.min(F.struct(-F.col("count"), "path")).path.alias("path"))
+    winners = stored(votes.groupBy("host").agg(F.min(F.struct(-F.col("count"), "path")).path.alias("path")), "host-paths")
     schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, text string"
-    return hosted.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(read, schema)
+    size = winners.agg(F.sum(F.octet_length("host") + F.octet_length("path"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:   # then no page has to move
+        placed = hosted.join(F.broadcast(winners), "host", "left")
+    else:   # the pages of a large host go to several tasks
+        part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+        parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
+        placed = hosted.withColumn("part", part).join(winners.select("*", parts), ["host", "part"], "left")
+    return placed.select("page_id", "url", "html", "path").mapInArrow(read, schema)

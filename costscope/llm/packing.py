@@ -12,7 +12,9 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +27,50 @@ CAPACITY = 2048
 END = 1           # id that closes every document
 POOL = 400        # remainders that are packed together
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 PIECES_SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
                  "token_ids binary")
 
 Piece = tuple[int, int, int, np.ndarray]   # doc_id, start, tokens of the whole document, ids
 
 
-def byte_bpe(definition: bytes) -> tiktoken.Encoding:
+class ByteBpe:
     """Byte-level BPE from a tokenizer's JSON definition.
 
     A special token that is written out in a text gets its own id there. The
     vocabulary spells bytes without a visible character as characters from
     U+0100 on, and its ids are in the order of the merges.
     """
-    model = json.loads(definition)
-    special = {token["content"]: token["id"] for token in model["added_tokens"]}
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(byte): byte for byte in visible}
-    byte_of |= {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - set(visible)))}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, definition: bytes) -> None:
+        model = json.loads(definition)
+        self.special = {token["content"]: token["id"] for token in model["added_tokens"]}
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(byte): byte for byte in visible}
+        byte_of |= {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - set(visible)))}
+        self.ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items()
+                      if token not in self.special}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """The same merges over a whole text."""
+        return tiktoken.Encoding("byte_bpe_unsplit", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of ``text``. The split pattern runs out of stack on about a
+        million white space characters in a row, so it doesn't see very long runs.
+        It would make one part of each, without the last character where a word follows."""
+        parts, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(self.special), end):
+                end -= 1
+            parts.append(self.encoding.encode_to_numpy(text[start:run.start()], allowed_special="all"))
+            parts.append(self.unsplit.encode_to_numpy(text[run.start():end]))
+            start = end
+        parts.append(self.encoding.encode_to_numpy(text[start:], allowed_special="all"))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
 def differencing(sizes: list[int], ways: int) -> list[list[int]]:
@@ -114,7 +140,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     that id alone. Each token lies in one piece, ``token_ids`` holds a piece's
     ids as little-endian unsigned 32-bit numbers, and the pieces of a sequence
     join without gaps. Only the last sequence of each task can be shorter than
-    the capacity. Repeated rows are packed like any others.
+    the capacity. Repeated rows are packed like any others, texts of any length
+    count whole, and further columns are not read.
 
     ``tokenizer_file`` (default: byte_bpe_50k.json in the folder TOKENIZER_DIR)
     is read here and sent to the tasks; its size does not depend on the data.
@@ -124,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(definition)
+        tokenizer = ByteBpe(definition)
         sequence = TaskContext.get().partitionId() << 33
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:
@@ -145,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
         full: list[list[Piece]] = []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(END))
+                ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(END))
                 even = len(ids) - len(ids) % capacity
                 full += [[(doc_id, at, len(ids), ids[at:at + capacity])] for at in range(0, even, capacity)]
                 if even < len(ids):

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costscope.llm.packing import byte_bpe
+from costscope.llm.packing import ByteBpe
 
-# e-mail addresses and long digit runs such as phone, card and account numbers
-PERSONAL = r"[\w.+-]+@[\w-]+\.[\w.-]*\w|\+?\d(?:[ ()/-]?\d){6,}"
+NUMBER = re.compile(r"\+?\d(?:[ ()/-]?\d){6,}")   # phone, card and account numbers
+MAILBOX = re.compile(r"[\w.+-]")
+DOMAIN = re.compile(r"[\w-]+\.[\w.-]*\w")
 
 
 class TokenTree:
@@ -94,6 +95,37 @@ def segments(text: str) -> list[str]:
     return [*parts, text[start:]]
 
 
+def _next_address(text: str, start: int) -> tuple[int, int] | None:
+    """The first e-mail address from ``start`` on. Each ``@`` is looked up first and
+    extended to both sides, so a text without spaces is not searched again from every letter."""
+    at = text.find("@", start)
+    while at >= 0:
+        first = at
+        while first > start and MAILBOX.match(text[first - 1]):
+            first -= 1
+        domain = DOMAIN.match(text, at + 1) if first < at else None
+        if domain:
+            return first, domain.end()
+        start = at + 1
+        at = text.find("@", start)
+    return None
+
+
+def personal_data(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of e-mail addresses and long numbers, in order and without overlap."""
+    end, address, number = 0, _next_address(text, 0), NUMBER.search(text)
+    while address or number:
+        if address and (number is None or address[0] <= number.start()):
+            start, end = address
+        else:
+            start, end = number.span()
+        yield start, end
+        if address and address[0] < end:
+            address = _next_address(text, end)
+        if number and number.start() < end:
+            number = NUMBER.search(text, end)
+
+
 def count_after_edits(edited: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_edits, n_tokens_after, n_reencoded) for documents
     with columns doc_id, text and edits array<struct<start, end, text>>.
@@ -107,8 +139,8 @@ def count_after_edits(edited: DataFrame, tokenizer_file: str | None = None) -> D
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(definition)
-        count = lambda text: len(encoding.encode_to_numpy(text, allowed_special="all")) if text else 0
+        tokenizer = ByteBpe(definition)
+        count = lambda text: len(tokenizer.ids(text)) if text else 0
         for batch in batches:
             rows = []
             for text, edits in zip(batch.column(1), batch.column(2)):
@@ -126,15 +158,13 @@ def count_after_edits(edited: DataFrame, tokenizer_file: str | None = None) -> D
         run, "doc_id bigint, n_tokens bigint, n_edits bigint, n_tokens_after bigint, n_reencoded bigint")
 
 
-def mask_edits(docs: DataFrame, pattern: str = PERSONAL, mask: str = "[masked]") -> DataFrame:
-    """Documents with the edits that replace every match of ``pattern`` by ``mask``."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = re.compile(pattern)
+def mask_edits(docs: DataFrame, find: Callable[[str], Iterable[tuple[int, int]]] = personal_data, mask: str = "[masked]") -> DataFrame:
+    """Documents with the edits that put ``mask`` in place of everything that ``find`` points out in a text."""
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())]))
         for batch in batches:
-            edits = [[{"start": m.start(), "end": m.end(), "text": mask} for m in matcher.finditer(text.as_py() or "")]
-                     for text in batch.column(1)]
+            edits = [[{"start": start, "end": end, "text": mask} for start, end in find(text.as_py() or "")] for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, kind)], ["doc_id", "text", "edits"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        find, "doc_id bigint, text string, edits array<struct<start:bigint,end:bigint,text:string>>")
+        look, "doc_id bigint, text string, edits array<struct<start:bigint,end:bigint,text:string>>")

@@ -189,12 +189,12 @@ def test_packing_is_an_exact_round_trip(docs, empty):
 def test_tokens_equal_the_tokenizers_own():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
         definition = file.read()
-    tokenizer, encoding = Tokenizer.from_str(definition.decode()), packing.byte_bpe(definition)
+    tokenizer, own = Tokenizer.from_str(definition.decode()), packing.ByteBpe(definition)
     rng = random.Random(6)
     for _ in range(300):
         parts = [chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x110000)])) for _ in range(20)]
         text = "".join(part + rng.choice(["", " ", "\n", "'ll", "7", "<|endoftext|>"]) for part in parts)
-        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+        assert own.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_differencing_gives_nearly_equal_windows():
@@ -310,3 +310,57 @@ def test_main_text_keeps_what_is_outside_lists(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     texts = {i: " ".join(" ".join(part).split()) for i, part in parts.items()}
     assert found == {**texts, 3: texts[0], 4: "outside inside"}
+
+
+def test_long_runs_of_white_space_keep_their_tokens(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        own = packing.ByteBpe(file.read())
+    assert len(own.ids(" " * 2_000_000 + "x")) == 2_000_000
+    assert len(own.ids("a" + "\n" * 2_000_000)) == 1_000_001
+    monkeypatch.setattr(packing, "LONG_SPACE", re.compile(packing.LONG_SPACE.pattern.replace("100000", "3")))
+    rng = random.Random(1)
+    for _ in range(2000):
+        text = "".join(rng.choice([" ", "   ", "\n\n\n", "\t \n", "a", "bc", "1", ".", "<|endoftext|>", "\u3000", "\xa0", "'s"]) for _ in range(12))
+        assert own.ids(text).tolist() == own.encoding.encode(text, allowed_special="all")
+
+
+def test_personal_data_matches_a_plain_pattern_at_any_length():
+    # made-up addresses and numbers
+    plain = re.compile(r"[\w.+-]+@[\w-]+\.[\w.-]*\w|\+?\d(?:[ ()/-]?\d){6,}")
+    rng = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(rng.choice(["@", "@", ".", "a", "+", "-", "1", "23", "4567", "1234567", " ", "(", "\u00e9", "x@y.z"]) for _ in range(14))
+        assert list(token_counts.personal_data(text)) == [match.span() for match in plain.finditer(text)]
+    for text in ("x" * 2_000_000, "x" * 1_000_000 + "@" + "y" * 1_000_000, "@" * 1_000_000, "a@" * 500_000):
+        assert not list(token_counts.personal_data(text))
+
+
+def test_masked_counts_equal_counts_of_masked_texts(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        own = packing.ByteBpe(file.read())
+    texts = {i: (text or "") + (f" call +49 30 1234{i:03} or x{i}@example.org now" if i % 3 else "") for i, text in TEXTS.items()}
+    frame = spark.createDataFrame([(i, text, 5) for i, text in texts.items()], "doc_id long, text string, n_tokens int")
+    for row in token_counts.count_after_edits(token_counts.mask_edits(frame)).collect():
+        masked = re.sub(r"\+?\d(?:[ ()/-]?\d){6,}|[\w.+-]+@[\w-]+\.[\w.-]*\w", "[masked]", texts[row.doc_id])
+        assert (row.n_tokens, row.n_tokens_after) == (len(own.ids(texts[row.doc_id])), len(own.ids(masked)))
+
+
+def test_odd_markup_keeps_the_text_around_it():
+    read = lambda html: html_text.main_text(html_text.blocks_of(html), None)
+    assert read("<p title=it's>one</p><p>two it's</p>") == "one two it's"
+    assert read('<p>a</p><img alt="5" tall"><p>b</p>') == "a b"
+    assert read('<p>a</p><p>b <a href="x') == "a b"
+    parts = "".join(f'<div class="{name}">{name}</div>' for name in ("social-science", "alert-fatigue", "notice-period", "cookie-notice", "site-footer"))
+    assert read(f"<article><p>text</p>{parts}</article>") == "text social-science alert-fatigue notice-period"
+    for html in ("<a " * 200_000, '<a b="' * 200_000, "<!-- " * 200_000):
+        assert read("<p>x" + html) == "x"
+    assert read("<ul><li>x" * 5_000) == " ".join("x" * 5_000)
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_pages_of_a_large_host_are_read_in_parts(spark, monkeypatch, limit):
+    monkeypatch.setattr(html_text, "BROADCAST_BYTES", limit)
+    rows = [(i, "https://one.example/a" if i else None, f"<body><nav>m</nav><article><p>text {i}</p></article></body>", "h", 1) for i in range(90)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, part int")
+    assert {row.page_id: row.text for row in html_text.extract_main_text(pages).collect()} == {i: f"text {i}" for i in range(90)}
+    assert html_text.extract_main_text(pages.where("false")).count() == 0

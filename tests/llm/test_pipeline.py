@@ -42,6 +42,8 @@ def test_each_stage_takes_out_only_its_own_cases(spark, tmp_path):
     item = text(12)
     texts[6] += " " + item
     texts[7], texts[8] = None, ""
+    lines = [text(12) for _ in range(8)]
+    texts[11], texts[12], texts[13] = "\n".join(lines), "\n".join([*lines[:7], lines[7] + " and more"]), "\n".join(lines)
     rows = [(i, body, "en", "web", len(body or ""), f"b{i}") for i, body in texts.items()]
     source = _write(spark, tmp_path / "made", [*rows, rows[9], (None, "no id", None, None, None, None)],
                     [(i, 1, int(i in toxic)) for i in range(0, 200)], [(1, item), (2, None)])
@@ -49,13 +51,15 @@ def test_each_stage_takes_out_only_its_own_cases(spark, tmp_path):
     ids = {name: sorted(row.doc_id for row in docs.select("doc_id").collect() if row.doc_id is not None) for name, docs in stages.items()}
     clean = sorted([*(set(texts) - toxic), 9])
     assert ids["toxicity"] == clean
-    assert ids["line_dedup"] == clean
+    without_text = {7, 8, 13}   # all lines of 13 are those of 11
+    assert ids["line_dedup"] == [i for i in clean if i not in without_text]
     after = {row.doc_id: row for row in stages["line_dedup"].collect()}
     assert after[2].text == texts[2].removeprefix(shared + "\n") and after[1].text == texts[1]
     assert (after[2].n_chars, after[2].bucket, after[2].lang) == (len(after[2].text), "b2", "en")
-    assert ids["similar_documents"] == sorted(set(clean) - {4})
-    assert ids["decontamination"] == sorted(set(clean) - {4, 6})
-    assert set(ids["packing"]) == set(clean) - {4, 6}
+    assert ids["similar_documents"] == sorted(set(clean) - without_text - {4, 12})
+    assert ids["decontamination"] == sorted(set(clean) - without_text - {4, 6, 12})
+    assert set(ids["packing"]) == set(clean) - without_text - {4, 6, 12}
+    assert all(docs.where("doc_id is null").count() == 1 for docs in stages.values())
     assert all(stages[name].columns == stages["toxicity"].columns for name in list(ids)[:-1])
 
 
