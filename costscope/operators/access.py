@@ -1,13 +1,14 @@
 """Access control and audit analytics.
 
 Permission changes are expressed as joins that return the next table state
-(no row-level updates), and the row filter is a data operator: a semi join on
-the user's granted projects plus one existence test for an admin grant.
+(no row-level updates), and the row filter is a data operator: a condition made
+from the user's granted projects, or none for administrators.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +51,29 @@ def busiest_limited_user(perms: DataFrame) -> DataFrame:
     return counts.filter(~F.col("admin")).orderBy(F.desc("n"), "user_id").limit(1).select("user_id")
 
 
+def row_filter(perms: DataFrame, user: str | DataFrame, listed: int = 10_000) -> Callable[[DataFrame], DataFrame]:
+    """A filter that leaves the rows one user may see of any table with a ``project_id``.
+
+    The user's grants are looked up once, here. An administrator sees a table as
+    it is. For others, up to ``listed`` projects become a condition on the rows,
+    which runs in the scan, before any shuffle; more of them become a semi join.
+    """
+    who = _user_frame(perms, user)
+    mine = (perms.join(who, "user_id", "left_semi").filter(is_active())
+            .select("project_id", F.coalesce(is_admin(), F.lit(False)).alias("admin")).distinct())
+    found = mine.orderBy(F.desc("admin")).limit(listed + 1).collect()
+    if found and found[0].admin:
+        return lambda df: df
+    if len(found) <= listed:
+        projects = [row.project_id for row in found if row.project_id is not None]
+        return lambda df: df.filter(F.col("project_id").isin(projects) if projects else F.lit(False))
+    return lambda df: df.join(mine.select("project_id"), "project_id", "left_semi").select(*df.columns)
+
+
 def visible_rows(df: DataFrame, perms: DataFrame, user: str | DataFrame) -> DataFrame:
     """Rows of ``df`` the user may see: an active grant on the row's project,
     or an active admin grant on any project (then every row)."""
-    who = _user_frame(perms, user)
-    mine = perms.join(who, "user_id", "left_semi").filter(is_active())
-    granted = mine.select(F.col("project_id").alias("__granted")).distinct()
-    admin = mine.filter(is_admin())
-    joined = df.join(granted, df["project_id"] == granted["__granted"], "left")
-    return joined.filter(F.col("__granted").isNotNull() | admin.exists()).drop("__granted")
+    return row_filter(perms, user)(df)
 
 
 def permission_state(perms: DataFrame) -> DataFrame:

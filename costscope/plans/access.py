@@ -40,7 +40,7 @@ SELECT DISTINCT user_id FROM user_permissions WHERE is_active AND permission_lev
 
 def _costs_view(spark: SparkSession, source_dir: str, perms: DataFrame, user: str | DataFrame) -> DataFrame:
     """Cost rows built from only the usage and infra lines that the user may see."""
-    basis = cost_basis(spark, source_dir).filtered(lambda rows: access.visible_rows(rows, perms, user))
+    basis = cost_basis(spark, source_dir).filtered(access.row_filter(perms, user))
     return basis.project_costs.select(*COST_VIEW)
 
 

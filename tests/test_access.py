@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costscope.operators import access as ops
 from costscope.plans import access as q
 from costscope.plans.common import cost_basis
+from costscope.sources.tables import Tables
 from tests.compare import assert_matches_sql, spark_rows
 from tests.conftest import duck_views
 
@@ -122,3 +123,17 @@ def test_security_alerts_follow_findings(spark, sf_small):
               FROM ({q.SUSPICIOUS_ACTIVITY_SQL}) s"""
     cols = ["user_id", "access_hour", "severity", "alert_type", "status"]
     assert_matches_sql(q.security_alerts(spark, sf_small), duck_views(sf_small), sql, columns=cols)
+
+
+def test_row_filter_drops_other_projects_before_the_first_shuffle(spark, sf_small):
+    perms = Tables(spark, sf_small).user_permissions
+    limited, basis = ops.busiest_limited_user(perms), cost_basis(spark, sf_small)
+    by_list = basis.filtered(ops.row_filter(perms, limited)).project_costs
+    plan = by_list._jdf.queryExecution().optimizedPlan().toString()
+    usage = plan[:plan.rindex("workspace_id")]
+    assert "LeftSemi" not in plan and " IN (" in usage or "INSET" in usage
+    by_join = basis.filtered(ops.row_filter(perms, limited, listed=1)).project_costs
+    assert sorted(spark_rows(by_list), key=repr) == sorted(spark_rows(by_join), key=repr)
+    admin = perms.filter("is_active and permission_level = 'admin'").select("user_id").limit(1)
+    rows = spark.range(5).withColumn("project_id", F.lit("anything"))
+    assert ops.row_filter(perms, admin)(rows) is rows

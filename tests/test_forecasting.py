@@ -129,3 +129,54 @@ def test_seasonal_trend_bounds_hold_their_share(days):
         _, low, high = fm.seasonal_trend(np.arange(days), series[:days], np.arange(days, days + 7))
         held.append(((low <= series[days:]) & (series[days:] <= high)).mean())
     assert 0.90 <= np.mean(held) <= 0.98
+
+
+def test_trend_changes_are_few_and_near_a_planted_break():
+    # made-up series: a weekly season with noise, half of them with one break on day 30
+    rng, days = np.random.default_rng(8), np.arange(60.0)
+    steady, bent = [], []
+    for _ in range(60):
+        series = 100 + 10 * np.sin(2 * np.pi * days / 7) + rng.normal(0, 5, 60)
+        steady.append(len(fm.trend_changes(days, series)))
+        bent.append(fm.trend_changes(days, series + 6 * np.maximum(days - 30, 0)))
+    assert np.mean(steady) < 0.1
+    assert np.mean([len(found) for found in bent]) < 1.5
+    assert np.median([np.abs(found - 30).min() for found in bent if len(found)]) < 2 and min(map(len, bent)) == 1
+
+
+def test_likelihood_equals_the_dense_gaussian_one():
+    rng = np.random.default_rng(3)
+    for phi, theta in ((0.7, 0.4), (-0.5, 0.9), (0.95, -0.3), (0.0, 0.0)):
+        w = rng.normal(5, 2, 25)
+        lag = np.abs(np.subtract.outer(np.arange(25), np.arange(25)))
+        first = (1 + phi * theta) * (phi + theta) / (1 - phi ** 2)
+        covariance = np.where(lag == 0, (1 + 2 * phi * theta + theta ** 2) / (1 - phi ** 2), first * phi ** np.maximum(lag - 1, 0.0))
+        inverse, ones = np.linalg.inv(covariance), np.ones(25)
+        mean = ones @ inverse @ w / (ones @ inverse @ ones)
+        wanted = 25 * np.log((w - mean) @ inverse @ (w - mean)) + np.linalg.slogdet(covariance)[1]
+        score, found, _ = fm._likelihood(w, np.array([phi]), np.array([theta]), True)
+        assert np.allclose([score[0], found[0]], [wanted, mean])
+
+
+def _conditional_estimate(w: np.ndarray) -> tuple[float, float]:
+    """ARMA(1,1) coefficients with the least squares given the first value."""
+    grid = np.arange(-0.98, 0.981, 0.02)
+    phi, theta = (axis.ravel() for axis in np.meshgrid(grid, grid))
+    miss = squares = np.zeros_like(phi)
+    for before, value in zip(w - w.mean(), (w - w.mean())[1:]):
+        miss = value - phi * before - theta * miss
+        squares = squares + miss ** 2
+    return phi[squares.argmin()], theta[squares.argmin()]
+
+
+def test_arima_beats_conditional_squares_near_the_limit_of_its_coefficients():
+    rng, exact, conditional = np.random.default_rng(5), [], []
+    for phi, theta in [(0.5, 0.9)] * 300:
+        noise, series = rng.normal(size=160), [0.0]
+        for before, now in zip(noise, noise[1:]):
+            series.append(phi * series[-1] + now + theta * before)
+        w = np.array(series[100:]) + 20
+        _, _, *found = fm.arima_11(w, 7, d=0)
+        exact.append(np.abs(np.subtract(found, (phi, theta))).sum())
+        conditional.append(np.abs(np.subtract(_conditional_estimate(w), (phi, theta))).sum())
+    assert np.mean(exact) < np.mean(conditional)
