@@ -129,9 +129,9 @@ def test_row_filter_drops_other_projects_before_the_first_shuffle(spark, sf_smal
     perms = Tables(spark, sf_small).user_permissions
     limited, basis = ops.busiest_limited_user(perms), cost_basis(spark, sf_small)
     by_list = basis.filtered(ops.row_filter(perms, limited)).project_costs
-    plan = by_list._jdf.queryExecution().optimizedPlan().toString()
-    usage = plan[:plan.rindex("workspace_id")]
-    assert "LeftSemi" not in plan and " IN (" in usage or "INSET" in usage
+    plan = by_list._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above_scans = [before for before, line in zip(plan, plan[1:]) if "Relation" in line and "tags#" in line]
+    assert len(above_scans) == 2 and all("Filter" in line and ("plat-" in line or "INSET" in line) for line in above_scans)
     by_join = basis.filtered(ops.row_filter(perms, limited, listed=1)).project_costs
     assert sorted(spark_rows(by_list), key=repr) == sorted(spark_rows(by_join), key=repr)
     admin = perms.filter("is_active and permission_level = 'admin'").select("user_id").limit(1)
