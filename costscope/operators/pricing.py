@@ -109,13 +109,16 @@ def price_usage(extracted: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.date | None = None,
-                        days: int = 7, once: bool = True) -> DataFrame:
+                        days: int = 7, once: bool = True, untagged: bool = False) -> DataFrame:
     """Extraction and pricing in one join: the active current config gives
     both the workspace filter and the rates. Without ``once``, redelivered
-    copies stay, which saves a shuffle where only existence matters."""
+    copies stay, which saves a shuffle where only existence matters. With
+    ``untagged``, usage without a project stays, too."""
     if as_of is not None:
         usage = usage.filter(since("usage_date", as_of, days))
-    rows = tagged_usage(usage).filter(F.col("project_id").isNotNull()).drop("last_activity_time")
+    rows = tagged_usage(usage).drop("last_activity_time")
+    if not untagged:
+        rows = rows.filter(F.col("project_id").isNotNull())
     if once:
         rows = once_per_record(rows)
     rates = active_workspaces(config).select(
@@ -161,8 +164,11 @@ def spend_coverage(usage: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def usage_is_valid() -> F.Column:
-    return (F.col("project_id").isNotNull()
-            & F.col("usage_quantity").isNotNull() & (F.col("usage_quantity") >= 0)
+    return F.col("project_id").isNotNull() & price_is_valid()
+
+
+def price_is_valid() -> F.Column:
+    return (F.col("usage_quantity").isNotNull() & (F.col("usage_quantity") >= 0)
             & F.col("dbu_cost").isNotNull() & (F.col("dbu_cost") >= 0))
 
 

@@ -1,5 +1,5 @@
 """Looking back: outages of pipelines, accesses without a grant, what drove
-anomalies, and what recommendations saved."""
+anomalies, what recommendations saved, and who pays for a month."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from costscope.functions.columns import as_date, cents, to_datetime
 from costscope.operators.access import is_active, is_admin
 from costscope.operators.monitoring import unique_runs
+from costscope.operators.pricing import once_per_record, price_is_valid, priced_active_usage, tagged_usage
 
 DRIVER_KEY = ["workspace_id", "cluster_id", "compute_type"]
 
@@ -117,3 +118,37 @@ def recommendation_savings(recommendations: DataFrame, valid_usage: DataFrame, i
         *kept[:4], cents(F.col("before") / F.lit(days)).alias("cost_before"), "days_after",
         F.when(F.col("days_after") > 0, cents(F.col("after") / F.greatest("days_after", F.lit(1)))).alias("cost_after"),
     ).withColumn("realized_savings", (F.col("cost_before") - F.col("cost_after")).cast("decimal(18,2)"))
+
+
+def cluster_owners(usage: DataFrame) -> DataFrame:
+    """(cluster_id, owner): the project that most of a cluster's records name, the smallest id if equal."""
+    named = once_per_record(tagged_usage(usage).select("record_id", "cluster_id", billed_project().alias("project_id"))).filter(
+        "cluster_id is not null and project_id is not null")
+    return (named.groupBy("cluster_id", "project_id").agg(F.count(F.lit(1)).alias("records"))
+            .groupBy("cluster_id").agg(F.min(F.struct(-F.col("records"), "project_id")).project_id.alias("owner")))
+
+
+def billed_project() -> F.Column:
+    """The project id without spaces around it and in lower case; an empty one is missing."""
+    return F.nullif(F.lower(F.trim("project_id")), F.lit(""))
+
+
+def monthly_chargeback(usage: DataFrame, config: DataFrame, infra_export: DataFrame) -> DataFrame:
+    """Each month's compute and infra money per project.
+
+    Usage without a project goes to the owner of its cluster; what has none
+    either is billed to the null project, so all money appears once. Usage is
+    summed per cluster and month before owners are looked up.
+    """
+    keys = [F.trunc("usage_date", "month").alias("month"), billed_project().alias("project_id")]
+    priced = priced_active_usage(usage, config, untagged=True).filter(price_is_valid())
+    spent = (priced.groupBy(*keys, "cluster_id").agg(F.sum("dbu_cost").alias("dbu"), F.min("team").alias("team"))
+             .join(cluster_owners(usage), "cluster_id", "left"))
+    inferred = F.col("project_id").isNull() & F.col("owner").isNotNull()
+    compute = spent.select("month", F.coalesce("project_id", "owner").alias("project_id"), "team", "dbu", F.when(inferred, F.col("dbu")).alias("inferred"))
+    infra = infra_export.filter("infra_cost >= 0").select(*keys, F.col("infra_cost").alias("infra"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("decimal(28,8)")
+    return (compute.unionByName(infra, allowMissingColumns=True).groupBy("month", "project_id")
+            .agg(F.min("team").alias("team"), total("dbu").alias("dbu"), total("inferred").alias("inferred"), total("infra").alias("infra"))
+            .select("month", "project_id", "team", cents("dbu").alias("dbu_cost"), cents("inferred").alias("inferred_cost"),
+                    cents("infra").alias("infra_cost"), cents(F.col("dbu") + F.col("infra")).alias("total_cost")))

@@ -1,11 +1,20 @@
-"""Named queries that look back on outages, accesses, anomalies and recommendations."""
+"""Named queries that look back on outages, accesses, anomalies, recommendations and months."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costscope.operators import reviews
-from costscope.plans.common import DEFAULT_AS_OF, cost_basis, cost_ctes, sql_with, start_of
+from costscope.plans.common import (
+    CURRENT_CONFIG_SQL,
+    DEFAULT_AS_OF,
+    RATE_SQL,
+    cost_basis,
+    cost_ctes,
+    infra_export_sql,
+    sql_with,
+    start_of,
+)
 from costscope.sources.tables import Tables
 
 
@@ -89,3 +98,31 @@ SELECT *, cost_before - cost_after AS realized_savings FROM (
 SELECT project_id, usage_date, dbu_cost AS cost FROM valid_usage
 UNION ALL SELECT project_id, usage_date, infra_cost FROM valid_infra
 """))
+
+
+def monthly_chargeback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's compute and infra money billed to projects."""
+    t = Tables(spark, source_dir)
+    return reviews.monthly_chargeback(t.billing_usage, t.workspace_config, cost_basis(spark, source_dir).infra_export)
+
+
+MONTHLY_CHARGEBACK_SQL = sql_with("""
+SELECT month, project_id, min(team) AS team, round(coalesce(sum(dbu), 0), 2) AS dbu_cost,
+       round(coalesce(sum(dbu) FILTER (inferred), 0), 2) AS inferred_cost, round(coalesce(sum(infra), 0), 2) AS infra_cost,
+       round(coalesce(sum(dbu), 0) + coalesce(sum(infra), 0), 2) AS total_cost
+FROM (SELECT date_trunc('month', usage_date)::DATE AS month, coalesce(r.project_id, o.project_id) AS project_id, team,
+             usage_quantity * rate AS dbu, r.project_id IS NULL AND o.project_id IS NOT NULL AS inferred, NULL AS infra
+      FROM rated r LEFT JOIN owners o ON r.cluster_id = o.cluster_id WHERE usage_quantity >= 0 AND usage_quantity * rate >= 0
+      UNION ALL
+      SELECT date_trunc('month', usage_date)::DATE, nullif(lower(trim(project_id)), ''), NULL, NULL, false, infra_cost
+      FROM infra_export WHERE infra_cost >= 0)
+GROUP BY month, project_id
+""", ("current_config", CURRENT_CONFIG_SQL), ("infra_export", infra_export_sql()), ("records", """
+SELECT DISTINCT ON (record_id) *, nullif(lower(trim(tags['ProjectID'])), '') AS project_id, tags['Team'] AS team FROM billing_usage
+"""), ("rated", f"""
+SELECT u.*, {RATE_SQL} AS rate FROM records u JOIN current_config c ON u.workspace_id = c.workspace_id WHERE c.is_active
+"""), ("owners", """
+SELECT cluster_id, project_id FROM (
+  SELECT cluster_id, project_id, row_number() OVER (PARTITION BY cluster_id ORDER BY count(*) DESC, project_id) AS rn
+  FROM records WHERE cluster_id IS NOT NULL AND project_id IS NOT NULL GROUP BY cluster_id, project_id) WHERE rn = 1
+"""))

@@ -13,7 +13,8 @@ from tests.compare import assert_matches_sql
 from tests.conftest import duck_views
 
 CASES = [(q.pipeline_outages, q.PIPELINE_OUTAGES_SQL), (q.unauthorized_access, q.UNAUTHORIZED_ACCESS_SQL),
-         (q.anomaly_cost_drivers, q.ANOMALY_COST_DRIVERS_SQL), (q.recommendation_savings, q.RECOMMENDATION_SAVINGS_SQL)]
+         (q.anomaly_cost_drivers, q.ANOMALY_COST_DRIVERS_SQL), (q.recommendation_savings, q.RECOMMENDATION_SAVINGS_SQL),
+         (q.monthly_chargeback, q.MONTHLY_CHARGEBACK_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
