@@ -51,14 +51,15 @@ def active_workspaces(config: DataFrame) -> DataFrame:
                     "dbu_rate_jobs", "dbu_rate_sql_warehouse", "updated_at"))
 
 
-def tagged_usage(usage: DataFrame) -> DataFrame:
-    """Usage rows with project, environment and team lifted from exact tag keys."""
+def tagged_usage(usage: DataFrame, *more: str) -> DataFrame:
+    """Usage rows with project, environment and team lifted from exact tag keys, and ``more`` of their columns."""
     return usage.select(
         "record_id", "usage_date", "workspace_id", "cluster_id", "sku_name", "usage_quantity",
         "last_activity_time",
         tag("tags", PROJECT_TAG).alias("project_id"),
         tag("tags", ENVIRONMENT_TAG).alias("environment"),
         tag("tags", TEAM_TAG).alias("team"),
+        *more,
     )
 
 
@@ -109,14 +110,15 @@ def price_usage(extracted: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.date | None = None,
-                        days: int = 7, once: bool = True, untagged: bool = False) -> DataFrame:
+                        days: int = 7, once: bool = True, untagged: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """Extraction and pricing in one join: the active current config gives
     both the workspace filter and the rates. Without ``once``, redelivered
     copies stay, which saves a shuffle where only existence matters. With
-    ``untagged``, usage without a project stays, too."""
+    ``untagged``, usage without a project stays, too. ``more`` names further
+    usage columns to keep."""
     if as_of is not None:
         usage = usage.filter(since("usage_date", as_of, days))
-    rows = tagged_usage(usage).drop("last_activity_time")
+    rows = tagged_usage(usage, *more).drop("last_activity_time")
     if not untagged:
         rows = rows.filter(F.col("project_id").isNotNull())
     if once:
@@ -129,7 +131,7 @@ def priced_active_usage(usage: DataFrame, config: DataFrame, as_of: str | dt.dat
     return priced.select(
         "record_id", "usage_date", "workspace_id", "region", "cluster_id", "project_id",
         "environment", "team", "compute_type", "usage_quantity", "dbu_rate",
-        (F.col("usage_quantity") * F.col("dbu_rate")).cast("decimal(24,8)").alias("dbu_cost"),
+        (F.col("usage_quantity") * F.col("dbu_rate")).cast("decimal(24,8)").alias("dbu_cost"), *more,
     )
 
 

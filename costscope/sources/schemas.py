@@ -132,7 +132,11 @@ COST_ROWS_BY_CLUSTER = _struct(
 # Tables behind the streamed project costs, each with the batch that wrote a row.
 PRICED_RECORDS = _struct(
     ("record_id", S), ("project_id", S), ("region", S), ("compute_type", S), ("cluster_id", S), ("environment", S),
-    ("team", S), ("dbu_cost", DecimalType(24, 8)), ("usage_date", D), ("batch_id", L),
+    ("team", S), ("dbu_cost", DecimalType(24, 8)), ("ingested_at", TS), ("usage_date", D), ("batch_id", L),
+)
+DAY_TOTALS = _struct(("project_id", S), ("cost", DecimalType(38, 8)), ("usage_date", D), ("batch_id", L))
+COST_ALERTS = _struct(
+    ("project_id", S), ("crossed_at", TS), ("cost_at_crossing", MONEY), ("usage_date", D), ("batch_id", L),
 )
 CLUSTER_NUMBERS = _struct(("cluster_id", S), ("number", L))
 USAGE_PARTS = _struct(

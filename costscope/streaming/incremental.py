@@ -24,11 +24,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costscope.functions.columns import cents
 from costscope.operators.cluster_bitmaps import merge_parts, number_clusters, usage_parts
-from costscope.operators.costs import COST_KEY, CostBasis, combine_project_costs
+from costscope.operators.costs import COST_KEY, combine_project_costs, daily_infra
 from costscope.operators.maintenance import append_table, read_or_empty, write_project_costs
+from costscope.operators.pricing import priced_active_usage, usage_is_valid, validate_infra
+from costscope.sources.infra import aggregate_infra_export
 from costscope.sources.schemas import BILLING_USAGE, CLUSTER_NUMBERS, PRICED_RECORDS, PROJECT_COSTS, USAGE_PARTS
 
 
@@ -42,46 +45,40 @@ def single_file_pattern(path: str) -> str:
 
 
 @dataclass
-class IncrementalProjectCosts:
-    """Tables under ``root``: records, cluster numbers, usage parts, the cost table and the stream checkpoint."""
+class UsageStream:
+    """Usage that arrives in micro-batches, each record counted once. Tables and the stream checkpoint lie under ``root``."""
 
     spark: SparkSession
     root: str
     config: DataFrame
-    infra_lines: DataFrame
 
-    @property
-    def costs(self) -> str:
-        return f"{self.root}/project_costs"
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/{name}", schema)
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+    def write(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Put ``rows`` in place of what this batch wrote to the table before."""
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "usage_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("usage_date", "batch_id").parquet(f"{self.root}/{name}"))
 
+    def new_records(self, batch: DataFrame, batch_id: int, on_touched: F.Column) -> DataFrame:
+        """The batch's valid, priced records that no other batch delivered, stored as ``records``."""
+        own, priced = F.col("batch_id") == batch_id, priced_active_usage(batch, self.config, more=("ingested_at",))
+        known = self.read("records", PRICED_RECORDS).filter(on_touched & ~own).select("record_id")
+        self.write(priced.filter(usage_is_valid()).select("record_id", *COST_KEY, "cluster_id", "environment", "team", "dbu_cost", "ingested_at")
+                   .join(known, "record_id", "left_anti"), "records", batch_id)
+        return self.read("records", PRICED_RECORDS).filter(on_touched & own)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # a batch covers few calendar days; as literals they prune every scan below
+        # a batch covers few calendar days; as literals they prune every scan of stored tables
         touched = [row.usage_date for row in batch.select("usage_date").distinct().collect()]
-        if not touched:
-            return
-        on_touched, own = F.col("usage_date").isin(touched), F.col("batch_id") == batch_id
-        table = lambda name, schema: read_or_empty(self.spark, f"{self.root}/{name}", schema).filter(on_touched)
-        basis = CostBasis(batch, self.config, self.infra_lines.filter(on_touched))
-        known = table("records", PRICED_RECORDS).filter(~own).select("record_id")
-        self._write(basis.valid_usage.select("record_id", *COST_KEY, "cluster_id", "environment", "team", "dbu_cost")
-                    .join(known, "record_id", "left_anti"), "records", batch_id)
-        new = table("records", PRICED_RECORDS).filter(own)
-        numbers = f"{self.root}/cluster_numbers"
-        append_table(number_clusters(new, read_or_empty(self.spark, numbers, CLUSTER_NUMBERS)), numbers)
-        self._write(usage_parts(new, self.spark.read.schema(CLUSTER_NUMBERS).parquet(numbers), COST_KEY), "usage_parts", batch_id)
-        usage = merge_parts(table("usage_parts", USAGE_PARTS), COST_KEY).withColumn("dbu_cost", cents("dbu_exact"))
-        infra = basis.infra_daily.select("project_id", "usage_date", cents("infra_exact").alias("infra_cost"))
-        write_project_costs(combine_project_costs(usage, infra), self.costs)
+        if touched:
+            on_touched = F.col("usage_date").isin(touched)
+            self.add(self.new_records(batch, batch_id, on_touched), batch_id, on_touched)
+
+    def add(self, new: DataFrame, batch_id: int, on_touched: F.Column) -> None:
+        """Bring the tables up to date with the batch's ``new`` records."""
+        raise NotImplementedError
 
     def run(self, usage_path: str, max_files_per_trigger: int | None = None) -> None:
         """Consume every file available under ``usage_path`` and stop.
@@ -93,13 +90,32 @@ class IncrementalProjectCosts:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(usage_path)
         query = (stream.writeStream.foreachBatch(self.process_batch)
-                 .option("checkpointLocation", self.checkpoint)
+                 .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+
+@dataclass
+class IncrementalProjectCosts(UsageStream):
+    """The project cost table, with the cluster numbers and usage parts behind it."""
+
+    infra_lines: DataFrame
+
+    @property
+    def costs(self) -> str:
+        return f"{self.root}/project_costs"
+
+    def add(self, new: DataFrame, batch_id: int, on_touched: F.Column) -> None:
+        append_table(number_clusters(new, self.read("cluster_numbers", CLUSTER_NUMBERS)), f"{self.root}/cluster_numbers")
+        self.write(usage_parts(new, self.read("cluster_numbers", CLUSTER_NUMBERS), COST_KEY), "usage_parts", batch_id)
+        usage = merge_parts(self.parts().filter(on_touched), COST_KEY).withColumn("dbu_cost", cents("dbu_exact"))
+        infra = daily_infra(validate_infra(aggregate_infra_export(self.infra_lines.filter(on_touched))))
+        write_project_costs(combine_project_costs(
+            usage, infra.select("project_id", "usage_date", cents("infra_exact").alias("infra_cost"))), self.costs)
+
     def parts(self) -> DataFrame:
         """The stored usage parts, for ``merge_parts`` over any days and groups."""
-        return read_or_empty(self.spark, f"{self.root}/usage_parts", USAGE_PARTS)
+        return self.read("usage_parts", USAGE_PARTS)
 
     def table(self) -> DataFrame:
         return (self.spark.read.schema(PROJECT_COSTS).parquet(self.costs)

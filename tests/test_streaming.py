@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from costscope.operators.cluster_bitmaps import merge_parts
 from costscope.operators.costs import CostBasis
 from costscope.plans import costs
-from costscope.plans.streaming import incremental_project_costs
+from costscope.plans.streaming import LIVE_COST_ALERTS_SQL, incremental_project_costs, live_cost_alerts
 from costscope.sources.schemas import BILLING_USAGE
 from costscope.sources.tables import Tables
+from costscope.streaming.alerts import LiveCostAlerts
 from costscope.streaming.incremental import IncrementalProjectCosts, single_file_pattern
-from tests.compare import spark_rows
+from tests.compare import assert_matches_sql, spark_rows
+from tests.conftest import duck_views
 
 COLS = ["project_id", "usage_date", "region", "compute_type", "environment", "team", "dbu_cost",
         "active_clusters", "infra_cost", "total_cost"]
@@ -67,3 +69,13 @@ def test_restart_and_replay_keep_the_table(spark, sf_small):
         found = merge_parts(restarted.parts(), keys).select(*keys, "active_clusters")
         exact = valid.groupBy(*keys).agg(F.countDistinct("cluster_id").alias("active_clusters"))
         assert sorted(spark_rows(found), key=repr) == sorted(spark_rows(exact), key=repr)
+
+
+def test_alerts_do_not_depend_on_batches(spark, sf_small):
+    assert_matches_sql(live_cost_alerts(spark, sf_small), duck_views(sf_small), LIVE_COST_ALERTS_SQL)
+    job = LiveCostAlerts(spark, tempfile.mkdtemp(prefix="alerts-", dir="/tmp"), Tables(spark, sf_small).workspace_config)
+    deliveries = _arrivals(spark, sf_small, 3)
+    for batch_id, part in [*enumerate(deliveries), (2, deliveries[2]), (3, deliveries[1])]:   # one replayed, one delivered again
+        job.process_batch(part, batch_id)
+    assert job.alerts().count() > 0
+    assert_matches_sql(job.alerts(), duck_views(sf_small), LIVE_COST_ALERTS_SQL)
