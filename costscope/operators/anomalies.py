@@ -185,11 +185,12 @@ def classify_anomalies(scored: DataFrame, detected_at: str | dt.datetime) -> Dat
     severity = (F.when(spike, _grade(rise, SPIKE_GRADES, "low"))
                 .when(pattern, _grade(F.abs(F.col("anomaly_score")), PATTERN_GRADES, "low"))
                 .when(trend, "medium"))
+    day = F.col("usage_date").cast("string")
     description = (
-        F.when(spike, F.format_string("Cost spike: %.2f against an expected %.2f (%+.1f%%)",
-                                      actual, expected, 100.0 * F.coalesce(rise, F.lit(0.0))))
-        .when(pattern, F.format_string("Unusual cost pattern (forest score %.3f)", F.col("anomaly_score")))
-        .when(trend, F.format_string("Cost trend change (slope %.2f per day)", F.col("slope"))))
+        F.when(spike, F.format_string("%s paid %.2f on %s, while its days usually cost %.2f", F.col("project_id"), actual, day, expected))
+        .when(pattern, F.format_string("%s used its compute on %s unlike in the weeks before", F.col("project_id"), day))
+        .when(trend, F.format_string("In the week up to %s, each day of %s cost %.2f %s than the last", day, F.col("project_id"),
+                                     F.abs("slope"), F.when(F.col("slope") < 0, "less").otherwise("more"))))
     typed = scored.withColumn("anomaly_type", kind).filter(F.col("anomaly_type").isNotNull())
     return typed.select(
         stable_id("project_id", "usage_date", "anomaly_type").alias("anomaly_id"),
