@@ -315,9 +315,8 @@ def anomaly_detection_job(spark: SparkSession, source_dir: str, as_of: str = DEF
     costs = cost_basis(spark, source_dir).project_costs if costs is None else costs
     anomalies.detect_anomalies(costs, to_date(now), now).write.parquet(path)
     detected = spark.read.parquet(path)
-    table = stored_table(spark, source_dir, "anomaly_records", root, "detected_at")
+    table = stored_table(spark, source_dir, "anomaly_records", root, "detected_at", to_date(now) - dt.timedelta(days=30))
     maintenance.append_records(table, maintenance.fill_anomaly_defaults(detected, now), ["anomaly_id"], run)
-    table.retire(to_date(now) - dt.timedelta(days=30))
     return detected
 
 
@@ -336,7 +335,8 @@ def cost_forecast_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
     costs = cost_basis(spark, source_dir).project_costs if costs is None else costs
     forecasting.forecast_costs(costs, to_date(now), now).write.parquet(path)
     batch = spark.read.schema(FORECAST_RECORDS).parquet(path)
-    maintenance.store_forecasts(stored_table(spark, source_dir, "forecast_records", root, "forecast_date"), batch, now)
+    table = stored_table(spark, source_dir, "forecast_records", root, "forecast_date", to_date(now) - dt.timedelta(days=7))
+    maintenance.store_forecasts(table, batch, now)
     return batch
 
 
