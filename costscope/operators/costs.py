@@ -20,15 +20,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costscope.functions.columns import PROJECT_TAG, cents, tag
+from costscope.operators.cluster_bitmaps import count_clusters
 from costscope.operators.pricing import priced_active_usage, usage_is_valid, validate_infra
 from costscope.sources.infra import aggregate_infra_export
-from costscope.sources.schemas import COST_ROWS_BY_CLUSTER, PROJECT_COSTS
+from costscope.sources.schemas import PROJECT_COSTS, USAGE_PARTS
 
 COST_KEY = ["project_id", "usage_date", "region", "compute_type"]
 CLUSTER_KEY = ["project_id", "usage_date", "workspace_id", "region", "compute_type", "cluster_id"]
@@ -148,24 +150,14 @@ def cost_rows_by_cluster(valid_usage: DataFrame, infra_daily: DataFrame) -> Data
             .withColumn("row_total", (F.col("row_dbu") + row_infra).cast("decimal(18,2)")))
 
 
-def costs_from_cluster_rows(rows: DataFrame) -> DataFrame:
-    """The project cost table, derived from ``cost_rows_by_cluster``."""
-    def of_cost_row(c: str) -> F.Column:
-        return F.max(F.when(F.col("is_cost_row"), F.col(c)))
-
-    return (rows.groupBy(*COST_KEY)
-            .agg(of_cost_row("environment").alias("environment"), of_cost_row("team").alias("team"),
-                 of_cost_row("row_dbu").alias("dbu_cost"), F.countDistinct("cluster_id").alias("active_clusters"),
-                 of_cost_row("row_infra").alias("infra_cost"), of_cost_row("row_total").alias("total_cost")))
-
-
 @dataclass
 class StoredCosts:
-    """The cost tables a cost run has written, read back as a report basis.
+    """The cost tables that a cost run or the usage stream keeps below ``root``,
+    read back as a report basis.
 
-    Reports accept it in place of ``CostBasis``: they then read the written
-    cost rows and cluster-grain rows (partition-pruned by their date filters)
-    instead of rebuilding costs from raw usage.
+    Reports accept it in place of ``CostBasis``: they then read the written cost
+    rows, and the clusters behind them as bitmaps, both pruned by date. No row of
+    a single cluster or of raw usage is read.
     """
 
     spark: SparkSession
@@ -173,13 +165,26 @@ class StoredCosts:
 
     @property
     def project_costs(self) -> DataFrame:
-        return (self.spark.read.schema(PROJECT_COSTS).parquet(f"{self.root}/project_costs")
-                .select(*[f.name for f in PROJECT_COSTS.fields]))
+        return self._table("project_costs", PROJECT_COSTS)
 
     @property
-    def cost_rows_by_cluster(self) -> DataFrame:
-        return (self.spark.read.schema(COST_ROWS_BY_CLUSTER).parquet(f"{self.root}/cost_rows_by_cluster")
-                .select(*[f.name for f in COST_ROWS_BY_CLUSTER.fields]))
+    def usage_parts(self) -> DataFrame:
+        return self._table("usage_parts", USAGE_PARTS)
+
+    def _table(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.names)
+
+    def grouped(self, keys: list[str | F.Column], *figures: F.Column, where: F.Column | None = None,
+                clusters: F.Column | None = None) -> DataFrame:
+        """See ``CostBasis.grouped``. Clusters are always counted exactly here, as that costs no more."""
+        every = F.lit(True) if where is None else where
+        rows = self.project_costs.filter(every).groupBy(*keys).agg(*figures)
+        counts = count_clusters(self.usage_parts.filter(every), keys)
+        names = rows.columns[:len(keys)]
+        # a region can be null
+        same = reduce(Column.__and__, [rows[name].eqNullSafe(counts[name]) for name in names])
+        return (rows.join(counts, same, "left")
+                .select(*[rows[name] for name in rows.columns], F.coalesce("cluster_count", F.lit(0)).alias("cluster_count")))
 
 
 @dataclass
@@ -285,3 +290,16 @@ class CostBasis:
     @cached_property
     def cost_rows_by_cluster(self) -> DataFrame:
         return cost_rows_by_cluster(self.valid_usage, self.infra_daily)
+
+    def grouped(self, keys: list[str | F.Column], *figures: F.Column, where: F.Column | None = None,
+                clusters: F.Column | None = None) -> DataFrame:
+        """``figures`` over the cost rows per ``keys``, and the clusters behind them as ``cluster_count``.
+
+        ``where`` keeps some of the cost rows. ``clusters`` is the way to count
+        values of ``cluster_id``, by default exactly. Usage is read once: money is
+        null on the rows that name a cluster, so sums and means pass over them.
+        """
+        rows = self.cost_rows_by_cluster if where is None else self.cost_rows_by_cluster.filter(where)
+        money = {f"{c}_cost": F.when(F.col("is_cost_row"), F.col(f"row_{c}")) for c in ("dbu", "infra", "total")}
+        count = F.countDistinct("cluster_id") if clusters is None else clusters
+        return rows.withColumns(money).groupBy(*keys).agg(*figures, count.alias("cluster_count"))

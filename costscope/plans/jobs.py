@@ -23,15 +23,13 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from costscope.functions.columns import days_before, since, stable_id, to_date, to_datetime
 from costscope.operators import anomalies, forecasting, maintenance, monitoring, pricing, recommendations
+from costscope.operators.cluster_bitmaps import number_clusters, usage_parts
 from costscope.operators.costs import (
     COST_KEY,
-    StoredCosts,
     aggregate_infra_costs,
     aggregate_usage_costs,
+    cluster_grain,
     combine_project_costs,
-    cost_rows_by_cluster,
-    costs_from_cluster_rows,
-    daily_infra,
 )
 from costscope.plans import monitoring as monitoring_plans
 from costscope.plans.common import DEFAULT_AS_OF, cost_basis, cost_ctes, sql_with, start_of
@@ -39,6 +37,7 @@ from costscope.plans.maintenance import stored_table
 from costscope.session import fresh_output_dir
 from costscope.sources import infra
 from costscope.sources.schemas import (
+    CLUSTER_NUMBERS,
     COST_UPDATES,
     FORECAST_RECORDS,
     PIPELINE_ALERTS,
@@ -120,8 +119,12 @@ class CostRun:
         return f"{self.root}/optimization_recommendations"
 
     @property
-    def cost_rows_by_cluster(self) -> str:
-        return f"{self.root}/cost_rows_by_cluster"
+    def usage_parts(self) -> str:
+        return f"{self.root}/usage_parts"
+
+    @property
+    def cluster_numbers(self) -> str:
+        return f"{self.root}/cluster_numbers"
 
     @property
     def cluster_activity(self) -> str:
@@ -139,6 +142,24 @@ class CostRun:
         return f"{self.root}/_staging/{execution_id}/{name}"
 
 
+def store_costs(run: CostRun, valid_usage: DataFrame, infra_costs: DataFrame) -> tuple[int, DataFrame]:
+    """Put the cost rows of the days in ``valid_usage``, and the clusters behind
+    them, in place of the stored ones.
+
+    Usage is read once: its sums per cluster are written first, and every table
+    comes from those. Returns the number of cost rows, and these sums.
+    """
+    spark, path = valid_usage.sparkSession, run.staging(uuid.uuid4().hex, "cluster_usage")
+    cluster_grain(valid_usage).withColumnRenamed("dbu_exact", "dbu_cost").write.parquet(path)
+    clusters = spark.read.parquet(path)
+    numbered = lambda: maintenance.read_or_empty(spark, run.cluster_numbers, CLUSTER_NUMBERS)
+    maintenance.append_table(number_clusters(clusters, numbered()), run.cluster_numbers)
+    maintenance.write_days(usage_parts(clusters, numbered(), COST_KEY), run.usage_parts)
+    rows = counted_write(combine_project_costs(aggregate_usage_costs(clusters), infra_costs),
+                         lambda df: maintenance.write_project_costs(df, run.costs))
+    return rows, clusters
+
+
 def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                          output_dir: str | None = None, days: int = 7,
                          backfill: bool = True) -> tuple[DataFrame, CostRun, str]:
@@ -158,9 +179,7 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
     run_date = str(as_of)[:10]
     if backfill and not maintenance.table_exists(spark, run.costs):
         history = cost_basis(spark, source_dir)
-        maintenance.write_cost_rows_by_cluster(history.cost_rows_by_cluster, run.cost_rows_by_cluster)
-        written = StoredCosts(spark, run.root).cost_rows_by_cluster
-        maintenance.write_project_costs(costs_from_cluster_rows(written), run.costs)
+        store_costs(run, history.valid_usage, aggregate_infra_costs(history.valid_infra))
     if backfill and not maintenance.table_exists(spark, run.cluster_activity):
         maintenance.write_cluster_activity(recommendations.cluster_activity(t.billing_usage), run.cluster_activity)
 
@@ -201,16 +220,8 @@ def project_cost_etl_run(spark: SparkSession, source_dir: str, as_of: str = DEFA
 
     log.run("quarantine", quarantine_stage)
 
-    def costs_stage() -> int:
-        usage_agg = aggregate_usage_costs(spark.read.parquet(valid_usage))
-        infra_agg = aggregate_infra_costs(spark.read.parquet(valid_infra))
-        rows = counted_write(combine_project_costs(usage_agg, infra_agg),
-                             lambda df: maintenance.write_project_costs(df, run.costs))
-        cluster_rows = cost_rows_by_cluster(spark.read.parquet(valid_usage), daily_infra(spark.read.parquet(valid_infra)))
-        maintenance.write_cost_rows_by_cluster(cluster_rows, run.cost_rows_by_cluster)
-        return rows
-
-    log.run("project_costs", costs_stage)
+    log.run("project_costs", lambda: store_costs(
+        run, spark.read.parquet(valid_usage), aggregate_infra_costs(spark.read.parquet(valid_infra)))[0])
 
     def recommendation_stage() -> int:
         window_usage = t.billing_usage.filter(F.col("usage_date") >= days_before(as_of, days))
@@ -251,7 +262,7 @@ def stage_run_log(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
 
 def late_cost_repair(spark: SparkSession, source_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
     """Rebuild the stored cost days that miss usage delivered after the cost
-    run's window had passed, in the cost table and in the rows by cluster.
+    run's window had passed, in the cost table and in the clusters behind it.
 
     Returns the cost rows that gained late records, with their stored and their
     repaired DBU cost. Only dates with late records are replaced, and usage that
@@ -266,12 +277,8 @@ def late_cost_repair(spark: SparkSession, source_dir: str, output_dir: str | Non
         df.write.parquet(run.staging(stage, name))
         return spark.read.schema(df.schema).parquet(run.staging(stage, name))
 
-    def store(cluster_rows: DataFrame) -> None:
-        maintenance.write_cost_rows_by_cluster(cluster_rows, run.cost_rows_by_cluster)
-        maintenance.write_project_costs(costs_from_cluster_rows(cluster_rows), run.costs)
-
     if not maintenance.table_exists(spark, run.costs):
-        store(staged(replace(basis, usage=basis.usage.filter(~late)).cost_rows_by_cluster, "in_time"))
+        store_costs(run, replace(basis, usage=basis.usage.filter(~late)).valid_usage, aggregate_infra_costs(basis.valid_infra))
     repairs = f"{run.root}/late_cost_repairs"
     seen = maintenance.read_or_empty(spark, repairs, REPAIRS).agg(F.max("seen_until")).first()[0]
     arrived = basis.usage if seen is None else basis.usage.filter(F.col("ingested_at") >= F.lit(seen))
@@ -279,14 +286,15 @@ def late_cost_repair(spark: SparkSession, source_dir: str, output_dir: str | Non
                    .agg(F.count(F.lit(1)).alias("late_records")), "late_records")
     # a few calendar days, as literals that the scans can prune by
     touched = F.col("usage_date").isin([row.usage_date for row in found.select("usage_date").distinct().collect()])
-    repaired = staged(basis.filtered(lambda rows: rows.filter(touched)).cost_rows_by_cluster, "repaired")
+    stored = staged(spark.read.schema(PROJECT_COSTS).parquet(run.costs).filter(touched)
+                    .select(*COST_KEY, F.col("dbu_cost").alias("stored_dbu_cost")), "stored")
+    of_touched = basis.filtered(lambda rows: rows.filter(touched))
+    _, clusters = store_costs(run, of_touched.valid_usage, aggregate_infra_costs(of_touched.valid_infra))
     # a grouped union instead of joins, as the region can be null
-    stored = spark.read.schema(PROJECT_COSTS).parquet(run.costs).filter(touched)
-    rows = (found.unionByName(stored.select(*COST_KEY, F.col("dbu_cost").alias("stored_dbu_cost")), allowMissingColumns=True)
-            .unionByName(repaired.filter("is_cost_row").select(*COST_KEY, F.col("row_dbu").alias("dbu_cost")), allowMissingColumns=True))
+    rows = (found.unionByName(stored, allowMissingColumns=True)
+            .unionByName(aggregate_usage_costs(clusters).select(*COST_KEY, "dbu_cost"), allowMissingColumns=True))
     report = staged(rows.groupBy(*COST_KEY).agg(*[F.max(c).alias(c) for c in ("late_records", "stored_dbu_cost", "dbu_cost")])
                     .filter("late_records is not null"), "report")
-    store(repaired)
     maintenance.append_table(arrived.agg(F.max("ingested_at").alias("seen_until")).coalesce(1), repairs)
     return report
 

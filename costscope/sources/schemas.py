@@ -124,12 +124,7 @@ PROJECT_COSTS = _struct(
 
 # Cost rows (is_cost_row) with their rounded money, and one row per cluster
 # behind each of them.
-COST_ROWS_BY_CLUSTER = _struct(
-    ("project_id", S), ("usage_date", D), ("region", S), ("compute_type", S), ("environment", S), ("team", S),
-    ("cluster_id", S), ("is_cost_row", B), ("row_dbu", MONEY), ("row_infra", MONEY), ("row_total", MONEY),
-)
-
-# Tables behind the streamed project costs, each with the batch that wrote a row.
+# Tables behind the stored project costs. Those of the usage stream name the batch that wrote a row.
 PRICED_RECORDS = _struct(
     ("record_id", S), ("project_id", S), ("region", S), ("compute_type", S), ("cluster_id", S), ("environment", S),
     ("team", S), ("dbu_cost", DecimalType(24, 8)), ("ingested_at", TS), ("usage_date", D), ("batch_id", L),

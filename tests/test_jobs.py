@@ -113,8 +113,9 @@ def test_late_repair_completes_the_stored_table_once(spark, request, folder):
     assert_matches_sql(jobs.late_cost_repair(spark, source, out), duck_views(source), jobs.LATE_COST_REPAIR_SQL)
     repaired = _table(spark, f"{out}/project_costs")
     assert repaired == sorted(spark_rows(costs.project_costs(spark, source), jobs.PROJECT_COSTS_COLUMNS), key=repr)
-    (wanted, got) = (reports.daily_summary(basis) for basis in (cost_basis(spark, source), StoredCosts(spark, out)))
-    assert_same_rows(spark_rows(got), spark_rows(wanted, got.columns), got.columns)
+    for report in (reports.daily_summary, lambda b: reports.weekly_cost_summary(b, "2026-01-01")):
+        got, wanted = report(StoredCosts(spark, out)), report(cost_basis(spark, source))
+        assert_same_rows(spark_rows(got), spark_rows(wanted, got.columns), got.columns)
     again = jobs.late_cost_repair(spark, source, out)
     assert again.filter("not stored_dbu_cost <=> dbu_cost").count() == 0
     assert _table(spark, f"{out}/project_costs") == repaired
