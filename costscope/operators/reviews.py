@@ -81,19 +81,23 @@ def unauthorized_access(audit: DataFrame, perms: DataFrame) -> DataFrame:
 def anomaly_cost_drivers(anomalies: DataFrame, valid_usage: DataFrame, days: int = 7) -> DataFrame:
     """Per anomaly, each cluster's cost of that day against its daily mean of the ``days`` before, largest change first.
 
-    Usage is summed per cluster and day before it meets the anomalies.
+    All anomalies of a project and day have the same drivers, so these are found
+    and ranked once and meet the anomalies last. A day's cost is passed on to the
+    days that look back on it where the cluster's rows already lie together.
     """
-    daily = valid_usage.groupBy("project_id", F.col("usage_date").alias("day"), *DRIVER_KEY).agg(F.sum("dbu_cost").alias("cost"))
-    dates = F.explode(F.sequence(F.date_sub("usage_date", days), "usage_date")).alias("day")
-    looked_at = anomalies.select("anomaly_id", "project_id", "usage_date", dates)
+    looked_at, driver = ["project_id", "usage_date"], ["project_id", *DRIVER_KEY]
+    daily = valid_usage.groupBy(*driver, F.col("usage_date").alias("day")).agg(F.sum("dbu_cost").alias("cost"))
+    dates = F.explode(F.sequence("day", F.date_add("day", days))).alias("usage_date")
     that_day = F.col("day") == F.col("usage_date")
     zero = F.lit(0).cast("decimal(18,2)")
-    costs = (looked_at.join(daily, ["project_id", "day"]).groupBy("anomaly_id", "project_id", "usage_date", *DRIVER_KEY)
+    costs = (daily.repartition(*driver).select("*", dates).groupBy(*looked_at, *DRIVER_KEY)
              .agg(F.coalesce(cents(F.sum(F.when(that_day, F.col("cost")))), zero).alias("day_cost"),
                   F.coalesce(cents(F.sum(F.when(~that_day, F.col("cost"))).cast("decimal(28,8)") / F.lit(days)), zero).alias("usual_cost"))
              .withColumn("change", (F.col("day_cost") - F.col("usual_cost")).cast("decimal(18,2)")))
-    rank = F.rank().over(Window.partitionBy("anomaly_id").orderBy(F.abs("change").desc()))
-    return costs.withColumn("driver_rank", rank.cast("long"))
+    rank = F.rank().over(Window.partitionBy(*looked_at).orderBy(F.abs("change").desc()))
+    ranked = costs.join(anomalies.select(*looked_at).distinct(), looked_at).withColumn("driver_rank", rank.cast("long"))
+    return (anomalies.select("anomaly_id", *looked_at).join(ranked, looked_at)
+            .select("anomaly_id", *looked_at, *DRIVER_KEY, "day_cost", "usual_cost", "change", "driver_rank"))
 
 
 def recommendation_savings(recommendations: DataFrame, valid_usage: DataFrame, infra_daily: DataFrame,
