@@ -29,7 +29,7 @@ from costscope.llm import (
     vector_search,
     word_dedup,
 )
-from costscope.llm.components import components
+from costscope.llm.components import components, stored
 
 SPACE = "\x20\x09-\x0d"
 
@@ -152,6 +152,19 @@ def test_similarity_join_matches_all_pairs(docs, empty, monkeypatch, group):
     assert set_join.join_similar(empty).count() == 0
 
 
+def test_common_phrases_do_not_keep_documents_open(spark, monkeypatch):
+    # made-up texts: 400 documents that share half of their phrases with many others, but none with enough of any one
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(12)) for i in range(40)]
+    own = lambda i: [" ".join(f"d{i}q{j}w{k}" for k in range(12)) for j in range(10)]
+    texts = [" ".join([*rng.sample(phrases, 10), *own(i)]) for i in range(400)]
+    written = {}
+    monkeypatch.setattr(set_join, "stored", lambda df, name: written.setdefault(name, stored(df, name)))
+    found = set_join.join_similar(spark.createDataFrame([*enumerate(texts), (400, texts[7] + " end")], "doc_id long, text string"), 4, 85).collect()
+    assert {row.doc_id: row.component_id for row in found} == {**{i: i for i in range(400)}, 400: 7}
+    assert written["undecided"].count() == 0
+
+
 def test_large_components_are_linked_once(spark):
     # 1 to 700 and 1001 to 1600 are near copies of two texts that share much; 2000 is near both, 3000 near neither
     base = list(range(100))
