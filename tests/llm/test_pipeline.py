@@ -56,13 +56,29 @@ def test_each_stage_takes_out_only_its_own_cases(spark, tmp_path):
     after = {row.doc_id: row for row in stages["line_dedup"].collect()}
     assert after[2].text == texts[2].removeprefix(shared + "\n") and after[1].text == texts[1]
     assert (after[2].n_chars, after[2].bucket, after[2].lang) == (len(after[2].text), "b2", "en")
-    assert ids["similar_documents"] == sorted(set(clean) - without_text - {4, 12})
-    assert ids["decontamination"] == sorted(set(clean) - without_text - {4, 6, 12})
-    assert set(ids["packing"]) == set(clean) - without_text - {4, 6, 12}
+    assert after[12].text == lines[7] + " and more"   # so it is no near copy of 11 any more
+    assert ids["similar_documents"] == sorted(set(clean) - without_text - {4})
+    assert ids["decontamination"] == sorted(set(clean) - without_text - {4, 6})
+    assert set(ids["packing"]) == set(clean) - without_text - {4, 6}
     assert all(docs.where("doc_id is null").count() == 1 for docs in stages.values())
     assert all(stages[name].columns == stages["toxicity"].columns for name in list(ids)[:-1])
 
 
+def test_near_copies_are_judged_by_what_earlier_stages_left(spark, tmp_path):
+    # made-up texts: 1 and 3 are linked only through 2; without their long last lines, 5 and 6 are near copies
+    words = [f"w{i}" for i in range(100)]
+    chain = [" ".join(words), " ".join([*words[:90], *(f"x{i}" for i in range(10))]), " ".join([*words[10:90], *(f"x{i}" for i in range(10)), *(f"y{i}" for i in range(10))])]
+    same = " ".join(f"z{i}" for i in range(60))
+    tail = lambda letter: "\n" + " ".join(f"{letter}{i}" for i in range(60))
+    row = lambda i, text: (i, text, "en", "web", len(text), "b")
+    source = _write(spark, tmp_path / "made", [*(row(i, text) for i, text in enumerate(chain, 1)), row(5, same + tail("a")), row(6, same + " end" + tail("b"))], [], [])
+    left = spark.createDataFrame([row(1, chain[0]), row(3, chain[2]), row(5, same), row(6, same + " end")], DOCUMENTS)
+    stage = dict(corpus_pipeline.STAGES)["similar_documents"]
+    ids = lambda docs: sorted(found.doc_id for found in stage(spark, docs, source).collect())
+    assert ids(spark.read.parquet(f"{source}/documents.parquet")) == [1, 5, 6]
+    assert ids(left) == [1, 3, 5]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     source = _write(spark, tmp_path / "empty", [], [], [])
     assert corpus_pipeline.run(spark, source).count() == 0
