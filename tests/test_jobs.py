@@ -119,3 +119,8 @@ def test_late_repair_completes_the_stored_table_once(spark, request, folder):
     again = jobs.late_cost_repair(spark, source, out)
     assert again.filter("not stored_dbu_cost <=> dbu_cost").count() == 0
     assert _table(spark, f"{out}/project_costs") == repaired
+
+
+def test_first_late_repair_sums_usage_once(spark, sf_small, tmp_path):
+    jobs.late_cost_repair(spark, sf_small, str(tmp_path))
+    assert len(list(tmp_path.glob("_staging/*/cluster_usage"))) == 1
