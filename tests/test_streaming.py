@@ -65,6 +65,7 @@ def test_restart_and_replay_keep_the_table(spark, sf_small):
     assert _sorted(restarted.table()) == want
 
     valid = CostBasis(t.billing_usage, t.workspace_config, t.infra_cost_lines).valid_usage
+    assert dict(spark.read.parquet(f"{root}/usage_parts").dtypes)["clusters"] == "bigint"   # small in every sort
     for keys in (["region"], ["project_id", "region"]):
         found = merge_parts(restarted.parts(), keys).select(*keys, "active_clusters")
         exact = valid.groupBy(*keys).agg(F.countDistinct("cluster_id").alias("active_clusters"))
