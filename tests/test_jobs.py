@@ -28,6 +28,7 @@ def test_cost_etl_matches_rebuild_and_reruns_cleanly(spark, sf_small):
     cols = jobs.PROJECT_COSTS_COLUMNS
     assert sorted(spark_rows(result, cols), key=repr) == sorted(spark_rows(want, cols), key=repr)
     result_rows = result.count()
+    assert dict(spark.read.parquet(run.usage_parts).dtypes)["clusters"] == "bigint"   # small in every sort
     stored, rebuilt = StoredCosts(spark, out), cost_basis(spark, sf_small)
     for report in (lambda b: reports.regional_analysis(b, "2026-01-01"), reports.daily_summary,
                    lambda b: reports.weekly_cost_summary(b, "2026-01-01"),
