@@ -14,7 +14,7 @@ from costscope.plans.common import cost_basis
 from costscope.sources.dated_table import DatedTable
 from costscope.sources.schemas import ANOMALY_RECORDS, PROJECT_COSTS
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
-from tests.conftest import duck_views
+from tests.conftest import duck_views, scale_dir
 
 
 def _table(spark, path):
@@ -125,3 +125,9 @@ def test_late_repair_completes_the_stored_table_once(spark, request, folder):
 def test_first_late_repair_sums_usage_once(spark, sf_small, tmp_path):
     jobs.late_cost_repair(spark, sf_small, str(tmp_path))
     assert len(list(tmp_path.glob("_staging/*/cluster_usage"))) == 1
+
+
+def test_logged_run_keeps_stored_clusters_small(spark, tmp_path):
+    log = jobs.stage_run_log(spark, scale_dir("sf0.001"), output_dir=str(tmp_path))
+    assert {row.pipeline_name for row in log.collect()} == set(jobs.ETL_STAGES)
+    assert dict(spark.read.parquet(f"{tmp_path}/usage_parts").dtypes)["clusters"] == "bigint"
